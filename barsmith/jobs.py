@@ -79,15 +79,16 @@ def new_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def load_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Batch rows, new rows, and stored rows before and after the append, in one job."""
-    batch = _clean_extraction(spark, tables_dir)
+    """Rows extracted, rows new to the stored table, stored rows before and after."""
+    checkpoint_root(spark)
+    batch = _clean_extraction(spark, tables_dir).checkpoint(eager=True)
     stored = T.read_stored_prices(spark, tables_dir)
-    fresh = P.new_rows(batch, stored)
-    b = batch.agg(F.count(F.lit(1)).alias("batch_rows"))
-    n = fresh.agg(F.count(F.lit(1)).alias("new_rows"))
-    s = stored.agg(F.count(F.lit(1)).alias("stored_before"))
-    return b.crossJoin(n).crossJoin(s).withColumn(
-        "stored_after", F.col("stored_before") + F.col("new_rows")
+    n_batch = batch.count()
+    n_new = P.new_rows(batch, stored).count()
+    n_stored = stored.count()
+    return spark.createDataFrame(
+        [(n_batch, n_new, n_stored, n_stored + n_new)],
+        "batch_rows bigint, new_rows bigint, stored_before bigint, stored_after bigint",
     )
 
 
@@ -141,3 +142,327 @@ def incremental_load(spark: SparkSession, tables_dir: str) -> DataFrame:
         spark, T.read_bar_feed(spark, tables_dir), T.read_universe(spark, tables_dir), store, f"{run}/run1"
     )
     return store.read()
+
+
+def resume_load(spark: SparkSession, tables_dir: str, store_path: str, plan_path: str) -> DataFrame:
+    """Finish an interrupted incremental load of the store at ``store_path``.
+
+    ``plan_path`` holds the start dates recorded by the interrupted run.
+    Returns every row of the final table.
+    """
+    store = BarStore(spark, store_path)
+    I.resume_load(spark, T.read_bar_feed(spark, tables_dir), store, plan_path)
+    return store.read()
+
+
+def upsert_restated_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from barsmith.plans.merge import merge_bars
+
+    store, _ = _store_copy(spark, tables_dir, "upsert")
+    merge_bars(spark, _clean_extraction(spark, tables_dir), store)
+    return store.read()
+
+
+def repartition_stored_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from barsmith.plans.merge import compact_by_year
+
+    run = new_run_dir(spark, "compact")
+    store = BarStore(spark, f"{run}/stored")
+    compact_by_year(spark, T.read_stored_prices(spark, tables_dir), store)
+    return store.read(with_year=True)
+
+
+# --- quote panels ------------------------------------------------------------
+
+
+def transform_quote_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from barsmith.operators.transform import transform_quote_panel as run
+
+    return run(T.read_quote_panel(spark, tables_dir))
+
+
+def panel_batch_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from barsmith.operators.transform import panel_batch_summary as run
+
+    return run(T.read_quote_panel(spark, tables_dir))
+
+
+def load_quote_panels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from barsmith.plans.panels import PanelLoadFailed
+    from barsmith.plans.panels import load_quote_panels as run
+
+    store, _ = _store_copy(spark, tables_dir, "panels")
+    try:
+        return run(spark, T.read_quote_panel(spark, tables_dir), store)
+    except PanelLoadFailed as failed:
+        return failed.report
+
+
+# --- feed and store audits ---------------------------------------------------
+
+
+def _audit():
+    from barsmith.operators import feed_audit
+
+    return feed_audit
+
+
+def fetch_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _audit().fetch_summary(T.read_bar_feed(spark, tables_dir))
+
+
+def feed_exact_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _audit().feed_exact_duplicates(T.read_bar_feed(spark, tables_dir))
+
+
+def ticker_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _audit().ticker_variants(T.read_bar_feed(spark, tables_dir), T.read_universe(spark, tables_dir))
+
+
+def universe_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _audit().universe_duplicates(T.read_universe(spark, tables_dir))
+
+
+def orphan_stored_tickers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _audit().orphan_stored_tickers(T.read_stored_prices(spark, tables_dir), T.read_universe(spark, tables_dir))
+
+
+def trading_calendar(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _audit().trading_calendar(T.read_bar_feed(spark, tables_dir))
+
+
+def source_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _audit().source_gaps(T.read_bar_feed(spark, tables_dir), T.read_universe(spark, tables_dir))
+
+
+def stale_tickers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _audit().stale_tickers(T.read_bar_feed(spark, tables_dir), T.read_universe(spark, tables_dir))
+
+
+def coverage_holes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _audit().coverage_holes(T.read_bar_feed(spark, tables_dir), T.read_stored_prices(spark, tables_dir))
+
+
+def restated_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _audit().restated_bars(T.read_bar_feed(spark, tables_dir), T.read_stored_prices(spark, tables_dir))
+
+
+def stored_duplicate_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _audit().stored_duplicate_keys(T.read_stored_prices(spark, tables_dir))
+
+
+def approx_distinct_tickers_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _audit().approx_distinct_tickers_per_day(T.read_bar_feed(spark, tables_dir))
+
+
+# --- returns and risk --------------------------------------------------------
+
+
+def _clean(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from barsmith.operators.returns import clean_bars
+
+    return clean_bars(T.read_stored_prices(spark, tables_dir))
+
+
+def _returns():
+    from barsmith.operators import returns
+
+    return returns
+
+
+def daily_returns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _returns().daily_returns(_clean(spark, tables_dir))
+
+
+def cumulative_returns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _returns().cumulative_returns(_clean(spark, tables_dir))
+
+
+def annualized_returns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _returns().annualized_returns(_clean(spark, tables_dir))
+
+
+def volatility(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _returns().volatility(_clean(spark, tables_dir))
+
+
+def max_drawdown(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _returns().max_drawdown(_clean(spark, tables_dir))
+
+
+def rolling_returns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _returns().rolling_returns(_clean(spark, tables_dir))
+
+
+def rolling_volatility(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _returns().rolling_volatility(_clean(spark, tables_dir))
+
+
+def monthly_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _returns().monthly_bars(_clean(spark, tables_dir))
+
+
+def top_movers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _returns().top_movers(_clean(spark, tables_dir))
+
+
+def volume_leaders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _returns().volume_leaders(_clean(spark, tables_dir))
+
+
+def ewma_volatility(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _returns().ewma_volatility(_clean(spark, tables_dir))
+
+
+def return_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _returns().return_outliers(_clean(spark, tables_dir))
+
+
+def return_quantiles_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _returns().return_quantiles_approx(_clean(spark, tables_dir))
+
+
+# --- benchmark-relative ------------------------------------------------------
+
+
+def excess_returns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from barsmith.operators.benchmark import excess_returns as run
+
+    return run(_clean(spark, tables_dir))
+
+
+def beta_to_benchmark(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from barsmith.operators.benchmark import beta_to_benchmark as run
+
+    return run(_clean(spark, tables_dir))
+
+
+def rolling_beta(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from barsmith.operators.benchmark import rolling_beta as run
+
+    return run(_clean(spark, tables_dir))
+
+
+# --- corporate actions -------------------------------------------------------
+
+
+def corporate_action_factors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from barsmith.operators.corporate import corporate_action_factors as run
+
+    return run(_clean(spark, tables_dir), T.read_corporate_actions(spark, tables_dir))
+
+
+def dividend_yield_ttm(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from barsmith.operators.corporate import dividend_yield_ttm as run
+
+    return run(_clean(spark, tables_dir), T.read_corporate_actions(spark, tables_dir))
+
+
+def rebuild_adj_close(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from barsmith.operators.corporate import rebuild_adj_close as run
+
+    return run(_clean(spark, tables_dir), T.read_corporate_actions(spark, tables_dir))
+
+
+# --- economic series ---------------------------------------------------------
+
+
+def econ_latest_vintage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from barsmith.operators.macro import latest_vintage
+
+    return latest_vintage(T.read_econ(spark, tables_dir))
+
+
+def econ_point_in_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from barsmith.operators.macro import market_dates, point_in_time
+
+    return point_in_time(T.read_econ(spark, tables_dir), market_dates(_clean(spark, tables_dir)))
+
+
+def bars_with_macro(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from barsmith.operators.macro import bars_with_macro as run
+
+    return run(_clean(spark, tables_dir), T.read_econ(spark, tables_dir))
+
+
+def sharpe_ratio(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from barsmith.operators.macro import sharpe_ratio as run
+
+    return run(_clean(spark, tables_dir), T.read_econ(spark, tables_dir))
+
+
+def returns_by_rate_regime(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from barsmith.operators.macro import returns_by_rate_regime as run
+
+    return run(_clean(spark, tables_dir), T.read_econ(spark, tables_dir))
+
+
+def macro_correlation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from barsmith.operators.macro import macro_correlation as run
+
+    return run(_clean(spark, tables_dir), T.read_econ(spark, tables_dir))
+
+
+def market_regime_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from barsmith.operators.macro import market_regime_clusters as run
+
+    return run(_clean(spark, tables_dir), T.read_econ(spark, tables_dir))
+
+
+# --- portfolios --------------------------------------------------------------
+
+
+def _pf():
+    from barsmith.operators import portfolio
+
+    return portfolio
+
+
+def portfolio_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _pf().positions(T.read_trades(spark, tables_dir))
+
+
+def portfolio_daily_value(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _pf().daily_value(T.read_trades(spark, tables_dir), T.read_portfolios(spark, tables_dir), _clean(spark, tables_dir))
+
+
+def portfolio_returns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _pf().portfolio_returns(T.read_trades(spark, tables_dir), T.read_portfolios(spark, tables_dir), _clean(spark, tables_dir))
+
+
+def asset_allocation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _pf().asset_allocation(
+        T.read_trades(spark, tables_dir), T.read_portfolios(spark, tables_dir), _clean(spark, tables_dir),
+        T.read_universe(spark, tables_dir),
+    )
+
+
+def contribution_to_return(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _pf().contribution_to_return(
+        T.read_trades(spark, tables_dir), T.read_portfolios(spark, tables_dir), _clean(spark, tables_dir)
+    )
+
+
+def portfolio_vs_benchmark(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _pf().portfolio_vs_benchmark(
+        T.read_trades(spark, tables_dir), T.read_portfolios(spark, tables_dir), _clean(spark, tables_dir)
+    )
+
+
+def portfolio_var(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _pf().portfolio_var(T.read_trades(spark, tables_dir), T.read_portfolios(spark, tables_dir), _clean(spark, tables_dir))
+
+
+def trade_exceptions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _pf().trade_exceptions(
+        T.read_trades(spark, tables_dir), T.read_portfolios(spark, tables_dir), T.read_universe(spark, tables_dir),
+        _clean(spark, tables_dir),
+    )
+
+
+def duplicate_trade_submissions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _pf().duplicate_trade_submissions(T.read_trades(spark, tables_dir))
+
+
+def portfolio_pair_correlation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _pf().pair_correlation(T.read_trades(spark, tables_dir), _clean(spark, tables_dir))

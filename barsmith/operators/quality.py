@@ -95,7 +95,7 @@ def _wide_counts(batch: DataFrame, expected: DataFrame, group_cols: list[str]) -
     groups = expected.select(*group_cols).union(batch.select(*group_cols)).distinct()
     wide = groups
     for part in (row_counts, dup_keys, missing):
-        wide = wide.join(part, group_cols, "left") if group_cols else wide.crossJoin(part)
+        wide = wide.join(part, group_cols, "left")
     fill = {f"r{k}": 0 for k, _ in S.RULES}
     fill["rows"] = 0
     if "volume_fractional" in batch.columns:
