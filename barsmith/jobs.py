@@ -466,3 +466,47 @@ def duplicate_trade_submissions(spark: SparkSession, tables_dir: str) -> DataFra
 
 def portfolio_pair_correlation(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _pf().pair_correlation(T.read_trades(spark, tables_dir), _clean(spark, tables_dir))
+
+
+# --- streams -----------------------------------------------------------------
+# The landed feed file is read as a stream source (one file here; a landing
+# folder of download files in production), with progress and state kept in a
+# fresh run folder so each call is a complete first pass.
+
+
+def _feed_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from barsmith.streaming.feed_stream import read_feed_stream
+
+    return read_feed_stream(spark, tables_dir, file_glob="bar_feed.parquet")
+
+
+def stream_feed_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from barsmith.streaming.feed_stream import dedup_feed
+
+    run = new_run_dir(spark, "stream-dedup")
+    dedup_feed(_feed_stream(spark, tables_dir), f"{run}/out", f"{run}/checkpoint")
+    return spark.read.schema(S.FEED_SCHEMA).parquet(f"{run}/out")
+
+
+def stream_latest_bar(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from barsmith.streaming.feed_stream import LATEST_BAR_SCHEMA, latest_bar, read_changelog
+
+    run = new_run_dir(spark, "stream-latest")
+    latest_bar(_feed_stream(spark, tables_dir), f"{run}/out", f"{run}/checkpoint")
+    return read_changelog(spark, f"{run}/out", ["ticker"], LATEST_BAR_SCHEMA)
+
+
+def stream_restatement_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from barsmith.streaming.feed_stream import read_restatement_alerts, restatement_alerts
+
+    run = new_run_dir(spark, "stream-alerts")
+    restatement_alerts(_feed_stream(spark, tables_dir), f"{run}/out", f"{run}/checkpoint")
+    return read_restatement_alerts(spark, f"{run}/out")
+
+
+def stream_ingest_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from barsmith.streaming.feed_stream import ingest_feed
+
+    store, run = _store_copy(spark, tables_dir, "stream-ingest")
+    ingest_feed(_feed_stream(spark, tables_dir), store, f"{run}/quarantine", f"{run}/checkpoint")
+    return store.read()
