@@ -48,9 +48,9 @@ def rows_equal(got, want):
                 assert x == y, (a, b)
 
 
-@pytest.fixture(scope="module")
-def duck():
-    folder = data_dir("sf0.01")
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def duck(request):
+    folder = data_dir(request.param)
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for t in TABLES:
