@@ -109,7 +109,7 @@ def orphan_stored_tickers(stored: DataFrame, universe: DataFrame) -> DataFrame:
 
 def complete_keys(feed: DataFrame) -> DataFrame:
     """Distinct (ticker, date) with a complete source bar, any ticker, any date."""
-    return P.complete_source_bars(feed).select("ticker", "date").distinct()
+    return P.complete_source_keys(feed).select("ticker", "date")
 
 
 def trading_calendar(feed: DataFrame) -> DataFrame:

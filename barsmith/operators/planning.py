@@ -56,6 +56,29 @@ def complete_source_bars(feed: DataFrame) -> DataFrame:
     return source_bars(feed).where(complete_flag())
 
 
+def complete_source_keys(feed: DataFrame) -> DataFrame:
+    """(date, ticker) keys whose latest delivered version holds a complete row.
+
+    Same keys as :func:`complete_source_bars`, but the completeness flag is
+    computed before the shuffle, so only the key, the version and one boolean
+    cross it (not the eight value columns).  The window and the final
+    de-duplication share the (date, ticker) partitioning: one exchange, one
+    sort.  (A ``max(struct)`` aggregate would avoid the window but cannot use
+    hash aggregation and sorts twice.)
+    """
+    w = Window.partitionBy("date", "ticker")
+    version = F.struct("fetched_at", "fetch_id")
+    slim = feed.where(F.col("date").isNotNull() & F.col("ticker").isNotNull()).select(
+        "date", "ticker", version.alias("_version"), complete_flag().alias("_complete")
+    )
+    return (
+        slim.withColumn("_latest", F.max("_version").over(w))
+        .where((F.col("_version") == F.col("_latest")) & F.col("_complete"))
+        .select("date", "ticker")
+        .distinct()
+    )
+
+
 def window_filter(df: DataFrame, floor: dt.date | None, end: dt.date | None) -> DataFrame:
     """Rows with floor <= date < end (either bound optional); pushed to the scan."""
     if floor is not None:
@@ -84,7 +107,7 @@ def source_start_dates(
     """
     entries = universe_entries(universe)
     feed = window_filter(feed, floor, end).join(entries.select("ticker"), "ticker", "left_semi")
-    firsts = complete_source_bars(feed).groupBy("ticker").agg(F.min("date").alias("source_min_date"))
+    firsts = complete_source_keys(feed).groupBy("ticker").agg(F.min("date").alias("source_min_date"))
     return entries.join(firsts, "ticker", "left").select("ticker", "pos", "source_min_date")
 
 
@@ -168,12 +191,16 @@ def extract_window(feed: DataFrame, plan: DataFrame, end: dt.date = S.DEFAULT_EN
     """Source bars of universe tickers from each ticker's start date up to ``end``.
 
     Rows are returned untouched (incomplete ones and NaN kept) with the
-    ticker's ``start_date`` and ``pos`` attached.  A literal lower bound equal
-    to the earliest start date is added so the feed scan skips older files;
-    an incremental run therefore reads only recent data.
+    ticker's ``start_date`` and ``pos`` attached.  The plan (one row per
+    universe ticker) is checkpointed once, and a literal lower bound equal to
+    the earliest start date is added so the feed scan skips older files; an
+    incremental run therefore reads only recent data.
     """
-    lo = plan.agg(F.min("start_date")).first()[0]
-    keyed = plan.select("ticker", "start_date", "pos")
+    from barsmith.session import checkpoint_root
+
+    checkpoint_root(plan.sparkSession)
+    keyed = plan.select("ticker", "start_date", "pos").checkpoint(eager=True)
+    lo = keyed.agg(F.min("start_date")).first()[0]
     feed = window_filter(feed, lo, end).where(F.col("ticker").isNotNull())
     feed = feed.join(keyed.select("ticker"), "ticker", "left_semi")
     bars = source_bars(feed)
