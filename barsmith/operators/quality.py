@@ -65,22 +65,26 @@ def row_rule_predicates() -> dict[int, Column]:
 
 
 def _wide_counts(batch: DataFrame, expected: DataFrame, group_cols: list[str]) -> DataFrame:
-    """One row per group with a column ``r<k>`` holding rule k's violations."""
+    """One row per group with a column ``r<k>`` holding rule k's violations.
+
+    The batch is aggregated once, per (group, date, ticker): that single
+    shuffle (with map-side partial aggregation) yields the row-rule counts,
+    the repeated keys (rule 6) and the delivered tickers (rule 12).
+    """
     preds = row_rule_predicates()
-    aggs = [F.count_if(F.coalesce(p, F.lit(False))).alias(f"r{k}") for k, p in preds.items()]
+    per_key_aggs = [F.count_if(F.coalesce(p, F.lit(False))).alias(f"r{k}") for k, p in preds.items()]
+    rule_cols = [f"r{k}" for k in preds]
     if "volume_fractional" in batch.columns:
-        aggs.append(F.count_if(F.col("volume_fractional")).alias("r0"))
-    row_counts = batch.groupBy(*group_cols).agg(*aggs, F.count(F.lit(1)).alias("rows"))
-
-    dup_keys = (
-        batch.groupBy(*group_cols, "date", "ticker")
-        .agg(F.count(F.lit(1)).alias("n"))
-        .where(F.col("n") > 1)
-        .groupBy(*group_cols)
-        .agg(F.count(F.lit(1)).alias("r6"))
+        per_key_aggs.append(F.count_if(F.col("volume_fractional")).alias("r0"))
+        rule_cols.append("r0")
+    per_key = batch.groupBy(*group_cols, "date", "ticker").agg(F.count(F.lit(1)).alias("_n"), *per_key_aggs)
+
+    counts = per_key.groupBy(*group_cols).agg(
+        F.sum("_n").alias("rows"),
+        F.count_if(F.col("_n") > 1).alias("r6"),
+        *[F.sum(c).alias(c) for c in rule_cols],
     )
-
-    delivered = batch.where(F.col("ticker").isNotNull()).select(*group_cols, "ticker").distinct()
+    delivered = per_key.where(F.col("ticker").isNotNull()).select(*group_cols, "ticker").distinct()
     missing = (
         expected.select(*group_cols, "ticker")
         .distinct()
@@ -92,10 +96,8 @@ def _wide_counts(batch: DataFrame, expected: DataFrame, group_cols: list[str]) -
         )
     )
 
-    groups = expected.select(*group_cols).union(batch.select(*group_cols)).distinct()
-    wide = groups
-    for part in (row_counts, dup_keys, missing):
-        wide = wide.join(part, group_cols, "left")
+    groups = expected.select(*group_cols).union(counts.select(*group_cols)).distinct()
+    wide = groups.join(counts, group_cols, "left").join(missing, group_cols, "left")
     fill = {f"r{k}": 0 for k, _ in S.RULES}
     fill["rows"] = 0
     if "volume_fractional" in batch.columns:
