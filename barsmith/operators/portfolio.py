@@ -6,6 +6,10 @@ are running values over one (portfolio, ticker) timeline, so trades, bars and
 the probe dates are unioned and ordered in a single window per pair: trades and
 bars sort before probes of the same date.  A pair's timeline is bounded by the
 calendar, and the per-date sums are then ordinary grouped aggregates.
+
+Portfolio, universe and trade sides are joined without broadcast hints: they
+grow with the data, so adaptive execution decides from their measured size.
+Only market dates (bounded by the calendar) are broadcast.
 """
 
 from __future__ import annotations
@@ -153,7 +157,7 @@ def asset_allocation(trades: DataFrame, portfolios: DataFrame, clean: DataFrame,
     first_entry = universe.where(F.col("ticker").isNotNull()).groupBy("ticker").agg(
         F.min_by("asset_class", "pos").alias("asset_class")
     )
-    classed = held.join(F.broadcast(first_entry), "ticker", "left").withColumn(
+    classed = held.join(first_entry, "ticker", "left").withColumn(
         "asset_class", F.coalesce("asset_class", F.lit("unknown"))
     )
     per = classed.groupBy("portfolio_id", "date", "asset_class").agg(F.sum("value").alias("value"))
@@ -202,7 +206,7 @@ def portfolio_vs_benchmark(trades: DataFrame, portfolios: DataFrame, clean: Data
     benches = portfolios.where(F.col("benchmark_ticker").isNotNull()).select(
         "portfolio_id", F.col("benchmark_ticker").alias("ticker")
     )
-    bench_bars = clean.join(F.broadcast(benches.select("ticker").distinct()), "ticker")
+    bench_bars = clean.join(benches.select("ticker").distinct(), "ticker")
     month_end = bench_bars.groupBy("ticker", F.trunc("date", "month").alias("month")).agg(
         F.max_by("adj_close", "date").alias("_adj")
     )
@@ -240,8 +244,8 @@ def trade_exceptions(
     first_ref = Window.partitionBy("external_ref")
     t = (
         trades.withColumn("_min_id", F.min("trade_id").over(first_ref))
-        .join(F.broadcast(ports), "portfolio_id", "left")
-        .join(F.broadcast(known), "ticker", "left")
+        .join(ports, "portfolio_id", "left")
+        .join(known, "ticker", "left")
         .join(bars, ["ticker", "trade_date"], "left")
     )
     price_known = F.col("price").isNotNull() & ~F.isnan("price")
