@@ -13,7 +13,6 @@ from __future__ import annotations
 
 import math
 
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -163,24 +162,26 @@ def volume_leaders(clean: DataFrame, k: int = 10) -> DataFrame:
     return ranked.where(F.col("rank") <= k).select("month", F.col("rank").cast("int"), "ticker", "volume")
 
 
-def _ewma_group(pdf: pd.DataFrame, decay: float) -> pd.DataFrame:
-    pdf = pdf.sort_values("date")
-    var = (pdf["ret"] ** 2).ewm(alpha=1.0 - decay, adjust=False).mean()
-    return pd.DataFrame(
-        {"ticker": pdf["ticker"], "date": pdf["date"], "ewma_vol": (TRADING_DAYS * var) ** 0.5}
-    )
-
-
 def ewma_volatility(clean: DataFrame, decay: float = 0.94) -> DataFrame:
     """Recursive EWMA variance v_t = decay v_(t-1) + (1 - decay) r_t^2, v_1 = r_1^2.
 
     The recursion runs per ticker with Arrow-batched pandas inside the task
     (one ticker's returns, bounded by the calendar); Spark shuffles tickers.
+    The per-ticker function is self-contained, so it is shipped to Python
+    workers by value and needs no installed copy of this package there.
     """
+    alpha = 1.0 - decay
+    days = float(TRADING_DAYS)
+
+    def per_ticker(pdf):
+        import pandas
+
+        pdf = pdf.sort_values("date")
+        var = (pdf["ret"] ** 2).ewm(alpha=alpha, adjust=False).mean()
+        return pandas.DataFrame({"ticker": pdf["ticker"], "date": pdf["date"], "ewma_vol": (days * var) ** 0.5})
+
     rets = nonnull_returns(clean).select("ticker", "date", "ret")
-    return rets.groupBy("ticker").applyInPandas(
-        lambda pdf: _ewma_group(pdf, decay), schema="ticker string, date date, ewma_vol double"
-    )
+    return rets.groupBy("ticker").applyInPandas(per_ticker, schema="ticker string, date date, ewma_vol double")
 
 
 def return_outliers(clean: DataFrame, lookback: int = 63, threshold: float = 5.0) -> DataFrame:
