@@ -27,7 +27,8 @@ def _store_copy(spark: SparkSession, tables_dir: str, label: str) -> tuple[BarSt
     """A writable bar store holding the landed stored table, in a fresh run folder."""
     run = new_run_dir(spark, label)
     store = BarStore(spark, f"{run}/stored")
-    store.create(T.read_stored_prices(spark, tables_dir))
+    stored = T.read_stored_prices(spark, tables_dir)
+    store.create(stored, stored.count())
     return store, run
 
 

@@ -18,6 +18,7 @@ Only per-group verdicts (one row per distinct start date) reach the driver.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,6 +31,8 @@ from barsmith.operators.quality import ValidationError, failure_message, rule_co
 from barsmith.session import checkpoint_root
 from barsmith.sources.store import BarStore
 
+log = logging.getLogger(__name__)
+
 INGEST_REPORT_SCHEMA = T.StructType(
     [
         T.StructField("start_date", T.DateType()),
@@ -108,10 +111,12 @@ def run_ingest(
             to_load = P.new_rows(to_load, store.keys(min(loaded)))
         fresh = to_load.checkpoint(eager=True)
         new_counts = {r["start_date"]: r["n"] for r in fresh.groupBy("start_date").agg(F.count(F.lit(1)).alias("n")).collect()}
+        total = sum(new_counts.values())
         if stored is None:
-            store.create(fresh)
-        else:
-            store.append(fresh)
+            store.create(fresh, total)
+        elif total:
+            store.append(fresh, total)
+        log.info("ingest: loaded %d groups, appended %d rows", len(loaded), total)
 
     out = []
     for r in rows:
@@ -168,7 +173,8 @@ def initial_load(
     if verdict["failed_rule"] is not None:
         rule = verdict["failed_rule"]
         raise ValidationError(rule, failure_message(rule, verdict["missing_tickers"]))
-    store.create(batch)
+    store.create(batch, verdict["rows"])
+    log.info("initial load: created table with %d rows", verdict["rows"])
     return verdict["rows"]
 
 
@@ -212,7 +218,9 @@ def _append_unseen(spark, feed, plan, store: BarStore, end) -> LoadCounts:
     batch_rows = batch.count()
     n_new = fresh.count()
     if store.exists():
-        store.append(fresh)
+        if n_new:
+            store.append(fresh, n_new)
     else:
-        store.create(fresh)
+        store.create(fresh, n_new)
+    log.info("load: extracted %d rows, appended %d new rows", batch_rows, n_new)
     return LoadCounts(batch_rows, n_new)

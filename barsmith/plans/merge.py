@@ -9,6 +9,7 @@ Years without a batch key are never rewritten.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +20,9 @@ from barsmith.session import checkpoint_root
 from barsmith.sources.store import BarStore
 
 
+log = logging.getLogger(__name__)
+
+
 class DuplicateBatchKeys(ValueError):
     pass
 
@@ -48,8 +52,9 @@ def merge_bars(spark: SparkSession, batch: DataFrame, store: BarStore) -> MergeC
     updated = batch.join(stored_keys, S.KEY, "left_semi").count()
     kept = stored.drop("year").join(batch.select(*S.KEY), S.KEY, "left_anti")
     content = kept.unionByName(batch).checkpoint(eager=True)
-    store.replace_years(content)
+    store.replace_years(content, content.count())
     total = batch.count()
+    log.info("merge: %d keys updated, %d inserted, years %s rewritten", updated, total - updated, years)
     return MergeCounts(updated, total - updated)
 
 
@@ -59,6 +64,8 @@ def compact_by_year(spark: SparkSession, source: DataFrame, store: BarStore) ->
     The new table is written completely beside the old one and only then
     swapped in; returns where the replaced table was moved (None if new).
     """
+    checkpoint_root(spark)
     staged = f"{store.path}.compacting"
-    BarStore(spark, staged).create(source.dropDuplicates(S.BAR_COLS))
+    distinct = source.dropDuplicates(S.BAR_COLS).checkpoint(eager=True)
+    BarStore(spark, staged).create(distinct, distinct.count())
     return store.swap_in(staged)

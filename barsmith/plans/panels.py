@@ -74,10 +74,12 @@ def load_quote_panels(spark: SparkSession, panel: DataFrame, store: BarStore) ->
             candidates = new_rows(candidates, store.keys(lo))
         fresh = earliest_version_per_key(candidates).checkpoint(eager=True)
         counts = {r["fetch_id"]: r["n"] for r in fresh.groupBy("fetch_id").agg(F.count(F.lit(1)).alias("n")).collect()}
+        total = sum(counts.values())
         if store.exists():
-            store.append(fresh)
+            if total:
+                store.append(fresh, total)
         else:
-            store.create(fresh)
+            store.create(fresh, total)
 
     out = []
     for i, r in enumerate(rows):

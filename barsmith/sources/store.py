@@ -34,14 +34,29 @@ class TableExistsError(RuntimeError):
     pass
 
 
-def with_layout(df: DataFrame) -> DataFrame:
-    """Bar rows with ``year``, range-partitioned and sorted by (year, ticker, date)."""
-    return (
-        df.select(*S.BAR_COLS)
-        .withColumn("year", F.year("date").cast("int"))
-        .repartitionByRange("year", "ticker")
-        .sortWithinPartitions("year", "ticker", "date")
-    )
+# Rows per write task (~60 bytes a row before compression, so ~250 MB per task).
+ROWS_PER_WRITE_TASK = 4_000_000
+
+
+def write_partitions(n_rows: int | None) -> int | None:
+    """Write tasks for ``n_rows`` rows; None leaves the session's shuffle setting."""
+    if n_rows is None:
+        return None
+    return max(1, -(-n_rows // ROWS_PER_WRITE_TASK))
+
+
+def with_layout(df: DataFrame, n_rows: int | None = None) -> DataFrame:
+    """Bar rows with ``year``, range-partitioned and sorted by (year, ticker, date).
+
+    Range partitioning on (year, ticker) gives each task a contiguous ticker
+    range of one year, so files do not straddle years and footer statistics
+    prune by ticker.  With ``n_rows`` the number of tasks follows the data
+    (about ``ROWS_PER_WRITE_TASK`` rows each) instead of a fixed setting.
+    """
+    rows = df.select(*S.BAR_COLS).withColumn("year", F.year("date").cast("int"))
+    n = write_partitions(n_rows)
+    ranged = rows.repartitionByRange(n, "year", "ticker") if n else rows.repartitionByRange("year", "ticker")
+    return ranged.sortWithinPartitions("year", "ticker", "date")
 
 
 class BarStore:
@@ -67,22 +82,22 @@ class BarStore:
     def keys(self, since: dt.date | None = None) -> DataFrame:
         return self.read(since).select(*S.KEY)
 
-    def create(self, df: DataFrame) -> None:
+    def create(self, df: DataFrame, n_rows: int | None = None) -> None:
         if self.exists():
             raise TableExistsError(f"bar table already exists at {self.path}")
-        with_layout(df).write.mode("errorifexists").partitionBy("year").parquet(self.path)
+        with_layout(df, n_rows).write.mode("errorifexists").partitionBy("year").parquet(self.path)
 
-    def append(self, df: DataFrame) -> None:
-        with_layout(df).write.mode("append").partitionBy("year").parquet(self.path)
+    def append(self, df: DataFrame, n_rows: int | None = None) -> None:
+        with_layout(df, n_rows).write.mode("append").partitionBy("year").parquet(self.path)
 
-    def replace_years(self, df: DataFrame) -> None:
+    def replace_years(self, df: DataFrame, n_rows: int | None = None) -> None:
         """Overwrite the year partitions present in ``df`` and no others.
 
         ``df`` must hold the complete new content of each year it touches and
         must not be computed lazily from this table (checkpoint it first).
         """
         (
-            with_layout(df)
+            with_layout(df, n_rows)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("year")
