@@ -511,3 +511,103 @@ def stream_ingest_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     store, run = _store_copy(spark, tables_dir, "stream-ingest")
     ingest_feed(_feed_stream(spark, tables_dir), store, f"{run}/quarantine", f"{run}/checkpoint")
     return store.read()
+
+
+# --- single rules over the landed feed ---------------------------------------
+# Each returns the rows (or keys, or tickers) that break one rule, with the
+# whole feed as the batch and the distinct universe tickers as expected.
+
+
+def _offenders(spark: SparkSession, tables_dir: str, rule_order: int) -> DataFrame:
+    return Q.rule_offenders(T.read_bar_feed(spark, tables_dir), rule_order)
+
+
+def dq_null_ticker(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _offenders(spark, tables_dir, 1)
+
+
+def dq_null_date(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _offenders(spark, tables_dir, 2)
+
+
+def dq_null_close(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _offenders(spark, tables_dir, 3)
+
+
+def dq_null_adj_close(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _offenders(spark, tables_dir, 4)
+
+
+def dq_null_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _offenders(spark, tables_dir, 5)
+
+
+def dq_duplicate_key(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return Q.duplicate_keys(T.read_bar_feed(spark, tables_dir))
+
+
+def dq_high_below_low(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _offenders(spark, tables_dir, 7)
+
+
+def dq_high_below_open(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _offenders(spark, tables_dir, 8)
+
+
+def dq_high_below_close(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _offenders(spark, tables_dir, 9)
+
+
+def dq_open_below_low(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _offenders(spark, tables_dir, 10)
+
+
+def dq_close_below_low(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _offenders(spark, tables_dir, 11)
+
+
+def dq_missing_tickers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    expected = P.universe_entries(T.read_universe(spark, tables_dir)).select("ticker")
+    return Q.missing_tickers(T.read_bar_feed(spark, tables_dir), expected)
+
+
+def dq_negative_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _offenders(spark, tables_dir, 13)
+
+
+def dq_nonpositive_open(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _offenders(spark, tables_dir, 14)
+
+
+def dq_nonpositive_low(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _offenders(spark, tables_dir, 15)
+
+
+def dq_nonpositive_adj_close(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _offenders(spark, tables_dir, 16)
+
+
+# --- reshaping and scans ------------------------------------------------------
+
+
+def wide_to_long(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quote panels in long layout, all-missing rows kept, before any cleaning."""
+    from barsmith.operators.transform import wide_to_long as run
+
+    return run(T.read_quote_panel(spark, tables_dir))
+
+
+def drop_incomplete(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed feed rows with none of the eight bar fields NULL or NaN, values untouched."""
+    feed = T.read_bar_feed(spark, tables_dir)
+    return feed.where(P.complete_flag())
+
+
+def stored_table_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored bars in the typed bar schema; empty when the table is absent."""
+    from barsmith.sources import fs
+
+    path = T.table_path(tables_dir, "stored_prices")
+    if not fs.exists(spark, path):
+        return spark.createDataFrame([], S.BAR_SCHEMA)
+    return T.read_stored_prices(spark, tables_dir)

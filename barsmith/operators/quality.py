@@ -223,3 +223,34 @@ def violation_rows(feed: DataFrame) -> DataFrame:
         names[F.col("rule_order")].alias("rule"),
         *[F.col(f"_raw_{c}").alias(c) for c in out_cols],
     )
+
+
+def rule_offenders(feed: DataFrame, rule_order: int) -> DataFrame:
+    """Landed rows breaking one row rule (NaN counted as missing), as landed."""
+    preds = row_rule_predicates()
+    if rule_order not in preds:
+        raise ValueError(f"rule {rule_order} is not a row rule")
+    value_cols = [c for c in ["open", "high", "low", "close", "adj_close", "volume"] if c in feed.columns]
+    staged = feed.select(
+        *[F.col(c).alias(f"_raw_{c}") for c in feed.columns],
+        *[c for c in ("date", "ticker") if c in feed.columns],
+        *[nan_to_null(c).alias(c) for c in value_cols],
+    )
+    hit = staged.where(F.coalesce(preds[rule_order], F.lit(False)))
+    return hit.select(*[F.col(f"_raw_{c}").alias(c) for c in feed.columns])
+
+
+def duplicate_keys(batch: DataFrame) -> DataFrame:
+    """(date, ticker) values -- NULL included as a value -- held by two or more rows."""
+    return (
+        batch.groupBy("date", "ticker")
+        .agg(F.count(F.lit(1)).alias("n_rows"))
+        .where(F.col("n_rows") > 1)
+    )
+
+
+def missing_tickers(batch: DataFrame, expected: DataFrame) -> DataFrame:
+    """Expected tickers with no row in the batch (exact, case-sensitive match)."""
+    return expected.select("ticker").distinct().join(
+        batch.where(F.col("ticker").isNotNull()).select("ticker"), "ticker", "left_anti"
+    )
