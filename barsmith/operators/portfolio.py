@@ -30,8 +30,11 @@ def valid_trades(trades: DataFrame) -> DataFrame:
     booked with a negative quantity is the same sell).
     """
     live = trades.where(SIDE.isin("BUY", "SELL") & (F.col("quantity") != 0))
-    first = Window.partitionBy("external_ref").orderBy("trade_id")
-    once = live.withColumn("_rn", F.row_number().over(first)).where(F.col("_rn") == 1)
+    # The first booking of each reference: a partially aggregated min, joined
+    # back on (external_ref, trade_id), which is unique -- a heavily
+    # resubmitted reference never lands in a single task.
+    firsts = live.groupBy("external_ref").agg(F.min("trade_id").alias("trade_id"))
+    once = live.join(firsts, ["external_ref", "trade_id"], "left_semi")
     shares = F.when(SIDE == "BUY", F.abs("quantity")).otherwise(-F.abs("quantity"))
     return once.select("trade_id", "portfolio_id", "ticker", "trade_date", "price", "external_ref", shares.alias("shares"))
 
@@ -241,9 +244,9 @@ def trade_exceptions(
     ports = portfolios.select("portfolio_id", "inception_date", "closed_on", F.lit(True).alias("_port"))
     known = universe_entries(universe).select("ticker", F.lit(True).alias("_listed"))
     bars = clean.select("ticker", F.col("date").alias("trade_date"), F.col("close").alias("_close"))
-    first_ref = Window.partitionBy("external_ref")
+    firsts = trades.groupBy("external_ref").agg(F.min("trade_id").alias("_min_id"))
     t = (
-        trades.withColumn("_min_id", F.min("trade_id").over(first_ref))
+        trades.join(firsts, "external_ref", "left")
         .join(ports, "portfolio_id", "left")
         .join(known, "ticker", "left")
         .join(bars, ["ticker", "trade_date"], "left")

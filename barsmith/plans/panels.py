@@ -17,7 +17,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from barsmith import schema as S
 from barsmith.operators.planning import clean_batch, new_rows
@@ -26,18 +25,6 @@ from barsmith.operators.transform import panel_tickers, wide_to_long
 from barsmith.session import checkpoint_root
 from barsmith.sources.store import BarStore
 
-PANEL_REPORT_SCHEMA = T.StructType(
-    [
-        T.StructField("fetch_id", T.LongType()),
-        T.StructField("fetched_at", T.TimestampType()),
-        T.StructField("status", T.StringType()),
-        T.StructField("failed_rule", T.StringType()),
-        T.StructField("rows_clean", T.LongType()),
-        T.StructField("rows_new", T.LongType()),
-    ]
-)
-
-
 class PanelLoadFailed(ValidationError):
     def __init__(self, rule: str, message: str, report: DataFrame, fetch_id=None):
         super().__init__(rule, message, fetch_id)
@@ -51,46 +38,62 @@ def earliest_version_per_key(rows: DataFrame) -> DataFrame:
 
 
 def load_quote_panels(spark: SparkSession, panel: DataFrame, store: BarStore) -> DataFrame:
-    """Validate and load every download; return the per-download report or raise."""
+    """Validate and load every download; return the per-download report or raise.
+
+    Only the position of the first failing download reaches the driver; the
+    per-download report is built in Spark, so its size never matters.
+    """
     checkpoint_root(spark)
     tickers = panel_tickers(panel)
     long = wide_to_long(panel, ["fetch_id", "fetched_at", "date"])
     batch = clean_batch(long, extra=["fetch_id", "fetched_at"]).checkpoint(eager=True)
     downloads = panel.groupBy("fetch_id").agg(F.max("fetched_at").alias("fetched_at"))
     expected = downloads.select("fetch_id", F.explode(F.array(*[F.lit(t) for t in tickers])).alias("ticker"))
-    verdict = rule_counts(batch.drop("fetched_at"), expected, ["fetch_id"]).select(
-        "fetch_id", "rows", "failed_rule", "missing_tickers"
+    verdict = (
+        downloads.join(
+            rule_counts(batch.drop("fetched_at"), expected, ["fetch_id"]).select(
+                "fetch_id", "rows", "failed_rule", "missing_tickers"
+            ),
+            "fetch_id",
+            "left",
+        )
+        .withColumn("_order", F.struct("fetched_at", "fetch_id"))
+        .checkpoint(eager=True)
     )
-    rows = downloads.join(verdict, "fetch_id", "left").orderBy("fetched_at", "fetch_id").collect()
+    first = verdict.where(F.col("failed_rule").isNotNull()).orderBy("_order").limit(1).collect()
+    cut = first[0] if first else None
+    if cut is None:
+        before_cut, at_cut = F.lit(True), F.lit(False)
+    else:
+        cut_order = F.struct(
+            F.lit(cut["fetched_at"]).cast("timestamp").alias("fetched_at"), F.lit(cut["fetch_id"]).cast("bigint").alias("fetch_id")
+        )
+        before_cut, at_cut = F.col("_order") < cut_order, F.col("_order") == cut_order
 
-    failing = next((i for i, r in enumerate(rows) if r["failed_rule"] is not None), None)
-    passing = rows if failing is None else rows[:failing]
-    counts: dict = {}
-    if passing:
-        ids = [r["fetch_id"] for r in passing]
-        candidates = batch.where(F.col("fetch_id").isin(ids)).drop("volume_fractional")
-        if store.exists():
-            lo = candidates.agg(F.min("date")).first()[0]
-            candidates = new_rows(candidates, store.keys(lo))
-        fresh = earliest_version_per_key(candidates).checkpoint(eager=True)
-        counts = {r["fetch_id"]: r["n"] for r in fresh.groupBy("fetch_id").agg(F.count(F.lit(1)).alias("n")).collect()}
-        total = sum(counts.values())
-        if store.exists():
-            if total:
-                store.append(fresh, total)
-        else:
-            store.create(fresh, total)
+    passing = verdict.where(before_cut).select("fetch_id")
+    candidates = batch.join(passing, "fetch_id", "left_semi").drop("volume_fractional")
+    if store.exists():
+        lo = candidates.agg(F.min("date")).first()[0]
+        candidates = new_rows(candidates, store.keys(lo)) if lo is not None else candidates
+    fresh = earliest_version_per_key(candidates).checkpoint(eager=True)
+    total = fresh.count()
+    if store.exists():
+        if total:
+            store.append(fresh, total)
+    elif total:
+        store.create(fresh, total)
+    counts = fresh.groupBy("fetch_id").agg(F.count(F.lit(1)).alias("_new"))
 
-    out = []
-    for i, r in enumerate(rows):
-        if failing is None or i < failing:
-            out.append((r["fetch_id"], r["fetched_at"], "loaded", None, r["rows"] or 0, counts.get(r["fetch_id"], 0)))
-        elif i == failing:
-            out.append((r["fetch_id"], r["fetched_at"], "failed", r["failed_rule"], r["rows"] or 0, None))
-        else:
-            out.append((r["fetch_id"], r["fetched_at"], "skipped", None, None, None))
-    report = spark.createDataFrame(out, PANEL_REPORT_SCHEMA)
-    if failing is not None:
-        r = rows[failing]
-        raise PanelLoadFailed(r["failed_rule"], failure_message(r["failed_rule"], r["missing_tickers"]), report, r["fetch_id"])
+    status = F.when(before_cut, F.lit("loaded")).when(at_cut, F.lit("failed")).otherwise(F.lit("skipped"))
+    report = verdict.join(counts, "fetch_id", "left").select(
+        "fetch_id",
+        "fetched_at",
+        status.alias("status"),
+        F.when(at_cut, F.col("failed_rule")).alias("failed_rule"),
+        F.when(before_cut | at_cut, F.coalesce("rows", F.lit(0))).cast("bigint").alias("rows_clean"),
+        F.when(before_cut, F.coalesce("_new", F.lit(0))).cast("bigint").alias("rows_new"),
+    )
+    if cut is not None:
+        rule = cut["failed_rule"]
+        raise PanelLoadFailed(rule, failure_message(rule, cut["missing_tickers"]), report, cut["fetch_id"])
     return report
