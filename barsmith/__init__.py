@@ -2,7 +2,7 @@
 
 The package is organised by role:
 
-* ``sources``    -- typed readers for landed feeds, quote panels, reference tables
+* ``sources``    -- typed readers for landed feeds, quote panels, configuration tables
                     and the partitioned bar store (read, create, append, merge).
 * ``functions``  -- column expressions shared by every job (missing-value tests,
                     six-decimal rounding, whole-volume guards, key helpers).

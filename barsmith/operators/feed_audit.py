@@ -32,12 +32,12 @@ def fetch_summary(feed: DataFrame) -> DataFrame:
 
 
 def fetch_validation(feed: DataFrame) -> DataFrame:
-    """Judge every download alone: clean it, then run the ordered rules.
+    """Check every download alone: clean it, then run the ordered rules.
 
     Expected tickers of a download are its own distinct non-null tickers, so
     rule 12 fires when cleaning removed every row of a delivered ticker.  A
     kept fractional volume fails the download as ``volume_not_whole`` before
-    any rule.  All downloads are judged by one grouped aggregate.
+    any rule.  All downloads are checked by one grouped aggregate.
     """
     expected = feed.where(F.col("ticker").isNotNull()).select("fetch_id", "ticker").distinct()
     batch = P.clean_batch(feed, extra=["fetch_id"])

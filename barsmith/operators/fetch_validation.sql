@@ -1,4 +1,4 @@
--- Every download judged alone: cleaned, then the ordered rules against its own tickers.
+-- Every download checked alone: cleaned, then the ordered rules against its own tickers.
 WITH c AS (
     SELECT fetch_id, date, ticker,
            round_even(open * 1e6, 0) / 1e6 AS open, round_even(high * 1e6, 0) / 1e6 AS high,

@@ -1,4 +1,4 @@
-"""Every job with a reference SQL statement must return the same rows as DuckDB.
+"""Every job with a SQL statement of its result must return the same rows as DuckDB.
 
 The statements are ``<job>.sql`` files beside the job's operator code; the
 landed tables are registered in DuckDB as views under their names.
@@ -59,7 +59,7 @@ def duck(request):
 
 
 @pytest.mark.parametrize("sql_file", SQL_FILES, ids=[p.stem for p in SQL_FILES])
-def test_job_matches_reference_sql(spark, duck, sql_file):
+def test_job_matches_its_sql_statement(spark, duck, sql_file):
     con, folder = duck
     want = con.execute(sql_file.read_text()).fetchall()
     df = getattr(jobs, sql_file.stem)(spark, folder)

@@ -112,7 +112,7 @@ def test_report_counts_every_rule_and_marks_first(spark):
     assert sum(r["first_failure"] for r in report.values()) == 1
 
 
-def test_grouped_report_judges_groups_alone(spark):
+def test_grouped_report_checks_groups_alone(spark):
     rows = [(1, *r) for r in base_rows()] + [(2, *mutate(volume=-5)[0])]
     schema = "g int, " + ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in S.BAR_SCHEMA.fields)
     batch = spark.createDataFrame(rows, schema)
