@@ -1,4 +1,4 @@
-"""Small Hadoop FileSystem helpers (existence, rename, delete of own folders).
+"""Small Hadoop FileSystem helpers (existence, listing, rename, small text files).
 
 They go through the JVM's Hadoop client so they work on any file system the
 cluster mounts (HDFS, object stores, local disk in tests).
@@ -41,12 +41,6 @@ def rename(spark: SparkSession, src: str, dst: str) -> None:
         raise OSError(f"could not rename {src} to {dst}")
 
 
-def delete_own(spark: SparkSession, path: str) -> None:
-    """Delete a folder this process created in the same run."""
-    fs, p = _fs_and_path(spark, path)
-    fs.delete(p, True)
-
-
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     fs, p = _fs_and_path(spark, path)
     out = fs.create(p, True)

@@ -1,4 +1,7 @@
-"""Builders of small landed-feed and stored-bar frames for tests."""
+"""Builders of small landed-feed and stored-bar frames for tests.
+
+Tickers, prices, volumes and downloads built here are made up for the tests.
+"""
 
 import datetime as dt
 
