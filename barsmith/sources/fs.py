@@ -1,4 +1,4 @@
-"""Small Hadoop FileSystem helpers (existence, listing, rename, small text files).
+"""Small Hadoop FileSystem helpers (existence, listing, rename).
 
 They go through the JVM's Hadoop client so they work on any file system the
 cluster mounts (HDFS, object stores, local disk in tests).
@@ -39,24 +39,3 @@ def rename(spark: SparkSession, src: str, dst: str) -> None:
     _, q = _fs_and_path(spark, dst)
     if not fs.rename(p, q):
         raise OSError(f"could not rename {src} to {dst}")
-
-
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    fs, p = _fs_and_path(spark, path)
-    out = fs.create(p, True)
-    try:
-        out.write(bytearray(text.encode("utf-8")))
-    finally:
-        out.close()
-
-
-def read_text(spark: SparkSession, path: str) -> str | None:
-    fs, p = _fs_and_path(spark, path)
-    if not fs.exists(p):
-        return None
-    jvm = spark.sparkContext._jvm
-    stream = fs.open(p)
-    try:
-        return jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
-    finally:
-        stream.close()
