@@ -10,6 +10,7 @@ Years without a batch key are never rewritten.
 from __future__ import annotations
 
 import logging
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -61,11 +62,16 @@ def merge_bars(spark: SparkSession, batch: DataFrame, store: BarStore) -> MergeC
 def compact_by_year(spark: SparkSession, source: DataFrame, store: BarStore) -> str | None:
     """Rewrite the table as distinct rows, yearly partitions sorted by (ticker, date).
 
-    The new table is written completely beside the old one and only then
-    swapped in; returns where the replaced table was moved (None if new).
+    The new table is written completely beside the old one (a folder unique
+    to this run) and only then swapped in; returns where the replaced table
+    was moved (None if there was none).  Both locations are logged, so an
+    interrupted swap is finished by renaming the logged staged folder.
     """
     checkpoint_root(spark)
-    staged = f"{store.path}.compacting"
+    staged = f"{store.path}.compacting-{uuid.uuid4().hex[:8]}"
     distinct = source.dropDuplicates(S.BAR_COLS).checkpoint(eager=True)
     BarStore(spark, staged).create(distinct, distinct.count())
-    return store.swap_in(staged)
+    log.info("compaction: new table complete at %s; swapping it in at %s", staged, store.path)
+    replaced = store.swap_in(staged)
+    log.info("compaction: done; previous table moved to %s", replaced)
+    return replaced
