@@ -227,10 +227,29 @@ def stored_duplicate_keys(stored: DataFrame) -> DataFrame:
     )
 
 
-def approx_distinct_tickers_per_day(feed: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct tickers per date (mergeable partial sketches)."""
+def ticker_sketches(feed: DataFrame, lg_config_k: int = 12) -> DataFrame:
+    """One HyperLogLog sketch of delivered tickers per date (mergeable binary).
+
+    Sketches of new landings fold into stored ones with
+    :func:`merge_ticker_sketches`, so the per-date estimate is refreshed on
+    every landing without rescanning the feed.
+    """
     return (
         feed.where(F.col("date").isNotNull())
         .groupBy("date")
-        .agg(F.approx_count_distinct("ticker", rsd).cast("double").alias("n_tickers_est"))
+        .agg(F.hll_sketch_agg("ticker", lg_config_k).alias("sketch"))
     )
+
+
+def merge_ticker_sketches(stored: DataFrame, landed: DataFrame) -> DataFrame:
+    """Union stored and newly landed per-date sketches."""
+    return stored.unionByName(landed).groupBy("date").agg(F.hll_union_agg("sketch").alias("sketch"))
+
+
+def estimate_tickers(sketches: DataFrame) -> DataFrame:
+    return sketches.select("date", F.hll_sketch_estimate("sketch").cast("double").alias("n_tickers_est"))
+
+
+def approx_distinct_tickers_per_day(feed: DataFrame, lg_config_k: int = 12) -> DataFrame:
+    """Estimated distinct tickers per date from per-date HLL sketches (~1.6% error at k=12)."""
+    return estimate_tickers(ticker_sketches(feed, lg_config_k))

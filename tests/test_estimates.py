@@ -54,3 +54,14 @@ def test_regime_clusters_cover_clustered_months(spark):
     assert {r["regime"] for r in rows} <= {0, 1, 2}
     for r in rows:
         assert 1 <= r["n_months"] <= r["regime_months"]
+
+
+def test_sketches_of_two_landings_merge_to_the_whole(spark):
+    from barsmith.operators.feed_audit import estimate_tickers, merge_ticker_sketches, ticker_sketches
+    from barsmith.sources.tables import read_bar_feed
+
+    feed = read_bar_feed(spark, data_dir("sf0.01"))
+    first, second = feed.where("fetched_at < '2024-01-01'"), feed.where("fetched_at >= '2024-01-01'")
+    merged = estimate_tickers(merge_ticker_sketches(ticker_sketches(first), ticker_sketches(second)))
+    whole = estimate_tickers(ticker_sketches(feed))
+    assert sorted(map(tuple, merged.collect())) == sorted(map(tuple, whole.collect()))
