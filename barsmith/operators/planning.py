@@ -187,19 +187,24 @@ def extraction_groups(plan: DataFrame) -> DataFrame:
     )
 
 
-def extract_window(feed: DataFrame, plan: DataFrame, end: dt.date = S.DEFAULT_END) -> DataFrame:
+def extract_window(
+    feed: DataFrame, plan: DataFrame, end: dt.date = S.DEFAULT_END, plan_is_table: bool = False
+) -> DataFrame:
     """Source bars of universe tickers from each ticker's start date up to ``end``.
 
     Rows are returned untouched (incomplete ones and NaN kept) with the
     ticker's ``start_date`` and ``pos`` attached.  The plan (one row per
-    universe ticker) is checkpointed once, and a literal lower bound equal to
+    universe ticker) is checkpointed once (unless it was read from a written
+    table, ``plan_is_table``), and a literal lower bound equal to
     the earliest start date is added so the feed scan skips older files; an
     incremental run therefore reads only recent data.
     """
-    from barsmith.session import checkpoint_root
+    keyed = plan.select("ticker", "start_date", "pos")
+    if not plan_is_table:
+        from barsmith.session import checkpoint_root
 
-    checkpoint_root(plan.sparkSession)
-    keyed = plan.select("ticker", "start_date", "pos").checkpoint(eager=True)
+        checkpoint_root(plan.sparkSession)
+        keyed = keyed.checkpoint(eager=True)
     lo = keyed.agg(F.min("start_date")).first()[0]
     feed = window_filter(feed, lo, end).where(F.col("ticker").isNotNull())
     feed = feed.join(keyed.select("ticker"), "ticker", "left_semi")

@@ -70,8 +70,10 @@ def read_plan(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def extract_clean_batch(feed: DataFrame, plan: DataFrame, end: dt.date, strict_volume: bool) -> DataFrame:
-    raw = P.extract_window(feed, plan, end)
+def extract_clean_batch(
+    feed: DataFrame, plan: DataFrame, end: dt.date, strict_volume: bool, plan_is_table: bool = True
+) -> DataFrame:
+    raw = P.extract_window(feed, plan, end, plan_is_table)
     return P.clean_batch(raw, extra=["start_date"], strict_volume=strict_volume)
 
 
@@ -168,7 +170,7 @@ def initial_load(
         raise TableExistsError(f"bar table already exists at {store.path}")
     checkpoint_root(spark)
     plan = P.plan_start_dates(feed, universe, None, floor, end)
-    batch = extract_clean_batch(feed, plan, end, strict_volume=False).checkpoint(eager=True)
+    batch = extract_clean_batch(feed, plan, end, strict_volume=False, plan_is_table=False).checkpoint(eager=True)
     verdict = rule_counts(batch.drop("start_date"), plan.select("ticker")).first()
     if verdict["failed_rule"] is not None:
         rule = verdict["failed_rule"]
