@@ -9,7 +9,6 @@ return the table read back, so the landed inputs are never modified.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from barsmith import schema as S
 from barsmith.operators import planning as P
