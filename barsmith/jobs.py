@@ -610,3 +610,14 @@ def stored_table_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     if not fs.exists(spark, path):
         return spark.createDataFrame([], S.BAR_SCHEMA)
     return T.read_stored_prices(spark, tables_dir)
+
+
+# --- added reports ------------------------------------------------------------
+
+
+def drawdown_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _returns().drawdown_episodes(_clean(spark, tables_dir))
+
+
+def stored_vs_source_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _audit().stored_vs_source(T.read_bar_feed(spark, tables_dir), T.read_stored_prices(spark, tables_dir))

@@ -253,3 +253,38 @@ def estimate_tickers(sketches: DataFrame) -> DataFrame:
 def approx_distinct_tickers_per_day(feed: DataFrame, lg_config_k: int = 12) -> DataFrame:
     """Estimated distinct tickers per date from per-date HLL sketches (~1.6% error at k=12)."""
     return estimate_tickers(ticker_sketches(feed, lg_config_k))
+
+
+def stored_vs_source(feed: DataFrame, stored: DataFrame) -> DataFrame:
+    """Per stored ticker and calendar year: how the store compares with the source.
+
+    ``stored_rows`` counts stored rows (repeats included); ``source_bars`` the
+    dates with a complete latest-version source bar; ``missing_days`` expected
+    source dates inside the ticker's stored span with no stored row (the days
+    of ``coverage_holes``); ``restated_rows`` distinct stored rows whose single
+    complete source version now differs (the rows of ``restated_bars``).  All
+    four are grouped aggregates joined on (ticker, year).
+    """
+    year = F.year("date").cast("int").alias("year")
+    stored_tickers = stored.select("ticker").distinct()
+    keys = complete_keys(feed).join(stored_tickers, "ticker", "left_semi")
+    span = stored.groupBy("ticker").agg(F.min("date").alias("_lo"), F.max("date").alias("_hi"))
+    missing = (
+        keys.join(span, "ticker")
+        .where((F.col("date") >= F.col("_lo")) & (F.col("date") <= F.col("_hi")))
+        .join(stored.select("ticker", "date"), ["ticker", "date"], "left_anti")
+    )
+    parts = [
+        stored.groupBy("ticker", year).agg(F.count(F.lit(1)).alias("stored_rows")),
+        keys.groupBy("ticker", year).agg(F.count(F.lit(1)).alias("source_bars")),
+        missing.groupBy("ticker", year).agg(F.count(F.lit(1)).alias("missing_days")),
+        restated_bars(feed, stored).groupBy("ticker", year).agg(F.count(F.lit(1)).alias("restated_rows")),
+    ]
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.join(part, ["ticker", "year"], "full")
+    return out.select(
+        "ticker",
+        "year",
+        *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("stored_rows", "source_bars", "missing_days", "restated_rows")],
+    )

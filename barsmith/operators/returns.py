@@ -209,3 +209,39 @@ def return_quantiles_approx(clean: DataFrame, accuracy: int = 10000) -> DataFram
     per = nonnull_returns(clean).groupBy("ticker").agg(F.count(F.lit(1)).alias("n"), q.alias("_q"))
     names = ["q01", "q05", "q50", "q95", "q99"]
     return per.select("ticker", "n", *[F.col("_q")[i].alias(n) for i, n in enumerate(names)])
+
+
+def drawdown_episodes(clean: DataFrame) -> DataFrame:
+    """Every peak-to-recovery episode per ticker.
+
+    A peak is a date whose adjusted close is at or above every earlier one; an
+    episode runs from a peak to the day before the next peak.  Episodes that
+    fell below the peak are reported with their trough (earliest lowest point),
+    depth (trough / peak - 1) and recovery date (the next peak; NULL while the
+    price has not regained the peak).  All windows are per ticker (a series
+    bounded by the calendar), sharing one shuffle.
+    """
+    by_date = Window.partitionBy("ticker").orderBy("date")
+    before = by_date.rowsBetween(Window.unboundedPreceding, -1)
+    df = clean.select("ticker", "date", "adj_close").withColumn(
+        "_is_peak", F.coalesce(F.col("adj_close") >= F.max("adj_close").over(before), F.lit(True))
+    )
+    df = df.withColumn("_episode", F.sum(F.col("_is_peak").cast("int")).over(by_date.rowsBetween(Window.unboundedPreceding, 0)))
+    episodes = df.groupBy("ticker", "_episode").agg(
+        F.min("date").alias("peak_date"),
+        F.min_by("adj_close", "date").alias("peak_adj_close"),
+        F.min(F.struct("adj_close", "date")).alias("_trough"),
+    )
+    nxt = Window.partitionBy("ticker").orderBy("_episode")
+    return (
+        episodes.withColumn("recovery_date", F.lead("peak_date").over(nxt))
+        .select(
+            "ticker",
+            "peak_date",
+            "peak_adj_close",
+            F.col("_trough.date").alias("trough_date"),
+            (F.col("_trough.adj_close") / F.col("peak_adj_close") - 1).alias("depth"),
+            "recovery_date",
+        )
+        .where(F.col("depth") < 0)
+    )

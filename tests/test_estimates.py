@@ -65,3 +65,22 @@ def test_sketches_of_two_landings_merge_to_the_whole(spark):
     merged = estimate_tickers(merge_ticker_sketches(ticker_sketches(first), ticker_sketches(second)))
     whole = estimate_tickers(ticker_sketches(feed))
     assert sorted(map(tuple, merged.collect())) == sorted(map(tuple, whole.collect()))
+
+
+def test_drawdown_episodes_match_a_direct_scan(spark):
+    folder = data_dir("sf0.001")
+    clean = pd.DataFrame([r.asDict() for r in jobs.daily_returns(spark, folder).collect()])
+    want = []
+    for ticker, g in clean.sort_values("date").groupby("ticker"):
+        peak = None
+        for date, adj in zip(g["date"], g["adj_close"]):
+            if peak is None or adj >= peak[1]:
+                if peak is not None and trough[1] < peak[1]:
+                    want.append((ticker, peak[0], trough[0], date))
+                peak, trough = (date, adj), (date, adj)
+            elif adj < trough[1]:
+                trough = (date, adj)
+        if trough[1] < peak[1]:
+            want.append((ticker, peak[0], trough[0], None))
+    got = [(r["ticker"], r["peak_date"], r["trough_date"], r["recovery_date"]) for r in jobs.drawdown_episodes(spark, folder).collect()]
+    assert sorted(got, key=str) == sorted(want, key=str)
