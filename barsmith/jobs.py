@@ -621,3 +621,7 @@ def drawdown_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stored_vs_source_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _audit().stored_vs_source(T.read_bar_feed(spark, tables_dir), T.read_stored_prices(spark, tables_dir))
+
+
+def portfolio_turnover(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _pf().portfolio_turnover(T.read_trades(spark, tables_dir), T.read_portfolios(spark, tables_dir), _clean(spark, tables_dir))

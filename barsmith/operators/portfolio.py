@@ -311,3 +311,31 @@ def pair_correlation(trades: DataFrame, clean: DataFrame, min_n: int = 20) -> Da
         F.when(ok, F.col("_c")).alias("corr"),
     )
 
+
+
+def portfolio_turnover(trades: DataFrame, portfolios: DataFrame, clean: DataFrame) -> DataFrame:
+    """Monthly traded value over the month's average market value, per portfolio.
+
+    traded_value sums |shares| x price over valid priced trades dated in the
+    month; avg_value averages the portfolio's market values on its valued
+    dates of the month; turnover is NULL when avg_value <= 0.
+    """
+    month = F.trunc("date", "month").alias("month")
+    values = daily_value(trades, portfolios, clean).groupBy("portfolio_id", month).agg(
+        F.avg("market_value").alias("avg_value")
+    )
+    traded = (
+        valid_trades(trades)
+        .where(F.col("price").isNotNull())
+        .groupBy("portfolio_id", F.trunc("trade_date", "month").alias("month"))
+        .agg(F.sum(F.abs(F.col("shares") * F.col("price"))).alias("_traded"))
+    )
+    out = values.join(traded, ["portfolio_id", "month"], "left")
+    traded_value = F.coalesce("_traded", F.lit(0.0))
+    return out.select(
+        "portfolio_id",
+        "month",
+        traded_value.alias("traded_value"),
+        "avg_value",
+        F.when(F.col("avg_value") > 0, traded_value / F.col("avg_value")).alias("turnover"),
+    )
