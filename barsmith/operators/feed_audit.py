@@ -118,12 +118,10 @@ def trading_calendar(feed: DataFrame) -> DataFrame:
 
 
 def indexed_calendar(calendar: DataFrame) -> DataFrame:
-    """Market days numbered 1..N in date order.
+    """Market days numbered 1..N in date order (ranked per year in parallel)."""
+    from barsmith.operators.calendar import number_dates
 
-    The calendar has one row per market day, bounded by the length of the
-    history rather than by data volume, so a single ordered window is cheap.
-    """
-    return calendar.select("date", F.row_number().over(Window.orderBy("date")).alias("idx"))
+    return number_dates(calendar)
 
 
 def source_gaps(feed: DataFrame, universe: DataFrame) -> DataFrame:

@@ -94,11 +94,13 @@ def sharpe_ratio(clean: DataFrame, econ: DataFrame, rate_series: str = "RATE_POL
 def rate_regimes(clean: DataFrame, econ: DataFrame, lag: int = 63, rate_series: str = "RATE_POLICY") -> DataFrame:
     """Rising / falling / flat policy rate versus ``lag`` market dates earlier.
 
-    Market dates are numbered with one ordered window; the list has one row per
-    market date (bounded by the calendar), so a single partition holds it.
+    Market dates are numbered per year in parallel (see ``number_dates``), so
+    "63 market dates earlier" is an equi join on the number.
     """
+    from barsmith.operators.calendar import number_dates
+
     dates = market_dates(clean)
-    numbered = dates.select("date", F.row_number().over(Window.orderBy("date")).alias("idx"))
+    numbered = number_dates(dates)
     rate = point_in_time(econ, dates, [rate_series]).select("date", F.col("value").alias("rate"))
     cur = numbered.join(rate, "date", "left")
     past = cur.select((F.col("idx") + lag).alias("idx"), F.col("rate").alias("past_rate"))
