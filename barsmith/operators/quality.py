@@ -64,7 +64,9 @@ def row_rule_predicates() -> dict[int, Column]:
     }
 
 
-def _wide_counts(batch: DataFrame, expected: DataFrame, group_cols: list[str]) -> DataFrame:
+def _wide_counts(
+    batch: DataFrame, expected: DataFrame, group_cols: list[str], groups: DataFrame | None = None
+) -> DataFrame:
     """One row per group with a column ``r<k>`` holding rule k's violations.
 
     The batch is aggregated once, per (group, date, ticker): that single
@@ -96,7 +98,8 @@ def _wide_counts(batch: DataFrame, expected: DataFrame, group_cols: list[str]) -
         )
     )
 
-    groups = expected.select(*group_cols).union(counts.select(*group_cols)).distinct()
+    if groups is None:
+        groups = expected.select(*group_cols).union(counts.select(*group_cols)).distinct()
     wide = groups.join(counts, group_cols, "left").join(missing, group_cols, "left")
     fill = {f"r{k}": 0 for k, _ in S.RULES}
     fill["rows"] = 0
@@ -124,7 +127,8 @@ def rule_counts(
     if not group_cols:
         batch = batch.withColumn("_g", F.lit(0))
         expected = expected.withColumn("_g", F.lit(0))
-        wide = _wide_counts(batch, expected, ["_g"])
+        single = batch.sparkSession.range(1).select(F.lit(0).alias("_g"))
+        wide = _wide_counts(batch, expected, ["_g"], single)
     else:
         wide = _wide_counts(batch, expected, group_cols)
     chain = None

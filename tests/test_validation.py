@@ -119,3 +119,10 @@ def test_grouped_report_checks_groups_alone(spark):
     exp = spark.createDataFrame([(1, "SPY"), (1, "QQQ"), (2, "SPY"), (3, "ZZZ")], "g int, ticker string")
     firsts = {r["g"]: r["rule"] for r in rule_report(batch, exp, ["g"]).where("first_failure").collect()}
     assert firsts == {2: "dq_negative_volume", 3: "dq_missing_tickers"}
+
+
+def test_empty_batch_and_universe_still_report_every_rule(spark):
+    batch = spark.createDataFrame([], S.BAR_SCHEMA)
+    exp = spark.createDataFrame([], "ticker string")
+    report = rule_report(batch, exp).collect()
+    assert len(report) == 16 and not any(r["first_failure"] for r in report)
