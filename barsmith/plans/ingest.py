@@ -169,7 +169,9 @@ def initial_load(
     if store.exists():
         raise TableExistsError(f"bar table already exists at {store.path}")
     checkpoint_root(spark)
-    plan = P.plan_start_dates(feed, universe, None, floor, end)
+    # With no table every ticker is new and starts at the floor: the plan needs
+    # no pass over the feed.
+    plan = P.universe_entries(universe).select("ticker", "pos", F.lit(floor).cast("date").alias("start_date"))
     batch = extract_clean_batch(feed, plan, end, strict_volume=False, plan_is_table=False).checkpoint(eager=True)
     verdict = rule_counts(batch.drop("start_date"), plan.select("ticker")).first()
     if verdict["failed_rule"] is not None:
