@@ -418,39 +418,47 @@ def _pf():
     return portfolio
 
 
+def _clean_once(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clean bars computed once and checkpointed: valuation reads them three times
+    (market dates, as-of closes, benchmark closes), which would otherwise repeat
+    the scan and aggregation of the stored table."""
+    checkpoint_root(spark)
+    return _clean(spark, tables_dir).checkpoint(eager=True)
+
+
 def portfolio_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _pf().positions(T.read_trades(spark, tables_dir))
 
 
 def portfolio_daily_value(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _pf().daily_value(T.read_trades(spark, tables_dir), T.read_portfolios(spark, tables_dir), _clean(spark, tables_dir))
+    return _pf().daily_value(T.read_trades(spark, tables_dir), T.read_portfolios(spark, tables_dir), _clean_once(spark, tables_dir))
 
 
 def portfolio_returns(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _pf().portfolio_returns(T.read_trades(spark, tables_dir), T.read_portfolios(spark, tables_dir), _clean(spark, tables_dir))
+    return _pf().portfolio_returns(T.read_trades(spark, tables_dir), T.read_portfolios(spark, tables_dir), _clean_once(spark, tables_dir))
 
 
 def asset_allocation(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _pf().asset_allocation(
-        T.read_trades(spark, tables_dir), T.read_portfolios(spark, tables_dir), _clean(spark, tables_dir),
+        T.read_trades(spark, tables_dir), T.read_portfolios(spark, tables_dir), _clean_once(spark, tables_dir),
         T.read_universe(spark, tables_dir),
     )
 
 
 def contribution_to_return(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _pf().contribution_to_return(
-        T.read_trades(spark, tables_dir), T.read_portfolios(spark, tables_dir), _clean(spark, tables_dir)
+        T.read_trades(spark, tables_dir), T.read_portfolios(spark, tables_dir), _clean_once(spark, tables_dir)
     )
 
 
 def portfolio_vs_benchmark(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _pf().portfolio_vs_benchmark(
-        T.read_trades(spark, tables_dir), T.read_portfolios(spark, tables_dir), _clean(spark, tables_dir)
+        T.read_trades(spark, tables_dir), T.read_portfolios(spark, tables_dir), _clean_once(spark, tables_dir)
     )
 
 
 def portfolio_var(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _pf().portfolio_var(T.read_trades(spark, tables_dir), T.read_portfolios(spark, tables_dir), _clean(spark, tables_dir))
+    return _pf().portfolio_var(T.read_trades(spark, tables_dir), T.read_portfolios(spark, tables_dir), _clean_once(spark, tables_dir))
 
 
 def trade_exceptions(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -624,4 +632,4 @@ def stored_vs_source_reconciliation(spark: SparkSession, tables_dir: str) -> Dat
 
 
 def portfolio_turnover(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _pf().portfolio_turnover(T.read_trades(spark, tables_dir), T.read_portfolios(spark, tables_dir), _clean(spark, tables_dir))
+    return _pf().portfolio_turnover(T.read_trades(spark, tables_dir), T.read_portfolios(spark, tables_dir), _clean_once(spark, tables_dir))
