@@ -254,10 +254,24 @@ def standardize_feed(
     )
 
 
-def new_rows(batch: DataFrame, stored_keys: DataFrame) -> DataFrame:
+# Largest batch whose keys are broadcast to probe the stored table (about 40
+# bytes per key, so ~80 MB at the limit).
+BROADCAST_BATCH_KEYS = 2_000_000
+
+
+def new_rows(batch: DataFrame, stored_keys: DataFrame, batch_rows: int | None = None) -> DataFrame:
     """Batch rows whose (date, ticker) is not stored; values are not compared.
 
-    Written as a left anti join so only the stored key columns are read.
-    Repeated batch rows stay repeated.
+    Written as a left anti join so only the stored key columns are read, and
+    repeated batch rows stay repeated.  When the batch is known to hold at
+    most ``BROADCAST_BATCH_KEYS`` rows, its keys are broadcast and the stored
+    keys are probed with a broadcast semi join -- a plain scan of the stored
+    table, no shuffle of it -- and the batch is then anti-joined against the
+    few colliding keys.  Larger or uncounted batches use a shuffle anti join.
     """
-    return batch.join(stored_keys.select(*S.KEY), S.KEY, "left_anti")
+    keys = stored_keys.select(*S.KEY)
+    if batch_rows is not None and batch_rows <= BROADCAST_BATCH_KEYS:
+        batch_keys = batch.select(*S.KEY).distinct()
+        present = keys.join(F.broadcast(batch_keys), S.KEY, "left_semi").distinct()
+        return batch.join(F.broadcast(present), S.KEY, "left_anti")
+    return batch.join(keys, S.KEY, "left_anti")

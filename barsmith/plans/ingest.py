@@ -110,7 +110,8 @@ def run_ingest(
     if loaded:
         to_load = batch.where(F.col("start_date").isin(loaded)).drop("volume_fractional")
         if stored is not None:
-            to_load = P.new_rows(to_load, store.keys(min(loaded)))
+            load_rows = sum(r["rows"] or 0 for r in rows if r["start_date"] in loaded)
+            to_load = P.new_rows(to_load, store.keys(min(loaded)), load_rows)
         fresh = to_load.checkpoint(eager=True)
         new_counts = {r["start_date"]: r["n"] for r in fresh.groupBy("start_date").agg(F.count(F.lit(1)).alias("n")).collect()}
         total = sum(new_counts.values())
@@ -218,8 +219,8 @@ def resume_load(
 def _append_unseen(spark, feed, plan, store: BarStore, end) -> LoadCounts:
     batch = extract_clean_batch(feed, plan, end, strict_volume=True).drop("start_date").checkpoint(eager=True)
     lo = plan.agg(F.min("start_date")).first()[0]
-    fresh = P.new_rows(batch, store.keys(lo)).checkpoint(eager=True) if store.exists() else batch
     batch_rows = batch.count()
+    fresh = P.new_rows(batch, store.keys(lo), batch_rows).checkpoint(eager=True) if store.exists() else batch
     n_new = fresh.count()
     if store.exists():
         if n_new:
