@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barsmith import schema as S
+from barsmith.operators.planning import BROADCAST_BATCH_KEYS
 from barsmith.session import checkpoint_root
 from barsmith.sources.store import BarStore
 
@@ -49,12 +50,16 @@ def merge_bars(spark: SparkSession, batch: DataFrame, store: BarStore) -> MergeC
     if not years:
         return MergeCounts(0, 0)
     stored = store.read(with_year=True).where(F.col("year").isin(years))
-    stored_keys = stored.select(*S.KEY).distinct()
-    updated = batch.join(stored_keys, S.KEY, "left_semi").count()
-    kept = stored.drop("year").join(batch.select(*S.KEY), S.KEY, "left_anti")
+    total = batch.count()
+    batch_keys = batch.select(*S.KEY)
+    if total <= BROADCAST_BATCH_KEYS:
+        # Small batch: probe the touched years with its broadcast keys (a scan
+        # of the store, no shuffle of it).
+        batch_keys = F.broadcast(batch_keys)
+    updated = stored.select(*S.KEY).join(batch_keys, S.KEY, "left_semi").distinct().count()
+    kept = stored.drop("year").join(batch_keys, S.KEY, "left_anti")
     content = kept.unionByName(batch).checkpoint(eager=True)
     store.replace_years(content, content.count())
-    total = batch.count()
     log.info("merge: %d keys updated, %d inserted, years %s rewritten", updated, total - updated, years)
     return MergeCounts(updated, total - updated)
 

@@ -73,8 +73,8 @@ def load_quote_panels(spark: SparkSession, panel: DataFrame, store: BarStore) ->
     passing = verdict.where(before_cut).select("fetch_id")
     candidates = batch.join(passing, "fetch_id", "left_semi").drop("volume_fractional")
     if store.exists():
-        lo = candidates.agg(F.min("date")).first()[0]
-        candidates = new_rows(candidates, store.keys(lo)) if lo is not None else candidates
+        lo, n_candidates = candidates.agg(F.min("date"), F.count(F.lit(1))).first()
+        candidates = new_rows(candidates, store.keys(lo), n_candidates) if lo is not None else candidates
     fresh = earliest_version_per_key(candidates).checkpoint(eager=True)
     total = fresh.count()
     if store.exists():
