@@ -633,3 +633,7 @@ def stored_vs_source_reconciliation(spark: SparkSession, tables_dir: str) -> Dat
 
 def portfolio_turnover(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _pf().portfolio_turnover(T.read_trades(spark, tables_dir), T.read_portfolios(spark, tables_dir), _clean_once(spark, tables_dir))
+
+
+def tracking_error(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _pf().tracking_error(T.read_trades(spark, tables_dir), T.read_portfolios(spark, tables_dir), _clean_once(spark, tables_dir))

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from barsmith.functions.columns import safe_div
 from barsmith.operators.planning import universe_entries
+from barsmith.schema import TRADING_DAYS
 
 SIDE = F.upper(F.trim(F.col("side")))
 
@@ -339,3 +340,38 @@ def portfolio_turnover(trades: DataFrame, portfolios: DataFrame, clean: DataFram
         "avg_value",
         F.when(F.col("avg_value") > 0, traded_value / F.col("avg_value")).alias("turnover"),
     )
+
+
+def tracking_error(trades: DataFrame, portfolios: DataFrame, clean: DataFrame, min_n: int = 2) -> DataFrame:
+    """Annualised tracking error and information ratio per portfolio and year.
+
+    Active return on a date = the portfolio's daily return (net of flows) minus
+    its benchmark ticker's daily return, on dates where both are known.  The
+    benchmark side has one row per benchmark ticker and date.
+    """
+    from barsmith.operators.returns import nonnull_returns
+
+    rets = portfolio_returns(trades, portfolios, clean).where(F.col("ret").isNotNull())
+    benches = portfolios.where(F.col("benchmark_ticker").isNotNull()).select(
+        "portfolio_id", F.col("benchmark_ticker").alias("ticker")
+    )
+    bench_rets = nonnull_returns(clean.join(benches.select("ticker").distinct(), "ticker")).select(
+        "ticker", "date", F.col("ret").alias("bench_ret")
+    )
+    active = (
+        rets.join(benches, "portfolio_id")
+        .join(bench_rets, ["ticker", "date"])
+        .withColumn("_active", F.col("ret") - F.col("bench_ret"))
+    )
+    per = active.groupBy("portfolio_id", F.year("date").cast("int").alias("year")).agg(
+        F.count(F.lit(1)).alias("n"), F.avg("_active").alias("_m"), F.stddev_samp("_active").alias("_s")
+    )
+    year_root = TRADING_DAYS ** 0.5
+    ok = (F.col("n") >= min_n) & (F.col("_s") > 0)
+    return per.select(
+        "portfolio_id",
+        "year",
+        "n",
+        F.when(F.col("n") >= min_n, F.col("_s") * year_root).alias("tracking_error"),
+        F.when(ok, F.col("_m") / F.col("_s") * year_root).alias("information_ratio"),
+    )
