@@ -637,3 +637,9 @@ def portfolio_turnover(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def tracking_error(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _pf().tracking_error(T.read_trades(spark, tables_dir), T.read_portfolios(spark, tables_dir), _clean_once(spark, tables_dir))
+
+
+def econ_release_lags(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from barsmith.operators.macro import release_lags
+
+    return release_lags(T.read_econ(spark, tables_dir))

@@ -189,3 +189,28 @@ def market_regime_clusters(clean: DataFrame, econ: DataFrame, k: int = 3, seed:
     return per.join(F.broadcast(sizes), "regime").select(
         "ticker", "regime", "regime_months", "n_months", "mean_monthly_ret", "ann_vol"
     )
+
+
+def release_lags(econ: DataFrame) -> DataFrame:
+    """Per series: how long after its period an observation is first and last released.
+
+    Identical rows count once.  For each observation, first_lag and last_lag
+    are the days from obs_date to its earliest and latest vintage_date.  One
+    row per series: n_obs, min / median / max first_lag, max last_lag, and
+    n_revised (observations with more than one vintage).
+    """
+    per_obs = econ.dropDuplicates().groupBy("series_id", "obs_date").agg(
+        F.max("frequency").alias("frequency"),
+        F.datediff(F.min("vintage_date"), F.col("obs_date")).alias("first_lag"),
+        F.datediff(F.max("vintage_date"), F.col("obs_date")).alias("last_lag"),
+        F.count_distinct("vintage_date").alias("_n_vintages"),
+    )
+    return per_obs.groupBy("series_id").agg(
+        F.max("frequency").alias("frequency"),
+        F.count(F.lit(1)).alias("n_obs"),
+        F.min("first_lag").alias("first_lag_min"),
+        F.percentile("first_lag", 0.5).alias("first_lag_median"),
+        F.max("first_lag").alias("first_lag_max"),
+        F.max("last_lag").alias("last_lag_max"),
+        F.count_if(F.col("_n_vintages") > 1).alias("n_revised"),
+    )
