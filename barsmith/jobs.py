@@ -643,3 +643,9 @@ def econ_release_lags(spark: SparkSession, tables_dir: str) -> DataFrame:
     from barsmith.operators.macro import release_lags
 
     return release_lags(T.read_econ(spark, tables_dir))
+
+
+def unannounced_splits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from barsmith.operators.corporate import unannounced_splits as run
+
+    return run(_clean(spark, tables_dir), T.read_corporate_actions(spark, tables_dir))

@@ -95,3 +95,30 @@ def rebuild_adj_close(clean: DataFrame, actions: DataFrame) -> DataFrame:
     return rebuilt.select(
         "ticker", "date", "close", "adj_close", adj.alias("adj_rebuilt"),
     ).withColumn("rel_diff", safe_div(F.col("adj_close"), F.col("adj_rebuilt")) - 1)
+
+
+# Split factors (new shares per old share) recognised in price jumps:
+# forward 3:2, 2, 3, 4, 5, 10, 20 and reverse 1:2, 1:3, 1:4, 1:5, 1:10, 1:20.
+SPLIT_FACTORS = [1.5, 2.0, 3.0, 4.0, 5.0, 10.0, 20.0, 1 / 2, 1 / 3, 1 / 4, 1 / 5, 1 / 10, 1 / 20]
+
+
+def unannounced_splits(clean: DataFrame, actions: DataFrame, tolerance: float = 0.03) -> DataFrame:
+    """Close-to-close jumps that look like a split but have no valid split on that date.
+
+    implied_factor = previous clean close / close.  A bar is flagged when the
+    implied factor is within ``tolerance`` (relative) of a standard split
+    factor and the ticker has no valid (non-cancelled, latest announced) split
+    with that ex_date.  The matched factor is reported.
+    """
+    w = Window.partitionBy("ticker").orderBy("date")
+    bars = clean.select("ticker", "date", "close", F.lag("close").over(w).alias("prev_close"))
+    implied = F.col("prev_close") / F.col("close")
+    matched = None
+    for factor in SPLIT_FACTORS:
+        hit = F.abs(implied / F.lit(factor) - 1) <= tolerance
+        matched = F.when(hit, F.lit(factor)) if matched is None else matched.when(hit, F.lit(factor))
+    candidates = bars.where(F.col("prev_close").isNotNull() & (F.col("close") > 0)).select(
+        "ticker", "date", "prev_close", "close", implied.alias("implied_factor"), matched.alias("split_factor")
+    ).where(F.col("split_factor").isNotNull())
+    splits = valid_actions(actions).where(F.col("kind") == "split").select("ticker", F.col("ex_date").alias("date"))
+    return candidates.join(splits, ["ticker", "date"], "left_anti")
