@@ -649,3 +649,7 @@ def unannounced_splits(spark: SparkSession, tables_dir: str) -> DataFrame:
     from barsmith.operators.corporate import unannounced_splits as run
 
     return run(_clean(spark, tables_dir), T.read_corporate_actions(spark, tables_dir))
+
+
+def liquidity_screen(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _returns().liquidity_screen(_clean(spark, tables_dir))

@@ -245,3 +245,18 @@ def drawdown_episodes(clean: DataFrame) -> DataFrame:
         )
         .where(F.col("depth") < 0)
     )
+
+
+def liquidity_screen(clean: DataFrame, n: int = 63, threshold: float = 1_000_000.0) -> DataFrame:
+    """Trailing ``n``-bar average traded value (close x volume) per ticker and date.
+
+    ``illiquid`` is true when the average is below ``threshold``; both are NULL
+    while fewer than ``n`` bars exist.
+    """
+    w = _by_ticker().rowsBetween(-(n - 1), 0)
+    value = F.col("close") * F.col("volume")
+    full = F.count(F.lit(1)).over(w) == n
+    avg = F.when(full, F.avg(value).over(w))
+    return clean.select("ticker", "date", avg.alias(f"avg_value_{n}")).withColumn(
+        "illiquid", F.col(f"avg_value_{n}") < F.lit(threshold)
+    )
