@@ -2,16 +2,24 @@
 
 from __future__ import annotations
 
+import os
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barsmith.llm import quality_rules, secret_scan, sharding, simhash
+from barsmith.llm import bpe, embeddings, packing, quality_rules, secret_scan, sharding, simhash, warc
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def _tokenizer(name: str = "word_bpe_49k.json") -> str:
+    """Content of a tokenizer file in the folder that TOKENIZER_DIR names."""
+    return Path(os.environ["TOKENIZER_DIR"], name).read_text()
+
+
 def simhash_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return simhash.near_duplicates(_table(spark, folder, "documents"))
 
@@ -46,3 +54,19 @@ def balanced_shards(spark: SparkSession, folder: str) -> DataFrame:
     return dealt.select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
     )
+
+
+def embedding_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    return embeddings.near_duplicates(_table(spark, folder, "embeddings"))
+
+
+def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    return bpe.round_trip(_table(spark, folder, "documents"), _tokenizer())
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    return packing.pack_documents(_table(spark, folder, "documents"), _tokenizer())
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    return warc.archive(_table(spark, folder, "pages"))
