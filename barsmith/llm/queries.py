@@ -5,21 +5,36 @@ from __future__ import annotations
 import os
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barsmith.llm import bpe, embeddings, packing, quality_rules, secret_scan, sharding, simhash, warc
+from barsmith.llm import (
+    bpe,
+    classifier,
+    embeddings,
+    packing,
+    quality_rules,
+    secret_scan,
+    sharding,
+    simhash,
+    toxicity,
+    warc,
+)
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
-def _tokenizer(name: str = "word_bpe_49k.json") -> str:
+def tokenizer_file(name: str = "word_bpe_49k.json") -> str:
     """Content of a tokenizer file in the folder that TOKENIZER_DIR names."""
     return Path(os.environ["TOKENIZER_DIR"], name).read_text()
 
 
+def _fold(parts: int) -> Column:
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % parts
+
+
 def simhash_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return simhash.near_duplicates(_table(spark, folder, "documents"))
 
@@ -61,12 +76,30 @@ def embedding_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
-    return bpe.round_trip(_table(spark, folder, "documents"), _tokenizer())
+    return bpe.round_trip(_table(spark, folder, "documents"), tokenizer_file())
 
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
-    return packing.pack_documents(_table(spark, folder, "documents"), _tokenizer())
+    return packing.pack_documents(_table(spark, folder, "documents"), tokenizer_file())
 
 
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     return warc.archive(_table(spark, folder, "pages"))
+
+
+def toxicity_by_document(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of all documents; a third of them is held out from learning."""
+    labels = _table(spark, folder, "labels").where(_fold(3) != 1)
+    scores = toxicity.toxicity_scores(_table(spark, folder, "documents"), labels)
+    return scores.select("doc_id", (_fold(3) == 1).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def quality_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """The labels to learn quality from; a fifth of the documents is held out."""
+    return _table(spark, folder, "labels").where(_fold(5) != 0)
+
+
+def quality_by_document(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality of all documents, held out or not."""
+    scores = classifier.quality_scores(_table(spark, folder, "documents"), quality_labels(spark, folder))
+    return scores.select("doc_id", (_fold(5) == 0).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
