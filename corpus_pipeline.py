@@ -8,6 +8,7 @@ is left is packed. Between stages the documents are written to the cluster's sha
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from barsmith.llm import classifier, packing, quality_rules, queries, secret_scan, simhash
 from barsmith.llm.common import written
@@ -33,8 +34,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replaces every secret in the texts by a mask."""
-    return secret_scan.mask_secrets(docs)
+    """Replaces every secret in the texts by a mask, and counts their characters anew."""
+    return secret_scan.mask_secrets(docs).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
