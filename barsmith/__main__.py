@@ -1,10 +1,12 @@
 """Run a named job from the command line.
 
     python -m barsmith JOB TABLES_DIR [--output PATH] [--show N] [--master URL]
+    python -m barsmith ingest_market_bars TABLES_DIR --store PATH
 
 Without ``--output`` the first rows are printed; with it the result is
 written as Parquet.  On a cluster, submit with spark-submit and leave
-``--master`` out.
+``--master`` out.  With ``--store`` the ingest loads the lasting table at that
+path instead of a copy; if a rule fails, the command names it and exits with 1.
 """
 
 from __future__ import annotations
@@ -14,6 +16,7 @@ import inspect
 import sys
 
 from barsmith import jobs
+from barsmith.operators.quality import ValidationError
 from barsmith.session import build_session
 
 
@@ -33,9 +36,19 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--output")
     parser.add_argument("--show", type=int, default=20)
     parser.add_argument("--master")
+    parser.add_argument("--store", help="lasting bar table that ingest_market_bars loads")
     args = parser.parse_args(argv)
+    if args.store and args.job != "ingest_market_bars":
+        parser.error("--store goes with ingest_market_bars")
     spark = build_session(args.master) if args.master else build_session()
-    df = getattr(jobs, args.job)(spark, args.tables_dir)
+    if args.store:
+        try:
+            df = jobs.ingest_into(spark, args.tables_dir, args.store)
+        except ValidationError as error:
+            print(error, file=sys.stderr)
+            return 1
+    else:
+        df = getattr(jobs, args.job)(spark, args.tables_dir)
     if args.output:
         df.write.mode("errorifexists").parquet(args.output)
     else:

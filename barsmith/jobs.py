@@ -121,6 +121,16 @@ def ingest_market_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def ingest_into(spark: SparkSession, tables_dir: str, store_path: str) -> DataFrame:
+    """One ingest run into the lasting store at ``store_path``, which is created if there is none.
+
+    Returns the run's report; raises an error that names the first failing rule.
+    """
+    run = new_run_dir(spark, "ingest-into")
+    feed, universe = T.read_bar_feed(spark, tables_dir), T.read_universe(spark, tables_dir)
+    return I.run_ingest(spark, feed, universe, BarStore(spark, store_path), f"{run}/run")
+
+
 def ingest_rerun(spark: SparkSession, tables_dir: str) -> DataFrame:
     store, run = _store_copy(spark, tables_dir, "ingest-rerun")
     feed = T.read_bar_feed(spark, tables_dir)
@@ -477,15 +487,14 @@ def portfolio_pair_correlation(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 # --- streams -----------------------------------------------------------------
-# The landed feed file is read as a stream source (one file here; a landing
-# folder of download files in production), with progress and state kept in a
+# The landed feed, a file or a folder of part files, is read as a stream, with progress and state kept in a
 # fresh run folder so each call is a complete first pass.
 
 
 def _feed_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     from barsmith.streaming.feed_stream import read_feed_stream
 
-    return read_feed_stream(spark, tables_dir, file_glob="bar_feed.parquet")
+    return read_feed_stream(spark, T.table_path(tables_dir, "bar_feed"))
 
 
 def stream_feed_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:

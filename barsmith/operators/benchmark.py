@@ -35,11 +35,10 @@ def beta_to_benchmark(clean: DataFrame, benchmark: str = DEFAULT_BENCHMARK, min_
         F.covar_samp("ret", "bench_ret").alias("_cov"),
         F.var_samp("bench_ret").alias("_vb"),
         F.var_samp("ret").alias("_vt"),
-        F.corr("ret", "bench_ret").alias("_corr"),
     )
     ok = (F.col("n") >= min_n) & (F.col("_vb") != 0) & (F.col("_vt") != 0)
     return per.select(
-        "ticker", "n", F.when(ok, F.col("_cov") / F.col("_vb")).alias("beta"), F.when(ok, F.col("_corr")).alias("corr")
+        "ticker", "n", F.when(ok, F.col("_cov") / F.col("_vb")).alias("beta"), F.when(ok, F.col("_cov") / F.sqrt(F.col("_vb") * F.col("_vt"))).alias("corr")
     )
 
 

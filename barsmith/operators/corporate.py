@@ -89,7 +89,7 @@ def rebuild_adj_close(clean: DataFrame, actions: DataFrame) -> DataFrame:
             F.lit(None).cast("double").alias("adj_close"), "factor", F.lit(0).alias("_kind"),
         )
     )
-    later = Window.partitionBy("ticker").orderBy("date", "_kind").rowsBetween(1, Window.unboundedFollowing)
+    later = Window.partitionBy("ticker").orderBy(F.desc("date"), F.desc("_kind")).rowsBetween(Window.unboundedPreceding, -1)
     rebuilt = events.withColumn("_later", F.product("factor").over(later)).where(F.col("_kind") == 1)
     adj = F.col("close") * F.coalesce(F.col("_later"), F.lit(1.0))
     return rebuilt.select(

@@ -151,12 +151,12 @@ def macro_correlation(clean: DataFrame, econ: DataFrame, min_n: int = 12) -> Dat
     both = rets.join(changes, "month").where(F.col("ret").isNotNull() & F.col("change").isNotNull())
     per = both.groupBy("ticker", "series_id").agg(
         F.count(F.lit(1)).alias("n"),
-        F.corr("ret", "change").alias("_c"),
+        F.covar_samp("ret", "change").alias("_cov"),
         F.var_samp("ret").alias("_vr"),
         F.var_samp("change").alias("_vc"),
     )
     ok = (F.col("n") >= min_n) & (F.col("_vr") != 0) & (F.col("_vc") != 0)
-    return per.select("ticker", "series_id", "n", F.when(ok, F.col("_c")).alias("corr"))
+    return per.select("ticker", "series_id", "n", F.when(ok, F.col("_cov") / F.sqrt(F.col("_vr") * F.col("_vc"))).alias("corr"))
 
 
 def market_regime_clusters(clean: DataFrame, econ: DataFrame, k: int = 3, seed: int = 7) -> DataFrame:

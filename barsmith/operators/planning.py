@@ -40,12 +40,14 @@ def source_bars(feed: DataFrame) -> DataFrame:
     A download may still hold two differing rows for one key; both are kept.
 
     One shuffle on (date, ticker): the window and the de-duplication share the
-    same hash partitioning, and a key's copies are bounded by its downloads.
+    same hash partitioning, and a key's copies are bounded by its downloads.  The
+    distribution is asked for by name, since a feed that an earlier join has
+    partitioned by ticker would otherwise keep a much-delivered ticker in one task.
     """
     w = Window.partitionBy("date", "ticker")
     version = F.struct("fetched_at", "fetch_id")
     return (
-        feed.withColumn("_latest", F.max(version).over(w))
+        feed.repartition("date", "ticker").withColumn("_latest", F.max(version).over(w))
         .where(version == F.col("_latest"))
         .drop("_latest")
         .dropDuplicates()
@@ -72,7 +74,7 @@ def complete_source_keys(feed: DataFrame) -> DataFrame:
         "date", "ticker", version.alias("_version"), complete_flag().alias("_complete")
     )
     return (
-        slim.withColumn("_latest", F.max("_version").over(w))
+        slim.repartition("date", "ticker").withColumn("_latest", F.max("_version").over(w))
         .where((F.col("_version") == F.col("_latest")) & F.col("_complete"))
         .select("date", "ticker")
         .distinct()
@@ -197,7 +199,9 @@ def extract_window(
     universe ticker) is checkpointed once (unless it was read from a written
     table, ``plan_is_table``), and a literal lower bound equal to
     the earliest start date is added so the feed scan skips older files; an
-    incremental run therefore reads only recent data.
+    incremental run therefore reads only recent data.  Each ticker's own start
+    date is applied before the latest-version window: it holds for whole keys,
+    so the result is the same and only rows of the result are shuffled.
     """
     keyed = plan.select("ticker", "start_date", "pos")
     if not plan_is_table:
@@ -207,32 +211,28 @@ def extract_window(
         keyed = keyed.checkpoint(eager=True)
     lo = keyed.agg(F.min("start_date")).first()[0]
     feed = window_filter(feed, lo, end).where(F.col("ticker").isNotNull())
-    feed = feed.join(keyed.select("ticker"), "ticker", "left_semi")
-    bars = source_bars(feed)
-    return (
-        bars.join(keyed, "ticker")
-        .where(F.col("date") >= F.col("start_date"))
-        .select(*S.FEED_COLS, "start_date", "pos")
-    )
+    wanted = feed.join(keyed, "ticker").where(F.col("date") >= F.col("start_date"))
+    return source_bars(wanted).select(*S.FEED_COLS, "start_date", "pos")
 
 
 def clean_batch(df: DataFrame, extra: list[str] | None = None, strict_volume: bool = False) -> DataFrame:
     """Typed bar batch: drop incomplete rows, round prices, volume as bigint.
 
     A fractional volume is never truncated.  With ``strict_volume`` the job
-    fails on it; otherwise the row carries ``volume_fractional`` so a caller
+    fails on it, whatever columns are read, since the row filter checks it; otherwise the row carries ``volume_fractional`` so a caller
     can fail just the batch it belongs to.
     """
     extra = extra or []
-    kept = df.where(~any_missing(df.schema, S.BAR_COLS))
+    complete = ~any_missing(df.schema, S.BAR_COLS)
     vol = F.col("volume").cast("double")
     fractional = F.rint(vol) != vol
     if strict_volume:
-        volume = F.when(
-            fractional, F.raise_error(F.lit("fractional volume in a kept row; refusing to truncate"))
-        ).otherwise(vol.cast("bigint"))
+        refused = F.raise_error(F.lit("fractional volume in a kept row; refusing to truncate")).cast("boolean")
+        kept = df.where(F.when(complete, F.when(fractional, refused).otherwise(True)).otherwise(False))
+        volume = vol.cast("bigint")
         extra_cols: list = []
     else:
+        kept = df.where(complete)
         volume = F.when(fractional, F.lit(None).cast("bigint")).otherwise(vol.cast("bigint"))
         extra_cols = [fractional.alias("volume_fractional")]
     return kept.select(
@@ -254,24 +254,10 @@ def standardize_feed(
     )
 
 
-# Largest batch whose keys are broadcast to probe the stored table (about 40
-# bytes per key, so ~80 MB at the limit).
-BROADCAST_BATCH_KEYS = 2_000_000
-
-
-def new_rows(batch: DataFrame, stored_keys: DataFrame, batch_rows: int | None = None) -> DataFrame:
+def new_rows(batch: DataFrame, stored_keys: DataFrame) -> DataFrame:
     """Batch rows whose (date, ticker) is not stored; values are not compared.
 
-    Written as a left anti join so only the stored key columns are read, and
-    repeated batch rows stay repeated.  When the batch is known to hold at
-    most ``BROADCAST_BATCH_KEYS`` rows, its keys are broadcast and the stored
-    keys are probed with a broadcast semi join -- a plain scan of the stored
-    table, no shuffle of it -- and the batch is then anti-joined against the
-    few colliding keys.  Larger or uncounted batches use a shuffle anti join.
+    A left anti join, so only the stored key columns are read and repeated batch
+    rows stay repeated.  Spark picks the join's form from the measured sizes.
     """
-    keys = stored_keys.select(*S.KEY)
-    if batch_rows is not None and batch_rows <= BROADCAST_BATCH_KEYS:
-        batch_keys = batch.select(*S.KEY).distinct()
-        present = keys.join(F.broadcast(batch_keys), S.KEY, "left_semi").distinct()
-        return batch.join(F.broadcast(present), S.KEY, "left_anti")
-    return batch.join(keys, S.KEY, "left_anti")
+    return batch.join(stored_keys.select(*S.KEY), S.KEY, "left_anti")

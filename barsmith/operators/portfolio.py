@@ -21,7 +21,8 @@ from barsmith.functions.columns import safe_div
 from barsmith.operators.planning import universe_entries
 from barsmith.schema import TRADING_DAYS
 
-SIDE = F.upper(F.trim(F.col("side")))
+def trade_side() -> F.Column:
+    return F.upper(F.trim(F.col("side")))
 
 
 def valid_trades(trades: DataFrame) -> DataFrame:
@@ -30,13 +31,13 @@ def valid_trades(trades: DataFrame) -> DataFrame:
     ``shares`` is +|quantity| for a buy and -|quantity| for a sell (a sell
     booked with a negative quantity is the same sell).
     """
-    live = trades.where(SIDE.isin("BUY", "SELL") & (F.col("quantity") != 0))
+    live = trades.where(trade_side().isin("BUY", "SELL") & (F.col("quantity") != 0))
     # The first booking of each reference: a partially aggregated min, joined
     # back on (external_ref, trade_id), which is unique -- a heavily
     # resubmitted reference never lands in a single task.
     firsts = live.groupBy("external_ref").agg(F.min("trade_id").alias("trade_id"))
     once = live.join(firsts, ["external_ref", "trade_id"], "left_semi")
-    shares = F.when(SIDE == "BUY", F.abs("quantity")).otherwise(-F.abs("quantity"))
+    shares = F.when(trade_side() == "BUY", F.abs("quantity")).otherwise(-F.abs("quantity"))
     return once.select("trade_id", "portfolio_id", "ticker", "trade_date", "price", "external_ref", shares.alias("shares"))
 
 
@@ -130,8 +131,10 @@ def _flows_to_rows(valid: DataFrame, rows: DataFrame, keys: list[str]) -> DataFr
             F.lit(None).cast("boolean").alias("traded"),
         )
     )
-    ahead = Window.partitionBy("portfolio_id", *keys).orderBy("date", "_k").rowsBetween(0, Window.unboundedFollowing)
-    nxt = F.first(F.when(F.col("_k") == 1, F.col("date")), ignorenulls=True).over(ahead)
+    # From the last date back, the next marker is the latest one seen: a running frame, not one per row.
+    back = Window.partitionBy("portfolio_id", *keys).orderBy(F.desc("date"), F.desc("_k"))
+    ahead = back.rowsBetween(Window.unboundedPreceding, 0)
+    nxt = F.last(F.when(F.col("_k") == 1, F.col("date")), ignorenulls=True).over(ahead)
     assigned = events.withColumn("_row_date", nxt).where((F.col("_k") == 0) & F.col("_row_date").isNotNull())
     return assigned.groupBy("portfolio_id", *keys, F.col("_row_date").alias("date")).agg(
         F.sum("flow").alias("flow"), F.max("traded").alias("traded")
@@ -254,7 +257,7 @@ def trade_exceptions(
     )
     price_known = F.col("price").isNotNull() & ~F.isnan("price")
     checks = [
-        ("bad_side", SIDE.isNull() | ~SIDE.isin("BUY", "SELL")),
+        ("bad_side", trade_side().isNull() | ~trade_side().isin("BUY", "SELL")),
         ("zero_quantity", F.col("quantity") == 0),
         ("missing_price", ~price_known),
         ("unknown_portfolio", F.col("_port").isNull()),
@@ -304,12 +307,12 @@ def pair_correlation(trades: DataFrame, clean: DataFrame, min_n: int = 20) -> Da
     rb = rets.select(F.col("ticker").alias("ticker_b"), "date", F.col("ret").alias("rb"))
     joined = uniq.join(ra, "ticker_a").join(rb, ["ticker_b", "date"])
     stats = joined.groupBy("ticker_a", "ticker_b").agg(
-        F.count(F.lit(1)).alias("n"), F.corr("ra", "rb").alias("_c"), F.var_samp("ra").alias("_va"), F.var_samp("rb").alias("_vb")
+        F.count(F.lit(1)).alias("n"), F.covar_samp("ra", "rb").alias("_cov"), F.var_samp("ra").alias("_va"), F.var_samp("rb").alias("_vb")
     )
     ok = (F.col("n") >= min_n) & (F.col("_va") != 0) & (F.col("_vb") != 0)
     return pairs.join(stats, ["ticker_a", "ticker_b"], "left").select(
         "portfolio_id", "ticker_a", "ticker_b", F.coalesce("n", F.lit(0)).cast("bigint").alias("n"),
-        F.when(ok, F.col("_c")).alias("corr"),
+        F.when(ok, F.col("_cov") / F.sqrt(F.col("_va") * F.col("_vb"))).alias("corr"),
     )
 
 

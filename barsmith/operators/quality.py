@@ -170,9 +170,9 @@ def rule_report(
 
 def failure_message(rule: str, missing_tickers: list[str] | None = None) -> str:
     if rule == S.VOLUME_NOT_WHOLE:
-        return "Market data contains fractional volume."
+        return "a bar has a fractional volume"
     if rule == "dq_missing_tickers":
-        return f"{S.RULE_MESSAGES[rule]} {set(missing_tickers or [])} ({rule})"
+        return f"{S.RULE_MESSAGES[rule]} {', '.join((missing_tickers or [])[:20])} ({rule})"
     return f"{S.RULE_MESSAGES[rule]} ({rule})"
 
 

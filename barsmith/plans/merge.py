@@ -3,8 +3,8 @@
 Plain Parquet has no MERGE, so a merge rewrites only the year partitions that
 hold a batch key: each touched year's new content (stored rows of other keys,
 plus the batch rows) is checkpointed, then written with Spark's dynamic
-partition overwrite, whose job commit replaces all touched years together.
-Years without a batch key are never rewritten.
+partition overwrite.  Batch rows that equal the stored ones are left out first,
+so years in which nothing changed are never rewritten.
 """
 
 from __future__ import annotations
@@ -17,7 +17,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barsmith import schema as S
-from barsmith.operators.planning import BROADCAST_BATCH_KEYS
 from barsmith.session import checkpoint_root
 from barsmith.sources.store import BarStore
 
@@ -46,16 +45,16 @@ def merge_bars(spark: SparkSession, batch: DataFrame, store: BarStore) -> MergeC
     dup = batch.groupBy(*S.KEY).count().where(F.col("count") > 1).limit(1).collect()
     if dup:
         raise DuplicateBatchKeys(f"batch repeats key {dup[0]['date']}/{dup[0]['ticker']}; nothing written")
+    touched = [r[0] for r in batch.select(F.year("date")).distinct().collect()]
+    stored = store.read(with_year=True).where(F.col("year").isin(touched)).drop("year")
+    same = [F.col(f"new.{c}").eqNullSafe(F.col(f"old.{c}")) for c in S.BAR_COLS]
+    batch = batch.alias("new").join(stored.alias("old"), same, "left_anti").checkpoint(eager=True)
     years = sorted(r[0] for r in batch.select(F.year("date")).distinct().collect())
     if not years:
         return MergeCounts(0, 0)
     stored = store.read(with_year=True).where(F.col("year").isin(years))
     total = batch.count()
     batch_keys = batch.select(*S.KEY)
-    if total <= BROADCAST_BATCH_KEYS:
-        # Small batch: probe the touched years with its broadcast keys (a scan
-        # of the store, no shuffle of it).
-        batch_keys = F.broadcast(batch_keys)
     updated = stored.select(*S.KEY).join(batch_keys, S.KEY, "left_semi").distinct().count()
     kept = stored.drop("year").join(batch_keys, S.KEY, "left_anti")
     content = kept.unionByName(batch).checkpoint(eager=True)

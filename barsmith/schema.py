@@ -147,22 +147,22 @@ RULE_NAMES = dict(RULES)
 
 # Message fragment raised for each rule, in the same order as RULES.
 RULE_MESSAGES = {
-    "dq_null_ticker": "Market data contains null tickers.",
-    "dq_null_date": "Market data contains null dates.",
-    "dq_null_close": "Market data contains null closing prices.",
-    "dq_null_adj_close": "Market data contains null adjusted closing prices.",
-    "dq_null_volume": "Market data contains null volume.",
-    "dq_duplicate_key": "Market data contains duplicate date/ticker combinations.",
-    "dq_high_below_low": "Market data contains high/low price violations.",
-    "dq_high_below_open": "Market data contains high/open price violations.",
-    "dq_high_below_close": "Market data contains high/close price violations.",
-    "dq_open_below_low": "Market data contains open/low price violations.",
-    "dq_close_below_low": "Market data contains close/low price violations.",
-    "dq_missing_tickers": "Missing tickers:",
-    "dq_negative_volume": "Market data contains negative volume.",
-    "dq_nonpositive_open": "Market data contains invalid open prices.",
-    "dq_nonpositive_low": "Market data contains invalid low prices.",
-    "dq_nonpositive_adj_close": "Market data contains invalid adjusted closing prices.",
+    "dq_null_ticker": "a bar has no ticker",
+    "dq_null_date": "a bar has no date",
+    "dq_null_close": "a bar has no close",
+    "dq_null_adj_close": "a bar has no adjusted close",
+    "dq_null_volume": "a bar has no volume",
+    "dq_duplicate_key": "two bars share one date and ticker",
+    "dq_high_below_low": "a bar's high lies under its low",
+    "dq_high_below_open": "a bar opens above its high",
+    "dq_high_below_close": "a bar closes above its high",
+    "dq_open_below_low": "a bar opens under its low",
+    "dq_close_below_low": "a bar closes under its low",
+    "dq_missing_tickers": "tickers without any bar:",
+    "dq_negative_volume": "a bar's volume is below zero",
+    "dq_nonpositive_open": "a bar opens at zero or less",
+    "dq_nonpositive_low": "a bar's low is zero or less",
+    "dq_nonpositive_adj_close": "a bar's adjusted close is zero or less",
 }
 
 # Pseudo-rule reported when a kept row's volume is not a whole number.

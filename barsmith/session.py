@@ -10,7 +10,6 @@ not survive the loss of that machine.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -61,9 +60,6 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def new_run_dir(spark: SparkSession, label: str) -> str:
-    """A fresh, unique folder for one run's tables, under the checkpoint root."""
+    """A fresh, unique folder name for one run's tables, under the checkpoint root; writers create it."""
     root = checkpoint_root(spark)
-    path = f"{root}/barsmith-runs/{label}-{uuid.uuid4().hex[:12]}"
-    if path.startswith("/") or path.startswith("file:"):
-        os.makedirs(path.removeprefix("file:"), exist_ok=True)
-    return path
+    return f"{root}/barsmith-runs/{label}-{uuid.uuid4().hex[:12]}"

@@ -11,8 +11,8 @@ Writes:
 * ``create``   -- first load; refuses an existing table.
 * ``append``   -- insert-only load of new keys.
 * ``replace_years`` -- rewrites exactly the years present in its input with
-  Spark's dynamic partition overwrite, so other years are untouched and the
-  job's commit swaps all rewritten years together.
+  Spark's dynamic partition overwrite, so other years are untouched.  The commit
+  replaces one year after another: after a crash during it, merge the batch again.
 """
 
 from __future__ import annotations
@@ -67,7 +67,8 @@ class BarStore:
         self.path = path.rstrip("/")
 
     def exists(self) -> bool:
-        return fs.has_data_files(self.spark, self.path)
+        """True once a first write has finished, even one of no rows, or left rows."""
+        return fs.exists(self.spark, f"{self.path}/_SUCCESS") or fs.has_data_files(self.spark, self.path)
 
     def read(self, since: dt.date | None = None, with_year: bool = False) -> DataFrame:
         """Stored rows, optionally only dates >= ``since`` (pruned by year folder)."""
@@ -85,7 +86,8 @@ class BarStore:
     def create(self, df: DataFrame, n_rows: int | None = None) -> None:
         if self.exists():
             raise TableExistsError(f"bar table already exists at {self.path}")
-        with_layout(df, n_rows).write.mode("errorifexists").partitionBy("year").parquet(self.path)
+        # Appending also works where an interrupted first write has left an empty folder.
+        with_layout(df, n_rows).write.mode("append").partitionBy("year").parquet(self.path)
 
     def append(self, df: DataFrame, n_rows: int | None = None) -> None:
         with_layout(df, n_rows).write.mode("append").partitionBy("year").parquet(self.path)

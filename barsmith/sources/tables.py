@@ -69,12 +69,12 @@ def read_quote_panel(spark: SparkSession, tables_dir: str, suffixes: list[str] |
 
     The ticker set of a panel is part of its layout.  When ``suffixes`` is given
     the panel is read with that declared schema; otherwise the declared schema
-    is built from the file footer's column names (types are still forced to
-    double for every measure column).
+    is built from the column names of all its files, which may hold different
+    tickers (types are still forced to double for every measure column).
     """
     path = table_path(tables_dir, "quote_panel")
     if suffixes is None:
-        names = spark.read.parquet(path).schema.fieldNames()
+        names = spark.read.option("mergeSchema", "true").parquet(path).schema.fieldNames()
         seen: list[str] = []
         for n in names:
             if "__" in n:

@@ -14,38 +14,29 @@ def plan(spark, stored_rows, source_rows, tickers, table=True):
     return {r["ticker"]: (r["start_date"], r["reason"]) for r in out.collect()}
 
 
-def test_stored_later_than_source_backfills(spark):
-    got = plan(spark, [bar(D(2026, 8, 14), "SPY"), bar(D(2026, 8, 15), "SPY")], [feed_row(D(2020, 1, 2), "SPY")], ["SPY"])
-    assert got == {"SPY": (D(2020, 1, 1), "backfill")}
-
-
-def test_covered_history_resumes_at_stored_max(spark):
-    got = plan(spark, [bar(D(2020, 1, 2), "SPY"), bar(D(2026, 8, 18), "SPY")], [feed_row(D(2020, 1, 2), "SPY")], ["SPY"])
-    assert got == {"SPY": (D(2026, 8, 18), "incremental")}
-
-
-def test_no_table_starts_everyone_at_floor(spark):
-    src = [feed_row(D(2020, 1, 2), "SPY"), feed_row(D(2020, 1, 2), "QQQ")]
-    got = plan(spark, [], src, ["SPY", "QQQ"], table=False)
-    assert got == {"SPY": (D(2020, 1, 1), "new"), "QQQ": (D(2020, 1, 1), "new")}
-
-
-def test_new_ticker_beside_stored_one(spark):
-    src = [feed_row(D(2026, 8, 18), "SPY"), feed_row(D(2008, 1, 1), "VT")]
-    got = plan(spark, [bar(D(2020, 1, 2), "SPY"), bar(D(2026, 8, 18), "SPY")], src, ["SPY", "VT"])
-    assert got == {"SPY": (D(2026, 8, 18), "incremental"), "VT": (D(2020, 1, 1), "new")}
-
-
-def test_empty_table_is_new(spark):
-    src = [feed_row(D(2020, 1, 2), "SPY"), feed_row(D(2020, 1, 2), "QQQ")]
-    got = plan(spark, [], src, ["SPY", "QQQ"])
-    assert got == {"SPY": (D(2020, 1, 1), "new"), "QQQ": (D(2020, 1, 1), "new")}
+def test_each_reason_in_one_run(spark):
+    """One ticker for each way to start; made-up listings."""
+    stored = [
+        bar(D(2022, 6, 1), "LATE"), bar(D(2022, 6, 30), "LATE"),
+        bar(D(2021, 2, 3), "FULL"), bar(D(2022, 6, 29), "FULL"),
+        bar(D(2021, 9, 1), "GONE"), bar(D(2021, 9, 7), "GONE"),
+    ]
+    source = [
+        feed_row(D(2021, 2, 3), "LATE"), feed_row(D(2021, 2, 3), "FULL"), feed_row(D(2022, 7, 1), "FRESH"),
+        feed_row(D(2021, 9, 8), "GONE", high=None),
+    ]
+    assert plan(spark, stored, source, ["FRESH", "LATE", "FULL", "GONE"]) == {
+        "FRESH": (D(2020, 1, 1), "new"),
+        "LATE": (D(2020, 1, 1), "backfill"),
+        "FULL": (D(2022, 6, 29), "incremental"),
+        "GONE": (D(2021, 9, 7), "source_empty"),
+    }
 
 
-def test_stored_ticker_with_empty_source_starts_at_stored_max(spark):
-    nan = float("nan")
-    got = plan(spark, [bar(D(2021, 3, 1), "SPY"), bar(D(2021, 3, 5), "SPY")], [feed_row(D(2021, 3, 8), "SPY", close=nan)], ["SPY"])
-    assert got == {"SPY": (D(2021, 3, 5), "source_empty")}
+def test_every_ticker_is_new_without_stored_rows(spark):
+    source = [feed_row(D(2023, 4, 5), "FULL")]
+    for table in (True, False):
+        assert plan(spark, [], source, ["FULL"], table=table) == {"FULL": (D(2020, 1, 1), "new")}
 
 
 def test_latest_download_wins_and_incomplete_latest_hides_key(spark):
@@ -71,3 +62,15 @@ def test_extract_window_is_inclusive_at_start_and_exclusive_at_end(spark):
     plan_df = spark.createDataFrame([("SPY", 0, D(2021, 1, 5))], "ticker string, pos long, start_date date")
     got = sorted(r["date"] for r in P.extract_window(feed(spark, rows), plan_df, D(2027, 1, 1)).collect())
     assert got == [D(2021, 1, 5), D(2021, 1, 6)]
+
+
+def test_start_dates_apply_before_the_latest_version_window(spark):
+    rows = [feed_row(D(2021, 1, d), "FULL") for d in (4, 5)]
+    plan_df = spark.createDataFrame([("FULL", 0, D(2021, 1, 5))], "ticker string, pos long, start_date date")
+    broadcast = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        text = P.extract_window(feed(spark, rows), plan_df)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast)
+    assert text.index("Window") < text.index("hashpartitioning(date") < text.index("start_date#", text.index("Join"))

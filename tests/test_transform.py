@@ -9,24 +9,31 @@ from pyspark.sql import types as T
 from barsmith.functions.columns import round6
 from barsmith.operators.planning import clean_batch
 from barsmith.operators.transform import panel_batch_summary, transform_quote_panel, wide_to_long
-from barsmith.sources.tables import panel_schema
+from barsmith.sources.tables import panel_schema, read_quote_panel
 
 
 def panel(spark, suffixes, rows):
     return spark.createDataFrame(rows, panel_schema(suffixes))
 
 
-def spy_rows():
-    t = dt.datetime(2020, 2, 1)
-    base = [(dt.date(2020, 1, 2), 100.0, 101, 99, 1000.0), (dt.date(2020, 1, 3), 101.0, 102, 100, 1100.0), (dt.date(2020, 1, 6), 102.0, 103, 101, 1200.0)]
-    # field order per ticker: adj_close, close, high, low, open, volume
-    return [(1, t, d, c, c, float(h), float(lo), c, v) for d, c, h, lo, v in base]
+def test_reshape_keeps_fields_and_tickers(spark):
+    """Made-up quotes, with a different value in each field."""
+    at, day = dt.datetime(2024, 3, 1), dt.date(2024, 2, 29)
+    wide = panel(spark, ["fjord"], [(7, at, day, 41.25, 42.5, 44.0, 40.5, 43.0, 380.0)])
+    (row,) = transform_quote_panel(wide).collect()
+    assert row.asDict() == {
+        "fetch_id": 7, "date": day, "ticker": "FJORD", "open": 43.0, "high": 44.0, "low": 40.5, "close": 42.5,
+        "adj_close": 41.25, "volume": 380,
+    }
 
 
-def test_reshape_keeps_fields_and_tickers(spark):
-    out = transform_quote_panel(panel(spark, ["spy"], spy_rows())).orderBy("date").collect()
-    assert [r["date"] for r in out] == [dt.date(2020, 1, 2), dt.date(2020, 1, 3), dt.date(2020, 1, 6)]
-    assert out[0]["ticker"] == "SPY" and out[0]["volume"] == 1000 and out[0]["high"] == 101.0
+def test_files_with_different_tickers_lose_none(spark, workdir):
+    at, day = dt.datetime(2024, 3, 1), dt.date(2024, 2, 29)
+    path = f"{workdir}/quote_panel.parquet"
+    panel(spark, ["aa"], [(1, at, day, *[5.0] * 6)]).write.parquet(path)
+    panel(spark, ["aa", "bb"], [(2, at, day, *[6.0] * 12)]).write.mode("append").parquet(path)
+    long = transform_quote_panel(read_quote_panel(spark, workdir))
+    assert sorted((r["fetch_id"], r["ticker"]) for r in long.collect()) == [(1, "AA"), (2, "AA"), (2, "BB")]
 
 
 def test_dotted_ticker_survives_reshape(spark):
@@ -57,8 +64,10 @@ def test_rounding_is_ties_to_even_on_micro_units(spark):
 def test_fractional_volume_fails_instead_of_truncating(spark):
     rows = [(dt.date(2020, 1, 2), "SPY", 1.0, 2.0, 0.5, 1.0, 1.0, 1.5)]
     schema = "date date, ticker string, open double, high double, low double, close double, adj_close double, volume double"
-    with pytest.raises(PySparkException):
-        clean_batch(spark.createDataFrame(rows, schema), strict_volume=True).collect()
+    batch = clean_batch(spark.createDataFrame(rows, schema), strict_volume=True)
+    for read in (batch.collect, batch.count, batch.select("ticker").collect):
+        with pytest.raises(PySparkException):
+            read()
 
 
 def test_fractional_volume_flagged_when_lenient(spark):

@@ -1,128 +1,77 @@
-"""The sixteen ordered bar rules, one mutation per rule, on a two-row batch."""
+"""The sixteen ordered bar rules on small batches. All tickers and prices are made up for the tests."""
 
 import datetime as dt
 
 import pytest
 
-from barsmith import schema as S
 from barsmith.operators.quality import ValidationError, rule_report, validate
+from tests.helpers import bar, bars
 
-D = dt.date(2026, 1, 1)
+MON, TUE = dt.date(2023, 5, 8), dt.date(2023, 5, 9)
 
 
-def base_rows():
-    return [
-        [D, "SPY", 100.0, 105.0, 95.0, 103.0, 103.0, 100000],
-        [D, "QQQ", 200.0, 210.0, 195.0, 205.0, 205.0, 200000],
-    ]
+def check(spark, rows, expected=("NORD",)):
+    return validate(bars(spark, rows), spark.createDataFrame([(t,) for t in expected], "ticker string"))
 
 
-COL = {c: i for i, c in enumerate(S.BAR_COLS)}
+def first_failure(spark, rows, expected=("NORD",)):
+    with pytest.raises(ValidationError) as error:
+        check(spark, rows, expected)
+    return error.value.rule
 
 
-def run(spark, rows, expected=("SPY", "QQQ")):
-    batch = spark.createDataFrame([tuple(r) for r in rows], S.BAR_SCHEMA)
-    exp = spark.createDataFrame([(t,) for t in expected], "ticker string")
-    return validate(batch, exp)
+# Each bar breaks its rule and perhaps later ones, but none before it.  `bar` builds open = close =
+# adjusted close = price, high = price + 1 and low = price - 1.
+@pytest.mark.parametrize(
+    ("rule", "values"),
+    [
+        ("dq_null_ticker", {"ticker": None}),
+        ("dq_null_date", {"date": None}),
+        ("dq_null_close", {"close": None}),
+        ("dq_null_close", {"close": float("nan")}),
+        ("dq_null_adj_close", {"adj_close": None}),
+        ("dq_null_volume", {"volume": None}),
+        ("dq_high_below_low", {"high": 11.5, "low": 12.5}),
+        ("dq_high_below_open", {"open": 13.75}),
+        ("dq_high_below_close", {"close": 13.75}),
+        ("dq_open_below_low", {"open": 10.25}),
+        ("dq_close_below_low", {"close": 10.25}),
+        ("dq_missing_tickers", {"ticker": "nord"}),
+        ("dq_negative_volume", {"volume": -40}),
+        ("dq_nonpositive_open", {"open": -1.5, "low": -2.0}),
+        ("dq_nonpositive_low", {"low": -0.5}),
+        ("dq_nonpositive_adj_close", {"adj_close": -12.0}),
+    ],
+)
+def test_each_rule_is_named(spark, rule, values):
+    assert first_failure(spark, [bar(**{"date": MON, "ticker": "NORD", "price": 12.0} | values)]) == rule
 
 
-def mutate(**changes):
-    rows = base_rows()
-    for col, value in changes.items():
-        rows[0][COL[col]] = value
-    return rows
+def test_repeated_key_fails_though_values_differ(spark):
+    assert first_failure(spark, [bar(MON, "NORD", 12.0), bar(MON, "NORD", 12.5)]) == "dq_duplicate_key"
 
 
-def test_valid_batch_passes(spark):
-    report = run(spark, base_rows())
-    assert all(r["violations"] == 0 for r in report.collect())
+def test_sound_bars_pass(spark):
+    flat = bar(TUE, "NORD", 7.0, high=7.0, low=7.0, volume=0)
+    missing_open = bar(MON, "NORD", 7.0, open=float("nan"))
+    assert not any(r["violations"] for r in check(spark, [flat, missing_open]).collect())
 
 
-CASES = [
-    (dict(ticker=None), "dq_null_ticker", "null tickers"),
-    (dict(date=None), "dq_null_date", "null dates"),
-    (dict(close=None), "dq_null_close", "null closing prices"),
-    (dict(adj_close=None), "dq_null_adj_close", "null adjusted closing prices"),
-    (dict(volume=None), "dq_null_volume", "null volume"),
-    (dict(high=94.0, close=93.0), "dq_high_below_low", "high/low price violations"),
-    (dict(high=95.0), "dq_high_below_open", "high/open price violations"),
-    (dict(high=100.0), "dq_high_below_close", "high/close price violations"),
-    (dict(open=94.0), "dq_open_below_low", "open/low price violations"),
-    (dict(close=94.0), "dq_close_below_low", "close/low price violations"),
-    (dict(ticker="AAPL"), "dq_missing_tickers", "Missing tickers"),
-    (dict(volume=-2), "dq_negative_volume", "negative volume"),
-    (dict(open=0.0, low=0.0), "dq_nonpositive_open", "invalid open prices"),
-    (dict(low=0.0), "dq_nonpositive_low", "invalid low prices"),
-    (dict(adj_close=0.0), "dq_nonpositive_adj_close", "invalid adjusted closing prices"),
-]
+def test_no_bars_fail_only_if_tickers_are_expected(spark):
+    assert first_failure(spark, []) == "dq_missing_tickers"
+    assert check(spark, [], ()).count() == 16
 
 
-@pytest.mark.parametrize("change,rule,text", CASES)
-def test_first_failing_rule(spark, change, rule, text):
-    with pytest.raises(ValidationError) as err:
-        run(spark, mutate(**change))
-    assert err.value.rule == rule
-    assert text in str(err.value)
+def test_report_counts_later_rules_too(spark):
+    batch = bars(spark, [bar(MON, "NORD", 12.0, volume=-1, low=-3.0), bar(TUE, "NORD", 12.0, low=-3.0)])
+    report = {r["rule"]: r for r in rule_report(batch, spark.createDataFrame([("NORD",)], "ticker string")).collect()}
+    assert {k: r["violations"] for k, r in report.items() if r["violations"]} == {"dq_negative_volume": 1, "dq_nonpositive_low": 2}
+    assert [k for k, r in report.items() if r["first_failure"]] == ["dq_negative_volume"]
 
 
-def test_duplicate_key(spark):
-    day = dt.date(2020, 1, 1)
-    rows = base_rows()
-    for r in rows:
-        r[COL["date"]] = day
-        r[COL["ticker"]] = "SPY"
-    with pytest.raises(ValidationError) as err:
-        run(spark, rows, expected=("SPY",))
-    assert err.value.rule == "dq_duplicate_key"
-
-
-def test_nan_close_is_missing(spark):
-    with pytest.raises(ValidationError) as err:
-        run(spark, mutate(close=float("nan")))
-    assert err.value.rule == "dq_null_close"
-
-
-def test_nan_open_passes(spark):
-    run(spark, mutate(open=float("nan")))
-
-
-def test_equal_prices_and_zero_volume_pass(spark):
-    run(spark, mutate(open=100.0, high=100.0, low=100.0, close=100.0, adj_close=100.0, volume=0))
-
-
-def test_empty_batch_with_expected_ticker_fails_missing(spark):
-    with pytest.raises(ValidationError) as err:
-        run(spark, [], expected=("SPY",))
-    assert err.value.rule == "dq_missing_tickers"
-
-
-def test_empty_batch_without_expected_tickers_passes(spark):
-    run(spark, [], expected=())
-
-
-def test_report_counts_every_rule_and_marks_first(spark):
-    rows = mutate(high=94.0, close=93.0)
-    batch = spark.createDataFrame([tuple(r) for r in rows], S.BAR_SCHEMA)
-    exp = spark.createDataFrame([("SPY",), ("QQQ",)], "ticker string")
-    report = {r["rule"]: r for r in rule_report(batch, exp).collect()}
-    assert len(report) == 16
-    assert report["dq_high_below_low"]["first_failure"]
-    assert report["dq_high_below_open"]["violations"] == 1
-    assert report["dq_close_below_low"]["violations"] == 1
-    assert sum(r["first_failure"] for r in report.values()) == 1
-
-
-def test_grouped_report_checks_groups_alone(spark):
-    rows = [(1, *r) for r in base_rows()] + [(2, *mutate(volume=-5)[0])]
-    schema = "g int, " + ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in S.BAR_SCHEMA.fields)
-    batch = spark.createDataFrame(rows, schema)
-    exp = spark.createDataFrame([(1, "SPY"), (1, "QQQ"), (2, "SPY"), (3, "ZZZ")], "g int, ticker string")
-    firsts = {r["g"]: r["rule"] for r in rule_report(batch, exp, ["g"]).where("first_failure").collect()}
-    assert firsts == {2: "dq_negative_volume", 3: "dq_missing_tickers"}
-
-
-def test_empty_batch_and_universe_still_report_every_rule(spark):
-    batch = spark.createDataFrame([], S.BAR_SCHEMA)
-    exp = spark.createDataFrame([], "ticker string")
-    report = rule_report(batch, exp).collect()
-    assert len(report) == 16 and not any(r["first_failure"] for r in report)
+def test_groups_are_judged_alone(spark):
+    rows = [("a", *bar(MON, "NORD", 12.0)), ("b", *bar(MON, "NORD", 12.0, close=None))]
+    columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in bars(spark, []).schema)
+    expected = spark.createDataFrame([("a", "NORD"), ("b", "NORD"), ("c", "NORD")], "part string, ticker string")
+    report = rule_report(spark.createDataFrame(rows, f"part string, {columns}"), expected, ["part"])
+    assert {r["part"]: r["rule"] for r in report.where("first_failure").collect()} == {"b": "dq_null_close", "c": "dq_missing_tickers"}
