@@ -18,7 +18,7 @@ from barsmith.llm.common import components, written
 
 BLOCK = 8
 #: Most residents, and most visitors, that one task compares at once.
-CHUNK = 8192
+CHUNK = 16384
 
 
 def rotation(size: int) -> np.ndarray:
@@ -65,6 +65,37 @@ def cells(batch: pd.DataFrame, size: int, cosine: float) -> pd.DataFrame:
     return pd.concat([own, found.reset_index(drop=True)], axis=1)
 
 
+def within(a: np.ndarray, b: np.ndarray, limit: float, leaf: int = 128) -> tuple[np.ndarray, np.ndarray]:
+    """Index pairs of the points of `a` and `b` that are at most sqrt(limit) apart, and perhaps a few more.
+
+    Halves `a` at the median of its widest dimension until few points are left, and keeps of `b` only
+    what lies near enough to each half.
+    """
+    reach = np.float32(limit**0.5 + 1e-5)
+    # One product of these gives squared distances: |a|^2 - 2ab + |b|^2.
+    one = np.ones((max(len(a), len(b)), 1))
+    left = np.hstack([a, (a**2).sum(axis=1, keepdims=True), one[: len(a)]]).astype(np.float32)
+    right = np.hstack([-2 * b, one[: len(b)], (b**2).sum(axis=1, keepdims=True)]).astype(np.float32)
+    found = [np.empty((2, 0), int)]
+    todo = [(np.arange(len(a)), np.arange(len(b)))]
+    while todo:
+        i, j = todo.pop()
+        if not len(j):
+            continue
+        if len(i) <= leaf:
+            p, q = np.nonzero(left[i] @ right[j].T <= limit + 1e-5)
+            found.append(np.stack([i[p], j[q]]))
+            continue
+        widest = int(np.argmax(np.ptp(a[i], axis=0)))
+        own, other = left[i, widest], right[j, widest] / -2
+        order = np.argpartition(own, len(i) // 2)
+        middle = own[order[len(i) // 2]]
+        todo.append((i[order[: len(i) // 2]], j[other <= middle + reach]))
+        todo.append((i[order[len(i) // 2 :]], j[other >= middle - reach]))
+    i, j = np.concatenate(found, axis=1)
+    return i, j
+
+
 def links_in_cell(group: pd.DataFrame, size: int, cosine: float) -> pd.DataFrame:
     """Of one chunk of residents and one of visitors: links per vector, and a smaller linked vector.
 
@@ -79,20 +110,17 @@ def links_in_cell(group: pd.DataFrame, size: int, cosine: float) -> pd.DataFrame
     block, limit = int(group["block"].iloc[0]), budget(size, cosine)
     a_turned, b_turned = turned(a), turned(b)
     a, b = (x / np.linalg.norm(x, axis=1, keepdims=True) for x in (a, b))
-    part = b_turned[:, block]
-    squares = (part**2).sum(axis=1)
     found = [np.empty((2, 0), int)]
-    for at in range(0, len(a), 512):
-        own = a_turned[at : at + 512, block]
-        near = (own**2).sum(axis=1)[:, None] + squares[None] - 2 * own @ part.T <= limit + 1e-9
-        i, j = np.nonzero(near & (a_id[at : at + 512, None] < b_id[None]))
-        for k in range(0, len(i), 1 << 17):  # keeps the memory of the exact check bounded
-            p, q = i[k : k + (1 << 17)] + at, j[k : k + (1 << 17)]
-            true = np.einsum("ij,ij->i", a[p], b[q]) >= cosine
-            p, q = p[true], q[true]
-            gaps = ((a_turned[p] - b_turned[q]) ** 2).sum(axis=2)
-            first = np.argmax(gaps <= limit, axis=1) == block
-            found.append(np.stack([p[first], q[first]]))
+    i, j = within(a_turned[:, block], b_turned[:, block], limit)
+    up = a_id[i] < b_id[j]  # each pair is met from both sides
+    i, j = i[up], j[up]
+    for at in range(0, len(i), 1 << 16):  # keeps the memory of the exact check bounded
+        p, q = i[at : at + (1 << 16)], j[at : at + (1 << 16)]
+        true = np.einsum("ij,ij->i", a[p], b[q]) >= cosine
+        p, q = p[true], q[true]
+        gaps = ((a_turned[p] - b_turned[q]) ** 2).sum(axis=2)
+        first = np.argmax(gaps <= limit, axis=1) == block
+        found.append(np.stack([p[first], q[first]]))
     i, j = np.concatenate(found, axis=1)
     names, place = np.unique(np.concatenate([a_id[i], b_id[j]]), return_inverse=True)
     i, j = np.split(place, 2) if len(place) else (place, place)
