@@ -225,7 +225,7 @@ def stored_duplicate_keys(stored: DataFrame) -> DataFrame:
     )
 
 
-def ticker_sketches(feed: DataFrame, lg_config_k: int = 12) -> DataFrame:
+def ticker_sketches(feed: DataFrame, lg_config_k: int = 14) -> DataFrame:
     """One HyperLogLog sketch of delivered tickers per date (mergeable binary).
 
     Sketches of new landings fold into stored ones with
@@ -241,14 +241,14 @@ def ticker_sketches(feed: DataFrame, lg_config_k: int = 12) -> DataFrame:
 
 def merge_ticker_sketches(stored: DataFrame, landed: DataFrame) -> DataFrame:
     """Union stored and newly landed per-date sketches."""
-    return stored.unionByName(landed).groupBy("date").agg(F.hll_union_agg("sketch").alias("sketch"))
+    return stored.unionByName(landed).groupBy("date").agg(F.hll_union_agg("sketch", True).alias("sketch"))
 
 
 def estimate_tickers(sketches: DataFrame) -> DataFrame:
     return sketches.select("date", F.hll_sketch_estimate("sketch").cast("double").alias("n_tickers_est"))
 
 
-def approx_distinct_tickers_per_day(feed: DataFrame, lg_config_k: int = 12) -> DataFrame:
+def approx_distinct_tickers_per_day(feed: DataFrame, lg_config_k: int = 14) -> DataFrame:
     """Estimated distinct tickers per date from per-date HLL sketches (~1.6% error at k=12)."""
     return estimate_tickers(ticker_sketches(feed, lg_config_k))
 
