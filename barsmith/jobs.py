@@ -8,6 +8,8 @@ return the table read back, so the landed inputs are never modified.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from barsmith import schema as S
@@ -139,6 +141,16 @@ def ingest_rerun(spark: SparkSession, tables_dir: str) -> DataFrame:
     return I.run_ingest_report(spark, feed, universe, store, f"{run}/run2")
 
 
+def scheduled_loads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Yearly runs, up to each 1 January from 2021 to the end of the load window, into a store that starts absent."""
+    from barsmith.plans.schedule import scheduled_loads as run
+
+    folder = new_run_dir(spark, "scheduled")
+    ends = [dt.date(year, 1, 1) for year in range(FLOOR.year + 1, END.year + 1)]
+    store = BarStore(spark, f"{folder}/stored")
+    return run(spark, T.read_bar_feed(spark, tables_dir), T.read_universe(spark, tables_dir), store, f"{folder}/runs", ends)
+
+
 def initial_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = new_run_dir(spark, "initial-load")
     store = BarStore(spark, f"{run}/stored")
@@ -253,6 +265,21 @@ def coverage_holes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _audit().coverage_holes(T.read_bar_feed(spark, tables_dir), T.read_stored_prices(spark, tables_dir))
 
 
+def hole_refetch_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _audit().hole_refetch_plan(
+        T.read_bar_feed(spark, tables_dir), T.read_universe(spark, tables_dir), T.read_stored_prices(spark, tables_dir), FLOOR, END
+    )
+
+
+def bar_version_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Writes every delivered version of each bar as a table, and returns it."""
+    from barsmith.operators.versions import bar_version_history as run
+
+    path = f"{new_run_dir(spark, 'versions')}/bar_versions"
+    run(T.read_bar_feed(spark, tables_dir)).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def restated_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _audit().restated_bars(T.read_bar_feed(spark, tables_dir), T.read_stored_prices(spark, tables_dir))
 
@@ -486,6 +513,48 @@ def portfolio_pair_correlation(spark: SparkSession, tables_dir: str) -> DataFram
     return _pf().pair_correlation(T.read_trades(spark, tables_dir), _clean(spark, tables_dir))
 
 
+def sector_exposure(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from barsmith.operators.statements import sector_exposure as run
+
+    return run(
+        T.read_trades(spark, tables_dir), T.read_portfolios(spark, tables_dir), _clean_once(spark, tables_dir),
+        T.read_sectors(spark, tables_dir),
+    )
+
+
+def base_currency_statement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from barsmith.operators.statements import base_currency_statement as run
+
+    return run(
+        T.read_trades(spark, tables_dir), T.read_portfolios(spark, tables_dir), _clean_once(spark, tables_dir),
+        T.read_universe(spark, tables_dir), T.read_fx_rates(spark, tables_dir),
+    )
+
+
+def dividend_income(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from barsmith.operators.income import dividend_income as run
+
+    return run(T.read_trades(spark, tables_dir), T.read_portfolios(spark, tables_dir), T.read_corporate_actions(spark, tables_dir))
+
+
+def realized_gains(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from barsmith.operators.income import realized_gains as run
+
+    return run(T.read_trades(spark, tables_dir), T.read_corporate_actions(spark, tables_dir))
+
+
+# --- dashboards --------------------------------------------------------------
+
+
+def build_price_mart(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from barsmith.plans.mart import build_price_mart as run
+
+    return run(
+        spark, _clean_once(spark, tables_dir), T.read_stored_prices(spark, tables_dir), T.read_universe(spark, tables_dir),
+        new_run_dir(spark, "price-mart"),
+    )
+
+
 # --- streams -----------------------------------------------------------------
 # The landed feed, a file or a folder of part files, is read as a stream, with progress and state kept in a
 # fresh run folder so each call is a complete first pass.

@@ -8,6 +8,8 @@ insert-only table never updates.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -165,31 +167,55 @@ def stale_tickers(feed: DataFrame, universe: DataFrame) -> DataFrame:
     )
 
 
+def expected_dates(feed: DataFrame, stored: DataFrame) -> DataFrame:
+    """The complete source bar dates inside each stored ticker's history, numbered in order.
+
+    ``nth`` counts a ticker's expected dates from 1; ``is_stored`` tells whether the date has a stored row.
+    """
+    span = stored.groupBy("ticker").agg(F.min("date").alias("_lo"), F.max("date").alias("_hi"))
+    expected = complete_keys(feed).join(span, "ticker").where(F.col("date").between(F.col("_lo"), F.col("_hi")))
+    have = stored.select("ticker", "date").distinct().withColumn("_have", F.lit(True))
+    return expected.join(have, ["ticker", "date"], "left").select(
+        "ticker", "date", F.col("_have").isNotNull().alias("is_stored"),
+        F.row_number().over(Window.partitionBy("ticker").orderBy("date")).alias("nth"),
+    )
+
+
+def runs_of_dates(numbered: DataFrame) -> DataFrame:
+    """Maximal runs of dates whose ``nth`` follow one another, per ticker: first and last date, and how many."""
+    nth_kept = F.row_number().over(Window.partitionBy("ticker").orderBy("date"))
+    return numbered.withColumn("_run", F.col("nth") - nth_kept).groupBy("ticker", "_run").agg(
+        F.min("date").alias("first_date"), F.max("date").alias("last_date"), F.count(F.lit(1)).alias("n_days")
+    )
+
+
 def coverage_holes(feed: DataFrame, stored: DataFrame) -> DataFrame:
     """Runs of source market days missing inside each stored ticker's history.
 
-    Expected dates of a ticker are its complete source bar dates between its
-    first and last stored date; a hole is a maximal run of consecutive
-    expected dates without a stored row (gaps-and-islands over the ticker's
-    expected dates, a series bounded by the calendar).
+    A hole is a maximal run of consecutive expected dates without a stored row.
     """
-    span = stored.groupBy("ticker").agg(F.min("date").alias("_lo"), F.max("date").alias("_hi"))
-    expected = (
-        complete_keys(feed)
-        .join(span, "ticker")
-        .where((F.col("date") >= F.col("_lo")) & (F.col("date") <= F.col("_hi")))
-        .select("ticker", "date")
+    holes = runs_of_dates(expected_dates(feed, stored).where(~F.col("is_stored")))
+    return holes.select(
+        "ticker", F.col("first_date").alias("hole_start"), F.col("last_date").alias("hole_end"),
+        F.col("n_days").alias("missing_days"),
+    )
+
+
+def hole_refetch_plan(
+    feed: DataFrame, universe: DataFrame, stored: DataFrame, floor: dt.date = S.DEFAULT_FLOOR, end: dt.date = S.DEFAULT_END
+) -> DataFrame:
+    """Date windows to extract again so that the next load also fills the holes of stored tickers.
+
+    Holes that the next load reads anyway, from the ticker's planned start date on, are left out.
+    ``window_end`` is exclusive, as the end of every extraction.
+    """
+    starts = P.plan_start_dates(feed, universe, stored, floor, end).select("ticker", "start_date")
+    read_anyway = (F.col("date") >= F.col("start_date")) & (F.col("date") < F.lit(end))
+    missing = expected_dates(feed, stored).where(~F.col("is_stored")).join(starts, "ticker").where(~read_anyway)
+    return runs_of_dates(missing).select(
+        "ticker", F.col("first_date").alias("window_start"), F.date_add("last_date", 1).alias("window_end"),
+        F.col("n_days").alias("missing_days"),
     )
-    have = stored.select("ticker", "date").distinct().withColumn("_stored", F.lit(True))
-    marked = expected.join(have, ["ticker", "date"], "left")
-    w = Window.partitionBy("ticker").orderBy("date")
-    numbered = marked.withColumn("_rn_all", F.row_number().over(w)).where(F.col("_stored").isNull())
-    runs = numbered.withColumn("_run", F.col("_rn_all") - F.row_number().over(w))
-    return runs.groupBy("ticker", "_run").agg(
-        F.min("date").alias("hole_start"),
-        F.max("date").alias("hole_end"),
-        F.count(F.lit(1)).alias("missing_days"),
-    ).drop("_run")
 
 
 def restated_bars(feed: DataFrame, stored: DataFrame) -> DataFrame:
@@ -249,7 +275,7 @@ def estimate_tickers(sketches: DataFrame) -> DataFrame:
 
 
 def approx_distinct_tickers_per_day(feed: DataFrame, lg_config_k: int = 14) -> DataFrame:
-    """Estimated distinct tickers per date from per-date HLL sketches (~1.6% error at k=12)."""
+    """Estimated distinct tickers per date from per-date HLL sketches (about 0.8% standard error at the default size)."""
     return estimate_tickers(ticker_sketches(feed, lg_config_k))
 
 

@@ -1,10 +1,10 @@
 """Portfolio positions, valuation, returns, attribution and risk.
 
 Valuation "as of" a date needs, per (portfolio, ticker), the position after
-all trades up to that date and the latest clean close up to that date.  Both
-are running values over one (portfolio, ticker) timeline, so trades, bars and
-the probe dates are unioned and ordered in a single window per pair: trades and
-bars sort before probes of the same date.  A pair's timeline is bounded by the
+all trades up to that date and the latest clean close up to that date.  The
+position is a running sum over the pair's trades and probe dates, where trades
+sort before a probe of the same date.  Closes are carried forward once per
+ticker and joined on ticker and date.  A pair's timeline is bounded by the
 calendar, and the per-date sums are then ordinary grouped aggregates.
 
 Portfolio, universe and trade sides are joined without broadcast hints: they
@@ -21,6 +21,7 @@ from barsmith.functions.columns import safe_div
 from barsmith.operators.planning import universe_entries
 from barsmith.schema import TRADING_DAYS
 
+
 def trade_side() -> F.Column:
     return F.upper(F.trim(F.col("side")))
 
@@ -38,7 +39,9 @@ def valid_trades(trades: DataFrame) -> DataFrame:
     firsts = live.groupBy("external_ref").agg(F.min("trade_id").alias("trade_id"))
     once = live.join(firsts, ["external_ref", "trade_id"], "left_semi")
     shares = F.when(trade_side() == "BUY", F.abs("quantity")).otherwise(-F.abs("quantity"))
-    return once.select("trade_id", "portfolio_id", "ticker", "trade_date", "price", "external_ref", shares.alias("shares"))
+    return once.select(
+        "trade_id", "portfolio_id", "ticker", "trade_date", "executed_at", "price", "external_ref", shares.alias("shares")
+    )
 
 
 def positions(trades: DataFrame) -> DataFrame:
@@ -49,35 +52,42 @@ def positions(trades: DataFrame) -> DataFrame:
     return daily.withColumn("position", F.sum("net_shares").over(w))
 
 
+def closes_on(clean: DataFrame, dates: DataFrame) -> DataFrame:
+    """Each ticker's latest clean close on every one of ``dates`` from its first bar on.
+
+    A close is laid out over the days until the ticker's next one.  The work is done once per ticker,
+    however many portfolios hold it, and is bounded by tickers times calendar days.
+    """
+    last_day = F.lit(dates.agg(F.max("date")).first()[0]).cast("date")
+    following = F.lead("date").over(Window.partitionBy("ticker").orderBy("date"))
+    # `least` skips a missing next date, so the last close reaches to the last day asked for.
+    spans = clean.where(F.col("close").isNotNull()).select(
+        "ticker", "close", F.col("date").alias("_from"), F.least(F.date_sub(following, 1), last_day).alias("_until")
+    )
+    days = spans.where(F.col("_from") <= F.col("_until")).select(
+        "ticker", "close", F.explode(F.sequence("_from", "_until")).alias("date")
+    )
+    return days.join(F.broadcast(dates.select("date").distinct()), "date", "left_semi")
+
+
 def holdings_asof(valid: DataFrame, clean: DataFrame, probes: DataFrame) -> DataFrame:
-    """Position and latest clean close of every traded ticker at each probe.
+    """Position and latest clean close of every ticker at each probe from its first trade on.
 
-    ``probes`` holds (portfolio_id, date).  Returns (portfolio_id, ticker,
-    date, position, close, value) with ``value`` NULL unless the position is
+    ``probes`` holds (portfolio_id, date), on dates of the market calendar.  Returns (portfolio_id,
+    ticker, date, position, close, value) with ``value`` NULL unless the position is
     non-zero and a close is known.
     """
-    pairs = valid.select("portfolio_id", "ticker").distinct()
     net = valid.groupBy("portfolio_id", "ticker", F.col("trade_date").alias("date")).agg(F.sum("shares").alias("net"))
-    bars = clean.select("ticker", "date", "close").join(pairs, "ticker")
-    probe_rows = probes.select("portfolio_id", "date").join(pairs, "portfolio_id")
-    null_d = F.lit(None).cast("double")
-    events = (
-        net.select("portfolio_id", "ticker", "date", F.lit(0).alias("_k"), "net", null_d.alias("close"))
-        .unionByName(bars.select("portfolio_id", "ticker", "date", F.lit(1).alias("_k"), null_d.alias("net"), "close"))
-        .unionByName(
-            probe_rows.select("portfolio_id", "ticker", "date", F.lit(2).alias("_k"), null_d.alias("net"), null_d.alias("close"))
-        )
+    firsts = valid.groupBy("portfolio_id", "ticker").agg(F.min("trade_date").alias("_first"))
+    probe_rows = probes.select("portfolio_id", "date").join(firsts, "portfolio_id").where(F.col("date") >= F.col("_first"))
+    events = net.select("portfolio_id", "ticker", "date", F.lit(False).alias("_probe"), "net").unionByName(
+        probe_rows.select("portfolio_id", "ticker", "date", F.lit(True).alias("_probe"), F.lit(0.0).alias("net"))
     )
-    w = Window.partitionBy("portfolio_id", "ticker").orderBy("date", "_k").rowsBetween(Window.unboundedPreceding, 0)
-    timeline = events.select(
-        "portfolio_id", "ticker", "date", "_k",
-        F.coalesce(F.sum("net").over(w), F.lit(0.0)).alias("position"),
-        F.last("close", ignorenulls=True).over(w).alias("close"),
-    ).where(F.col("_k") == 2)
-    priced = (F.col("position") != 0) & F.col("close").isNotNull()
-    return timeline.select(
-        "portfolio_id", "ticker", "date", "position", "close",
-        F.when(priced, F.col("position") * F.col("close")).alias("value"),
+    w = Window.partitionBy("portfolio_id", "ticker").orderBy("date", "_probe").rowsBetween(Window.unboundedPreceding, 0)
+    held = events.withColumn("position", F.sum("net").over(w)).where("_probe")
+    value = F.when(F.col("position") != 0, F.col("position") * F.col("close"))
+    return held.join(closes_on(clean, probes), ["ticker", "date"], "left").select(
+        "portfolio_id", "ticker", "date", "position", "close", value.alias("value")
     )
 
 
@@ -97,9 +107,18 @@ def life_dates(portfolios: DataFrame, dates: DataFrame) -> DataFrame:
     return days.join(F.broadcast(dates.select("date")), "date").select("portfolio_id", "date")
 
 
+def month_ends(portfolios: DataFrame, clean: DataFrame) -> DataFrame:
+    """(portfolio_id, date) of each portfolio's last market date in every calendar month of its life."""
+    days = life_dates(portfolios, clean.select("date").distinct())
+    return days.groupBy("portfolio_id", F.trunc("date", "month")).agg(F.max("date").alias("date")).select("portfolio_id", "date")
+
+
 def daily_value(trades: DataFrame, portfolios: DataFrame, clean: DataFrame) -> DataFrame:
-    valid = valid_trades(trades)
-    probes = life_dates(portfolios, clean.select("date").distinct())
+    return value_on(valid_trades(trades), clean, life_dates(portfolios, clean.select("date").distinct()))
+
+
+def value_on(valid: DataFrame, clean: DataFrame, probes: DataFrame) -> DataFrame:
+    """Market value and number of priced tickers of a portfolio at each probe (portfolio_id, date)."""
     held = holdings_asof(valid, clean, probes).groupBy("portfolio_id", "date").agg(
         F.sum("value").alias("_mv"), F.count("value").alias("_n")
     )
@@ -157,9 +176,7 @@ def portfolio_returns(trades: DataFrame, portfolios: DataFrame, clean: DataFrame
 
 
 def asset_allocation(trades: DataFrame, portfolios: DataFrame, clean: DataFrame, universe: DataFrame) -> DataFrame:
-    values = daily_value(trades, portfolios, clean)
-    latest = values.groupBy("portfolio_id").agg(F.max("date").alias("date"))
-    mv = values.join(latest, ["portfolio_id", "date"]).select("portfolio_id", "date", "market_value")
+    latest = life_dates(portfolios, clean.select("date").distinct()).groupBy("portfolio_id").agg(F.max("date").alias("date"))
     held = holdings_asof(valid_trades(trades), clean, latest).where(F.col("value").isNotNull())
     first_entry = universe.where(F.col("ticker").isNotNull()).groupBy("ticker").agg(
         F.min_by("asset_class", "pos").alias("asset_class")
@@ -168,9 +185,10 @@ def asset_allocation(trades: DataFrame, portfolios: DataFrame, clean: DataFrame,
         "asset_class", F.coalesce("asset_class", F.lit("unknown"))
     )
     per = classed.groupBy("portfolio_id", "date", "asset_class").agg(F.sum("value").alias("value"))
-    return per.join(mv, ["portfolio_id", "date"]).select(
+    market_value = F.sum("value").over(Window.partitionBy("portfolio_id", "date"))
+    return per.withColumn("_total", market_value).select(
         "portfolio_id", "date", "asset_class", "value",
-        F.when(F.col("market_value") > 0, F.col("value") / F.col("market_value")).alias("weight"),
+        F.when(F.col("_total") > 0, F.col("value") / F.col("_total")).alias("weight"),
     )
 
 
@@ -181,21 +199,18 @@ def contribution_to_return(trades: DataFrame, portfolios: DataFrame, clean: Data
     month end; the first valued month has no contribution.
     """
     valid = valid_trades(trades)
-    values = daily_value(trades, portfolios, clean)
-    ends = values.groupBy("portfolio_id", F.trunc("date", "month").alias("month")).agg(F.max("date").alias("date"))
-    ends = ends.join(values, ["portfolio_id", "date"]).select("portfolio_id", "month", "date", "market_value")
-    held = holdings_asof(valid, clean, ends.select("portfolio_id", "date"))
-    by_pair = Window.partitionBy("portfolio_id", "ticker").orderBy("date")
-    held = held.select(
-        "portfolio_id", "ticker", "date", "value", F.lag("value").over(by_pair).alias("_value_p"),
-        F.lag("date").over(by_pair).alias("_p"),
-    )
+    by_date = Window.partitionBy("portfolio_id").orderBy("date")
+    ends = value_on(valid, clean, month_ends(portfolios, clean)).select(
+        "portfolio_id", "date", F.lag("date").over(by_date).alias("_p"), F.lag("market_value").over(by_date).alias("_mv_p")
+    )
+    held = holdings_asof(valid, clean, ends)
+    # A ticker first traded since the month end before has no row there, and so no value.
+    value_p = F.lag("value").over(Window.partitionBy("portfolio_id", "ticker").orderBy("date"))
+    held = held.select("portfolio_id", "ticker", "date", "value", value_p.alias("_value_p"))
     flows = _flows_to_rows(valid, ends, ["ticker"])
-    rows = held.join(flows, ["portfolio_id", "ticker", "date"], "left").where(
+    rows = held.join(flows, ["portfolio_id", "ticker", "date"], "left").join(ends, ["portfolio_id", "date"]).where(
         F.col("_p").isNotNull() & (F.col("value").isNotNull() | F.col("traded").isNotNull())
     )
-    mv_p = ends.select("portfolio_id", F.col("date").alias("_p"), F.col("market_value").alias("_mv_p"))
-    rows = rows.join(mv_p, ["portfolio_id", "_p"])
     contrib = (
         F.coalesce("value", F.lit(0.0)) - F.coalesce("_value_p", F.lit(0.0)) - F.coalesce("flow", F.lit(0.0))
     ) / F.col("_mv_p")
@@ -316,7 +331,6 @@ def pair_correlation(trades: DataFrame, clean: DataFrame, min_n: int = 20) -> Da
     )
 
 
-
 def portfolio_turnover(trades: DataFrame, portfolios: DataFrame, clean: DataFrame) -> DataFrame:
     """Monthly traded value over the month's average market value, per portfolio.
 

@@ -120,6 +120,25 @@ ECON_SCHEMA = T.StructType(
     ]
 )
 
+SECTORS_SCHEMA = T.StructType(
+    [
+        T.StructField("record_id", T.LongType()),
+        T.StructField("ticker", T.StringType()),
+        T.StructField("sector", T.StringType()),
+        T.StructField("industry", T.StringType()),
+        T.StructField("valid_from", T.DateType()),
+    ]
+)
+
+FX_SCHEMA = T.StructType(
+    [
+        T.StructField("rate_date", T.DateType()),
+        T.StructField("base_currency", T.StringType()),
+        T.StructField("quote_currency", T.StringType()),
+        T.StructField("rate", T.DoubleType()),
+    ]
+)
+
 # Fields of a wide quote panel column ``<field>__<suffix>``.
 PANEL_FIELDS = ["adj_close", "close", "high", "low", "open", "volume"]
 

@@ -51,6 +51,14 @@ def read_econ(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "econ_observations", S.ECON_SCHEMA)
 
 
+def read_sectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "ticker_sectors", S.SECTORS_SCHEMA)
+
+
+def read_fx_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "fx_rates", S.FX_SCHEMA)
+
+
 def panel_schema(tickers_suffixes: list[str]) -> T.StructType:
     """Declared schema of a wide quote panel for the given column suffixes."""
     fields = [
