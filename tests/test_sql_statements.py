@@ -17,7 +17,7 @@ from tests.conftest import data_dir
 
 SQL_FILES = sorted(Path(barsmith.__file__).parent.rglob("*.sql"))
 TABLES = ["bar_feed", "quote_panel", "ticker_universe", "stored_prices", "corporate_actions",
-          "portfolios", "portfolio_trades", "econ_observations"]
+          "portfolios", "portfolio_trades", "econ_observations", "ticker_sectors", "fx_rates"]
 
 
 def _norm(v):
