@@ -98,9 +98,13 @@ def load_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def validate_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The report of the sixteen rules, also where the check fails."""
     feed = T.read_bar_feed(spark, tables_dir).select(*S.BAR_COLS)
     expected = P.universe_entries(T.read_universe(spark, tables_dir)).select("ticker")
-    return Q.rule_report(feed, expected)
+    try:
+        return Q.validate(feed, expected)
+    except Q.ValidationError as failed:
+        return failed.report
 
 
 def dq_violation_rows(spark: SparkSession, tables_dir: str) -> DataFrame:

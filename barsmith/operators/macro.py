@@ -145,7 +145,10 @@ def macro_correlation(clean: DataFrame, econ: DataFrame, min_n: int = 12) -> Dat
 
     The series side has one row per series and month (bounded by history
     length and the configured series), so it is broadcast and joined on month.
+    A ticker and series without a common month have n = 0.
     """
+    series = [r[0] for r in econ.where(F.col("frequency") == "M").select("series_id").distinct().collect()]
+    pairs = clean.select("ticker").distinct().select("ticker", F.explode(F.array(*map(F.lit, series)).cast("array<string>")).alias("series_id"))
     rets = monthly_returns(clean)
     changes = F.broadcast(monthly_series_changes(econ))
     both = rets.join(changes, "month").where(F.col("ret").isNotNull() & F.col("change").isNotNull())
@@ -156,7 +159,8 @@ def macro_correlation(clean: DataFrame, econ: DataFrame, min_n: int = 12) -> Dat
         F.var_samp("change").alias("_vc"),
     )
     ok = (F.col("n") >= min_n) & (F.col("_vr") != 0) & (F.col("_vc") != 0)
-    return per.select("ticker", "series_id", "n", F.when(ok, F.col("_cov") / F.sqrt(F.col("_vr") * F.col("_vc"))).alias("corr"))
+    corr = per.select("ticker", "series_id", "n", F.when(ok, F.col("_cov") / F.sqrt(F.col("_vr") * F.col("_vc"))).alias("corr"))
+    return pairs.join(corr, ["ticker", "series_id"], "left").na.fill({"n": 0})
 
 
 def market_regime_clusters(clean: DataFrame, econ: DataFrame, k: int = 3, seed: int = 7) -> DataFrame:

@@ -10,6 +10,8 @@ sc AS (SELECT a.series_id, a.month, a.value / nullif(b.value, 0) - 1 AS change
        FROM lv a JOIN lv b ON b.series_id = a.series_id AND b.month = a.month - INTERVAL 1 MONTH),
 j AS (SELECT mr.ticker, sc.series_id, mr.ret, sc.change FROM mr JOIN sc ON sc.month = mr.month
       WHERE mr.ret IS NOT NULL AND sc.change IS NOT NULL)
-SELECT ticker, series_id, CAST(count(*) AS BIGINT) AS n,
-       CASE WHEN count(*) >= 12 AND var_samp(ret) <> 0 AND var_samp(change) <> 0 THEN corr(ret, change) END AS corr
-FROM j GROUP BY ticker, series_id
+SELECT p.ticker, p.series_id, CAST(count(j.ret) AS BIGINT) AS n,
+       CASE WHEN count(j.ret) >= 12 AND var_samp(j.ret) <> 0 AND var_samp(j.change) <> 0 THEN corr(j.ret, j.change) END AS corr
+FROM (SELECT DISTINCT clean.ticker, lv.series_id FROM clean, lv) p
+LEFT JOIN j ON j.ticker = p.ticker AND j.series_id = p.series_id
+GROUP BY p.ticker, p.series_id

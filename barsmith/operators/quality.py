@@ -6,10 +6,9 @@ difference expected tickers minus delivered tickers (exact text).  NaN is a
 missing value, so floating columns are turned to NULL before any comparison,
 and a comparison with a missing side never violates a rule.
 
-Everything is computed in one pass per batch: one aggregate with fourteen
-``count_if`` terms, one keyed count for rule 6 and one anti join for rule 12,
-optionally grouped (per download, per extraction group), then unpivoted to one
-row per rule.  Only the verdict -- a handful of rows -- reaches the driver.
+A batch is judged alone or by group (per download, per extraction group), and
+the counts are unpivoted to one row per rule.  Only the verdict -- a handful of
+rows -- reaches the driver.
 """
 
 from __future__ import annotations
@@ -20,15 +19,21 @@ from pyspark.sql import types as T
 
 from barsmith import schema as S
 from barsmith.functions.columns import nan_to_null
+from barsmith.session import checkpoint_root
+
+
+# How many missing tickers an error names.
+MISSING_SHOWN = 20
 
 
 class ValidationError(ValueError):
     """A batch broke a quality rule; ``rule`` names the first failing one."""
 
-    def __init__(self, rule: str, message: str, group=None):
+    def __init__(self, rule: str, message: str, group=None, report: DataFrame | None = None):
         super().__init__(message)
         self.rule = rule
         self.group = group
+        self.report = report
 
 
 def _nullified(df: DataFrame) -> DataFrame:
@@ -69,43 +74,28 @@ def _wide_counts(
 ) -> DataFrame:
     """One row per group with a column ``r<k>`` holding rule k's violations.
 
-    The batch is aggregated once, per (group, date, ticker): that single
-    shuffle (with map-side partial aggregation) yields the row-rule counts,
-    the repeated keys (rule 6) and the delivered tickers (rule 12).
+    Row rules are counted per group before the shuffle, so they send one row per task and group.
+    Only (group, date, ticker) and a row count are shuffled by key, for repeated keys (rule 6); their
+    totals per ticker, joined with the expected tickers, also give those without a bar (rule 12).
     """
-    preds = row_rule_predicates()
-    per_key_aggs = [F.count_if(F.coalesce(p, F.lit(False))).alias(f"r{k}") for k, p in preds.items()]
-    rule_cols = [f"r{k}" for k in preds]
+    preds = {f"r{k}": p for k, p in row_rule_predicates().items()}
     if "volume_fractional" in batch.columns:
-        per_key_aggs.append(F.count_if(F.col("volume_fractional")).alias("r0"))
-        rule_cols.append("r0")
-    per_key = batch.groupBy(*group_cols, "date", "ticker").agg(F.count(F.lit(1)).alias("_n"), *per_key_aggs)
-
-    counts = per_key.groupBy(*group_cols).agg(
-        F.sum("_n").alias("rows"),
-        F.count_if(F.col("_n") > 1).alias("r6"),
-        *[F.sum(c).alias(c) for c in rule_cols],
+        preds["r0"] = F.col("volume_fractional")
+    counts = batch.groupBy(*group_cols).agg(
+        F.count(F.lit(1)).alias("rows"), *[F.count_if(F.coalesce(p, F.lit(False))).alias(name) for name, p in preds.items()]
     )
-    delivered = per_key.where(F.col("ticker").isNotNull()).select(*group_cols, "ticker").distinct()
-    missing = (
-        expected.select(*group_cols, "ticker")
-        .distinct()
-        .join(delivered, [*group_cols, "ticker"], "left_anti")
-        .groupBy(*group_cols)
-        .agg(
-            F.count(F.lit(1)).alias("r12"),
-            F.array_sort(F.collect_list("ticker")).alias("missing_tickers"),
-        )
+    per_key = batch.groupBy(*group_cols, "date", "ticker").agg(F.count(F.lit(1)).alias("_n"))
+    per_ticker = per_key.groupBy(*group_cols, "ticker").agg(F.count_if(F.col("_n") > 1).alias("_repeated"))
+    wanted = expected.select(*group_cols, "ticker").distinct().withColumn("_wanted", F.lit(True))
+    absent = F.col("_wanted") & F.col("_repeated").isNull()
+    keys = per_ticker.join(wanted, [*group_cols, "ticker"], "full").groupBy(*group_cols).agg(
+        F.sum("_repeated").alias("r6"),
+        F.count_if(absent).alias("r12"),
+        F.slice(F.array_sort(F.collect_list(F.when(absent, F.col("ticker")))), 1, MISSING_SHOWN).alias("missing_tickers"),
     )
-
-    if groups is None:
-        groups = expected.select(*group_cols).union(counts.select(*group_cols)).distinct()
-    wide = groups.join(counts, group_cols, "left").join(missing, group_cols, "left")
-    fill = {f"r{k}": 0 for k, _ in S.RULES}
-    fill["rows"] = 0
-    if "volume_fractional" in batch.columns:
-        fill["r0"] = 0
-    return wide.na.fill(fill)
+    # Every group has at least one ticker, delivered or expected, except the one of an ungrouped, empty batch.
+    wide = (keys if groups is None else groups.join(keys, group_cols, "left")).join(counts, group_cols, "left")
+    return wide.na.fill({name: 0 for name in ["rows", "r6", "r12", *preds]})
 
 
 def rule_counts(
@@ -115,7 +105,7 @@ def rule_counts(
 
     Columns: the group columns, ``rows``, ``r1`` .. ``r16`` (and ``r0``, the
     fractional-volume count, when the batch carries ``volume_fractional``),
-    ``missing_tickers`` and ``failed_rule`` -- the first failing rule's name
+    ``missing_tickers`` (the first few) and ``failed_rule`` -- the first failing rule's name
     (``volume_not_whole`` first), or NULL when the batch passes.
 
     ``expected`` holds the expected tickers in a ``ticker`` column, plus the
@@ -172,26 +162,18 @@ def failure_message(rule: str, missing_tickers: list[str] | None = None) -> str:
     if rule == S.VOLUME_NOT_WHOLE:
         return "a bar has a fractional volume"
     if rule == "dq_missing_tickers":
-        return f"{S.RULE_MESSAGES[rule]} {', '.join((missing_tickers or [])[:20])} ({rule})"
+        return f"{S.RULE_MESSAGES[rule]} {', '.join(missing_tickers or [])} ({rule})"
     return f"{S.RULE_MESSAGES[rule]} ({rule})"
 
 
-def raise_first_failure(report: DataFrame) -> None:
-    """Raise :class:`ValidationError` for the first failing rule of a report."""
-    failed = report.where(F.col("first_failure")).orderBy("rule_order").limit(1).collect()
-    if failed:
-        rule = failed[0]["rule"]
-        raise ValidationError(rule, failure_message(rule))
-
-
 def validate(batch: DataFrame, expected: DataFrame) -> DataFrame:
-    """Validate one batch; raise on the first failing rule, else return the report."""
-    report = rule_report(batch, expected).cache()
-    try:
-        raise_first_failure(report)
-    except ValidationError:
-        report.unpersist()
-        raise
+    """The report of one batch; raises an error that names the first failing rule and carries the report."""
+    checkpoint_root(batch.sparkSession)
+    report = rule_report(batch, expected).checkpoint()
+    failed = report.where("first_failure").first()
+    if failed:
+        rule = failed["rule"]
+        raise ValidationError(rule, failure_message(rule), report=report)
     return report
 
 

@@ -50,8 +50,7 @@ class IngestFailed(ValidationError):
     """A group failed validation; groups before it were loaded.  Carries the run report."""
 
     def __init__(self, rule: str, message: str, report: DataFrame, group=None):
-        super().__init__(rule, message, group)
-        self.report = report
+        super().__init__(rule, message, group, report)
 
 
 @dataclass

@@ -1,16 +1,14 @@
 """Merge restated bars into the store, and compact the store by year.
 
-Plain Parquet has no MERGE, so a merge rewrites only the year partitions that
-hold a batch key: each touched year's new content (stored rows of other keys,
-plus the batch rows) is checkpointed, then written with Spark's dynamic
-partition overwrite.  Batch rows that equal the stored ones are left out first,
-so years in which nothing changed are never rewritten.
+Plain Parquet has no MERGE, so a merge replaces the years that hold a changed
+key: stored rows of other keys plus the batch rows, all of them or none (see
+``BarStore.replace_years``).  Batch rows that equal the stored ones are left out
+first, so years in which nothing changed are never rewritten.
 """
 
 from __future__ import annotations
 
 import logging
-import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -57,25 +55,24 @@ def merge_bars(spark: SparkSession, batch: DataFrame, store: BarStore) -> MergeC
     batch_keys = batch.select(*S.KEY)
     updated = stored.select(*S.KEY).join(batch_keys, S.KEY, "left_semi").distinct().count()
     kept = stored.drop("year").join(batch_keys, S.KEY, "left_anti")
-    content = kept.unionByName(batch).checkpoint(eager=True)
-    store.replace_years(content, content.count())
+    store.replace_years(kept.unionByName(batch), stored.count() + total)
     log.info("merge: %d keys updated, %d inserted, years %s rewritten", updated, total - updated, years)
     return MergeCounts(updated, total - updated)
 
 
-def compact_by_year(spark: SparkSession, source: DataFrame, store: BarStore) -> str | None:
-    """Rewrite the table as distinct rows, yearly partitions sorted by (ticker, date).
+def compact_by_year(spark: SparkSession, source: DataFrame, store: BarStore) -> None:
+    """Write the distinct rows of ``source`` to the store, in yearly partitions sorted by (ticker, date).
 
-    The new table is written completely beside the old one (a folder unique
-    to this run) and only then swapped in; returns where the replaced table
-    was moved (None if there was none).  Both locations are logged, so an
-    interrupted swap is finished by renaming the logged staged folder.
+    ``source`` may be the store's own rows: an existing table is replaced only when the new one is
+    complete.  It must not hold years that the source lacks, since those would stay.
     """
     checkpoint_root(spark)
-    staged = f"{store.path}.compacting-{uuid.uuid4().hex[:8]}"
     distinct = source.dropDuplicates(S.BAR_COLS).checkpoint(eager=True)
-    BarStore(spark, staged).create(distinct, distinct.count())
-    log.info("compaction: new table complete at %s; swapping it in at %s", staged, store.path)
-    replaced = store.swap_in(staged)
-    log.info("compaction: done; previous table moved to %s", replaced)
-    return replaced
+    n_rows = distinct.count()
+    if not store.exists():
+        store.create(distinct, n_rows)
+        return
+    years = distinct.select(F.year("date").alias("year")).distinct()
+    if not store.read(with_year=True).select("year").distinct().join(years, "year", "left_anti").isEmpty():
+        raise ValueError(f"the table at {store.path} holds years that the source lacks")
+    store.replace_years(distinct, n_rows)

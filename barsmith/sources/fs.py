@@ -1,4 +1,4 @@
-"""Small Hadoop FileSystem helpers (existence, listing, rename).
+"""Small Hadoop FileSystem helpers (existence, listing, marker files).
 
 They go through the JVM's Hadoop client so they work on any file system the
 cluster mounts (HDFS, object stores, local disk in tests).
@@ -34,8 +34,13 @@ def has_data_files(spark: SparkSession, path: str) -> bool:
     return False
 
 
-def rename(spark: SparkSession, src: str, dst: str) -> None:
-    fs, p = _fs_and_path(spark, src)
-    _, q = _fs_and_path(spark, dst)
-    if not fs.rename(p, q):
-        raise OSError(f"could not rename {src} to {dst}")
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty file; fails if there is one."""
+    fs, p = _fs_and_path(spark, path)
+    fs.create(p, False).close()
+
+
+def names(spark: SparkSession, folder: str) -> set[str]:
+    """Names of what ``folder`` holds; none if it does not exist."""
+    fs, p = _fs_and_path(spark, folder)
+    return {status.getPath().getName() for status in fs.listStatus(p)} if fs.exists(p) else set()

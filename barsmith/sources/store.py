@@ -10,9 +10,10 @@ Writes:
 
 * ``create``   -- first load; refuses an existing table.
 * ``append``   -- insert-only load of new keys.
-* ``replace_years`` -- rewrites exactly the years present in its input with
-  Spark's dynamic partition overwrite, so other years are untouched.  The commit
-  replaces one year after another: after a crash during it, merge the batch again.
+* ``replace_years`` -- replaces exactly the years present in its input, all or none.
+  Their new content is first written completely beside the table.  One marker file
+  then makes it valid: from there on readers take those years from the new content,
+  and this run, or the next write after a crash, moves it into the table.
 """
 
 from __future__ import annotations
@@ -30,6 +31,10 @@ from barsmith.sources import fs
 STORED_FILE_SCHEMA = T.StructType([*S.BAR_SCHEMA.fields, T.StructField("year", T.IntegerType())])
 
 
+# Folder of the table that holds the markers; Spark's readers skip names with a leading underscore.
+REPLACEMENTS = "_replacements"
+
+
 class TableExistsError(RuntimeError):
     pass
 
@@ -76,6 +81,11 @@ class BarStore:
             empty = self.spark.createDataFrame([], STORED_FILE_SCHEMA)
             return empty if with_year else empty.select(*S.BAR_COLS)
         df = self.spark.read.schema(STORED_FILE_SCHEMA).parquet(self.path)
+        unfinished = self._unfinished_replacement()
+        if unfinished:
+            new = self._staged(unfinished)
+            df = df.join(F.broadcast(new.select("year").distinct()), "year", "left_anti").unionByName(new)
+            df = df.select(*STORED_FILE_SCHEMA.names)
         if since is not None:
             df = df.where((F.col("year") >= since.year) & (F.col("date") >= F.lit(since)))
         return df if with_year else df.select(*S.BAR_COLS)
@@ -90,32 +100,36 @@ class BarStore:
         with_layout(df, n_rows).write.mode("append").partitionBy("year").parquet(self.path)
 
     def append(self, df: DataFrame, n_rows: int | None = None) -> None:
+        self.finish_replacement()
         with_layout(df, n_rows).write.mode("append").partitionBy("year").parquet(self.path)
 
     def replace_years(self, df: DataFrame, n_rows: int | None = None) -> None:
-        """Overwrite the year partitions present in ``df`` and no others.
+        """Replace the years present in ``df``, which holds their complete new content, and no others.
 
-        ``df`` must hold the complete new content of each year it touches and
-        must not be computed lazily from this table (checkpoint it first).
-        """
-        (
-            with_layout(df, n_rows)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("year")
-            .parquet(self.path)
-        )
-
-    def swap_in(self, staged_path: str) -> str | None:
-        """Make a fully written table at ``staged_path`` this table.
-
-        Called only after the staged table is completely written.  The old
-        table is moved aside (never deleted) and its new location returned, so
-        it can be inspected or removed by its owner.
+        ``df`` may be computed from this table.  A crash leaves either the old or the new content of all its years.
         """
-        backup = f"{self.path}.replaced-{uuid.uuid4().hex[:8]}"
-        had_old = fs.exists(self.spark, self.path)
-        if had_old:
-            fs.rename(self.spark, self.path, backup)
-        fs.rename(self.spark, staged_path, self.path)
-        return backup if had_old else None
+        self.finish_replacement()
+        name = uuid.uuid4().hex[:12]
+        with_layout(df, n_rows).write.partitionBy("year").parquet(self._staged_path(name))
+        fs.touch(self.spark, f"{self.path}/{REPLACEMENTS}/{name}")
+        self.finish_replacement()
+
+    def finish_replacement(self) -> None:
+        """Move the content of a valid replacement into the table; repeating it does no harm."""
+        name = self._unfinished_replacement()
+        if name:
+            self._overwrite_years(self._staged(name))
+            fs.touch(self.spark, f"{self.path}/{REPLACEMENTS}/{name}.done")
+
+    def _overwrite_years(self, df: DataFrame) -> None:
+        df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("year").parquet(self.path)
+
+    def _unfinished_replacement(self) -> str | None:
+        found = fs.names(self.spark, f"{self.path}/{REPLACEMENTS}")
+        return next((n for n in found if not n.endswith(".done") and f"{n}.done" not in found), None)
+
+    def _staged_path(self, name: str) -> str:
+        return f"{self.path}.replacement-{name}"
+
+    def _staged(self, name: str) -> DataFrame:
+        return self.spark.read.schema(STORED_FILE_SCHEMA).parquet(self._staged_path(name))

@@ -8,6 +8,7 @@ import pytest
 from barsmith import schema as S
 from barsmith.operators.planning import new_rows
 from barsmith.plans.merge import DuplicateBatchKeys, compact_by_year, merge_bars
+from barsmith.sources import fs
 from barsmith.sources.store import BarStore, TableExistsError
 from tests.helpers import bar, bars
 
@@ -83,3 +84,46 @@ def test_compaction_drops_identical_rows_only(spark, workdir):
     out = store.read(with_year=True)
     assert out.count() == 3
     assert sorted(r["year"] for r in out.select("year").distinct().collect()) == [2021, 2022]
+
+
+class Crash(Exception):
+    pass
+
+
+def crash(*args):
+    raise Crash
+
+
+@pytest.mark.parametrize("stops_at", ["the marker", "the move"])
+def test_interrupted_merge_leaves_the_old_or_the_new_table(spark, workdir, monkeypatch, stops_at):
+    store = BarStore(spark, f"{workdir}/t")
+    store.create(bars(spark, [bar(D(y, 2, 1), "KOLD", 10.0) for y in (2019, 2020, 2021)]))
+    old = rows_of(store.read())
+    batch = [bar(D(2020, 2, 1), "KOLD", 20.0), bar(D(2021, 2, 1), "KOLD", 30.0)]
+    with monkeypatch.context() as patched:
+        patched.setattr(*((fs, "touch") if stops_at == "the marker" else (BarStore, "_overwrite_years")), crash)
+        with pytest.raises(Crash):
+            merge_bars(spark, bars(spark, batch), store)
+    merged = sorted([old[0], *batch])
+    assert rows_of(store.read()) == (old if stops_at == "the marker" else merged)
+    later = bar(D(2021, 2, 2), "KOLD", 31.0)
+    store.append(bars(spark, [later]))
+    assert rows_of(store.read()) == sorted([*(old if stops_at == "the marker" else merged), later])
+
+
+def test_merge_of_equal_values_writes_nothing(spark, workdir):
+    store = BarStore(spark, f"{workdir}/t")
+    rows = bars(spark, [bar(D(2021, 2, 1), "KOLD", 10.0)])
+    store.create(rows)
+    before = sorted(os.listdir(f"{workdir}/t/year=2021"))
+    merge_bars(spark, rows, store)
+    assert sorted(os.listdir(f"{workdir}/t/year=2021")) == before
+
+
+def test_compaction_replaces_a_table_by_its_own_distinct_rows(spark, workdir):
+    store = BarStore(spark, f"{workdir}/t")
+    store.create(bars(spark, [bar(D(2021, 2, 1), "KOLD"), bar(D(2021, 2, 1), "KOLD"), bar(D(2022, 2, 1), "KOLD")]))
+    compact_by_year(spark, store.read(), store)
+    assert rows_of(store.read()) == [bar(D(2021, 2, 1), "KOLD"), bar(D(2022, 2, 1), "KOLD")]
+    with pytest.raises(ValueError, match="years"):
+        compact_by_year(spark, bars(spark, [bar(D(2021, 2, 1), "KOLD")]), store)
