@@ -64,38 +64,6 @@ def dividend_income(trades: DataFrame, portfolios: DataFrame, actions: DataFrame
     )
 
 
-def match_sales(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Matches sales with the oldest lots, over rows sorted by portfolio, ticker and time.
-
-    Only the open lots of the portfolio and ticker at hand are kept, from one batch to the next.
-    """
-    holding, lots = None, deque()  # a lot: [shares, unit cost]; the cost is NaN where the price is unknown
-    for rows in batches:
-        sales = []
-        for r in rows.itertuples(index=False):
-            if (r.portfolio_id, r.ticker) != holding:
-                holding, lots = (r.portfolio_id, r.ticker), deque()
-            if r.is_split:
-                for lot in lots:
-                    lot[0] *= r.ratio
-                    lot[1] /= r.ratio
-            elif r.shares > 0:
-                lots.append([r.shares, r.price])
-            else:
-                left, cost = -r.shares, 0.0
-                while left > 0 and lots:
-                    taken = min(left, lots[0][0])
-                    cost += taken * lots[0][1]
-                    left -= taken
-                    lots[0][0] -= taken
-                    if lots[0][0] < LEAST_SHARES:
-                        lots.popleft()
-                matched = -r.shares - left
-                proceeds = matched * r.price if matched > 0 else 0.0
-                sales.append((r.trade_id, *holding, r.date, -r.shares, matched, proceeds, cost, proceeds - cost))
-        yield pd.DataFrame(sales, columns=[field.split()[0] for field in GAINS_SCHEMA.split(", ")])
-
-
 def realized_gains(trades: DataFrame, actions: DataFrame) -> DataFrame:
     """Gain or loss of every sale, first bought first sold; splits act before the trades of their ex-date.
 
@@ -103,6 +71,37 @@ def realized_gains(trades: DataFrame, actions: DataFrame) -> DataFrame:
     Each sale depends on what those before it left, so rows are dealt by portfolio and ticker, sorted, and
     read as a stream: memory holds open lots, never a whole history.
     """
+    def match_sales(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """Matches sales with the oldest lots, over rows sorted by portfolio, ticker and time.
+
+        Only the open lots of the portfolio and ticker at hand are kept, from one batch to the next.
+        """
+        holding, lots = None, deque()  # a lot: [shares, unit cost]; the cost is NaN where the price is unknown
+        for rows in batches:
+            sales = []
+            for r in rows.itertuples(index=False):
+                if (r.portfolio_id, r.ticker) != holding:
+                    holding, lots = (r.portfolio_id, r.ticker), deque()
+                if r.is_split:
+                    for lot in lots:
+                        lot[0] *= r.ratio
+                        lot[1] /= r.ratio
+                elif r.shares > 0:
+                    lots.append([r.shares, r.price])
+                else:
+                    left, cost = -r.shares, 0.0
+                    while left > 0 and lots:
+                        taken = min(left, lots[0][0])
+                        cost += taken * lots[0][1]
+                        left -= taken
+                        lots[0][0] -= taken
+                        if lots[0][0] < LEAST_SHARES:
+                            lots.popleft()
+                    matched = -r.shares - left
+                    proceeds = matched * r.price if matched > 0 else 0.0
+                    sales.append((r.trade_id, *holding, r.date, -r.shares, matched, proceeds, cost, proceeds - cost))
+            yield pd.DataFrame(sales, columns=[field.split()[0] for field in GAINS_SCHEMA.split(", ")])
+
     valid = valid_trades(trades)
     booked = valid.select(
         "portfolio_id", "ticker", F.col("trade_date").alias("date"), F.lit(False).alias("is_split"), "executed_at", "trade_id",

@@ -181,34 +181,24 @@ def violation_rows(feed: DataFrame) -> DataFrame:
     """Every feed row breaking a row rule, once per rule it breaks.
 
     Rule 6 marks every row whose (date, ticker) -- NULL included as a value --
-    occurs on more than one row of its download; the window is keyed by
-    (fetch_id, date, ticker), whose rows are bounded by one download.
+    occurs on more than one row of its download.  Only keys are counted for it,
+    and the few repeated ones joined back; the other rules need no shuffle.
     Rule 12 is not a row rule.  Values are reported as landed.
     """
     value_cols = ["open", "high", "low", "close", "adj_close", "volume"]
-    out_cols = ["fetch_id", "date", "ticker", *value_cols]
-    in_download = Window.partitionBy("fetch_id", "date", "ticker")
-    # Landed values are kept under _raw_*; the rule columns are the NaN-free copies.
-    staged = feed.select(
-        *[F.col(c).alias(f"_raw_{c}") for c in out_cols],
-        "date",
-        "ticker",
-        *[nan_to_null(c).alias(c) for c in value_cols],
-        (F.count(F.lit(1)).over(in_download) > 1).alias("_dup"),
-    )
+    key = ["fetch_id", "date", "ticker"]
+    landed = feed.select(*key, *value_cols)
+    # Landed values are kept in _row; the rule columns are the NaN-free copies.
+    staged = landed.select(F.struct("*").alias("_row"), "date", "ticker", *[nan_to_null(c).alias(c) for c in value_cols])
     preds = row_rule_predicates()
-    preds[6] = F.col("_dup")
-    tags = F.filter(
-        F.array(*[F.when(F.coalesce(preds[k], F.lit(False)), F.lit(k)) for k, _ in S.RULES if k in preds]),
-        lambda x: x.isNotNull(),
-    )
-    names = F.create_map(*[x for k, n in S.RULES for x in (F.lit(k), F.lit(n))])
-    exploded = staged.select(F.explode(tags).alias("rule_order"), *[f"_raw_{c}" for c in out_cols])
-    return exploded.select(
-        F.col("rule_order").cast("int").alias("rule_order"),
-        names[F.col("rule_order")].alias("rule"),
-        *[F.col(f"_raw_{c}").alias(c) for c in out_cols],
-    )
+    broken = F.array_compact(F.array(*[F.when(p, F.lit(k)) for k, p in preds.items()]))
+    by_row = staged.select(F.explode(broken).alias("rule_order"), "_row.*")
+
+    repeated = landed.groupBy(*key).count().where("count > 1").select(*[F.col(c).alias(f"_{c}") for c in key])
+    same_key = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in key]
+    by_key = landed.join(repeated, same_key, "left_semi").select(F.lit(6).alias("rule_order"), "*")
+    names = F.create_map(*[F.lit(x) for rule in S.RULES for x in rule])
+    return by_row.unionByName(by_key).select("rule_order", names[F.col("rule_order")].alias("rule"), *key, *value_cols)
 
 
 def rule_offenders(feed: DataFrame, rule_order: int) -> DataFrame:
