@@ -4,11 +4,14 @@ Two count rules (too few words; too many words in repeated three-word windows) c
 passes them is compared with references of each language: a histogram of character classes and
 one of common words, by Jensen-Shannon distance. A reference is the mean histogram of all
 documents of that language. A document goes if it is far from every language and long enough
-for its histogram to say so.
+for its histogram to say so. Most words of any text are none of the common ones, so even a text
+without a single common word is not very distant; the limit for words is a share of that distance.
 """
 
 from __future__ import annotations
 
+from math import log2, sqrt
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,9 +27,10 @@ COMMON_WORDS = {
 VOCABULARY = list(dict.fromkeys(w for words in COMMON_WORDS.values() for w in words))
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
-#: Largest distance from the nearest reference, and the fewest characters or words that are judged.
+#: Largest distance from the nearest reference, and the fewest characters that are judged.
 MAX_CLASS_DISTANCE, MIN_CHARS = 0.25, 200
-MAX_WORD_DISTANCE, MIN_JUDGED_WORDS = 0.5, 200
+#: Largest distance as a share of that of a text without common words, and the fewest words that are judged.
+MAX_WORD_SHARE, MIN_JUDGED_WORDS = 0.7, 200
 
 #: Of window hashes in order: each with its place, sorted so that equal windows are neighbours.
 _RANKED = "array_sort(transform(windows, (h, i) -> struct(h AS h, i AS i)))"
@@ -100,6 +104,13 @@ def distance(shares: Column, reference: list[float]) -> Column:
     return F.sqrt(F.greatest(F.aggregate(parts, F.lit(0.0), lambda a, x: a + x) / 2, F.lit(0.0)))
 
 
+def uncommon_distance(reference: list[float]) -> float:
+    """Distance of a text without any common word from a reference of common words."""
+    other = reference[-1]
+    shared = log2(2 / (1 + other)) + (other * log2(2 * other / (1 + other)) if other else 0.0)
+    return sqrt(max(0.0, (shared + 1 - other) / 2))
+
+
 def quality_verdicts(docs: DataFrame) -> DataFrame:
     """One row per document: its counts, base_failed, both distances and kept.
 
@@ -111,17 +122,18 @@ def quality_verdicts(docs: DataFrame) -> DataFrame:
     rows = written(measured(docs), "quality-counts")
     known = references(rows)
 
-    def nearest(name: str) -> Column:
-        gaps = [distance(_shares(name), r) for r in known[name]]
-        return F.least(*gaps) if len(gaps) > 1 else gaps[0] if gaps else F.lit(None).cast("double")
+    def gaps(name: str) -> Column:
+        return F.array(*(distance(_shares(name), r) for r in known[name])).cast("array<double>")
 
+    limits = F.array(*(F.lit(MAX_WORD_SHARE * uncommon_distance(r)) for r in known["common"])).cast("array<double>")
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
     chars = F.aggregate("classes", F.lit(0), lambda a, x: a + x)
     far = ((chars >= MIN_CHARS) & (F.col("class_distance") > MAX_CLASS_DISTANCE)) | (
-        (F.col("n_words") >= MIN_JUDGED_WORDS) & (F.col("word_distance") > MAX_WORD_DISTANCE)
+        (F.col("n_words") >= MIN_JUDGED_WORDS) & (F.array_min(F.zip_with("word_gaps", limits, lambda gap, limit: gap - limit)) > 0)
     )
     return (
-        rows.withColumns({"class_distance": nearest("classes"), "word_distance": nearest("common"), "base_failed": failed})
+        rows.withColumns({"class_distance": F.array_min(gaps("classes")), "word_gaps": gaps("common")})
+        .withColumns({"word_distance": F.array_min("word_gaps"), "base_failed": failed})
         .withColumn("kept", ~F.col("base_failed") & ~F.coalesce(far, F.lit(False)))
-        .drop("lang", "classes", "common")
+        .drop("lang", "classes", "common", "word_gaps")
     )

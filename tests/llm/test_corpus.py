@@ -99,6 +99,21 @@ def test_quality_counts_and_verdicts(docs):
     assert quality_rules.quality_verdicts(docs.limit(0)).count() == 0
 
 
+def made_up_prose(words, n=300, common=0.4):
+    """Random words, a share of them common English ones."""
+    return " ".join(rng.choice(quality_rules.COMMON_WORDS["en"] if rng.random() < common else words) for _ in range(n))
+
+
+def test_long_texts_without_common_words_are_rejected(spark):
+    """All texts are made up; the last has the same letters and lengths of words, but no common ones."""
+    words = [a + b for a in ("river", "stone", "bri", "morn", "wal", "fie") for b in ("ly", "ing", "ed", "s", "ton", "er", "ness")]
+    texts = [made_up_prose(words) for _ in range(20)] + [made_up_prose([*words, "ox", "elk", "hay"], common=0)]
+    docs = spark.createDataFrame([(i, t, "en") for i, t in enumerate(texts)], "doc_id long, text string, lang string")
+    got = by_id(quality_rules.quality_verdicts(docs))
+    assert not any(r["base_failed"] or r["class_distance"] > quality_rules.MAX_CLASS_DISTANCE for r in got.values())
+    assert [i for i, r in got.items() if not r["kept"]] == [20]
+
+
 def test_secrets_are_found_and_masked(docs):
     got = {i: [(s["kind"], s["start"], s["end"]) for s in r["spans"]] for i, r in by_id(secret_scan.find_secrets(docs)).items()}
     at = {t: 3 * i for i, t in enumerate(TEXTS)}
