@@ -2,10 +2,12 @@
 
 Two count rules (too few words; too many words in repeated three-word windows) come first. What
 passes them is compared with references of each language: a histogram of character classes and
-one of common words, by Jensen-Shannon distance. A reference is the mean histogram of all
-documents of that language. A document goes if it is far from every language and long enough
-for its histogram to say so. Most words of any text are none of the common ones, so even a text
-without a single common word is not very distant; the limit for words is a share of that distance.
+one of common words, by Jensen-Shannon distance. A reference is the mean histogram of the
+documents of that language that pass the count rules. Copies count as one text there, or a text
+repeated often enough would become its own reference. A document goes if it is far from every
+language and long enough for its histogram to say so. Most words of any text are none of the common
+ones, so even a text without a single common word is not very distant; the limit for words is a
+share of that distance.
 """
 
 from __future__ import annotations
@@ -43,7 +45,10 @@ _COVERED = """aggregate(twice, struct(-3 AS last, 0L AS words),
 
 
 def measured(docs: DataFrame) -> DataFrame:
-    """One row per document: lang, counts, and histograms of character classes and common words."""
+    """One row per document: lang, counts, and histograms of character classes and common words.
+
+    `sample` is the smallest hash of a three-word window: equal for copies, and for most near copies.
+    """
     known = ", ".join(f"'{w}'" for w in VOCABULARY)
     size = {c: F.length(c) for c in ("text", "no_lower", "no_space", "no_upper", "no_digit", "rest")}
     # Each step removes one class of characters; the lengths that remain give the counts.
@@ -76,6 +81,7 @@ def measured(docs: DataFrame) -> DataFrame:
             size["no_upper"] - size["no_digit"], size["no_digit"] - size["rest"], size["rest"],
         ).alias("classes"),
         F.concat(each, F.array(F.size("words") - F.size("common"))).alias("common"),
+        F.array_min("windows").alias("sample"),
     )
 
 
@@ -85,13 +91,18 @@ def _shares(histogram: str) -> Column:
 
 
 def references(rows: DataFrame) -> dict[str, list[list[float]]]:
-    """For each histogram, the mean shares of each known language that has documents (four at most)."""
-    found: dict[str, list[list[float]]] = {}
-    for name, bins in (("classes", 6), ("common", len(VOCABULARY) + 1)):
-        shares = rows.where(F.col("lang").isin(*COMMON_WORDS)).select("lang", _shares(name).alias("s")).where("s IS NOT NULL")
-        means = shares.groupBy("lang").agg(F.array(*(F.avg(F.col("s")[i]) for i in range(bins))).alias("s"))
-        found[name] = [r["s"] for r in means.orderBy("lang").collect()]
-    return found
+    """For each histogram, the mean shares of each known language that has documents (four at most).
+
+    Documents with the same `sample` weigh as much as one.
+    """
+    bins = {"classes": 6, "common": len(VOCABULARY) + 1}
+    shares = rows.where(F.col("lang").isin(*COMMON_WORDS)).select("lang", "sample", *(_shares(name).alias(name) for name in bins))
+
+    def means() -> list[Column]:
+        return [F.array(*(F.avg(F.col(name)[i]) for i in range(n))).alias(name) for name, n in bins.items()]
+
+    found = shares.groupBy("lang", "sample").agg(*means()).groupBy("lang").agg(*means()).orderBy("lang").collect()
+    return {name: [r[name] for r in found] for name in bins}
 
 
 def distance(shares: Column, reference: list[float]) -> Column:
@@ -116,17 +127,18 @@ def quality_verdicts(docs: DataFrame) -> DataFrame:
 
     Columns: doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, base_failed,
     class_distance, word_distance, kept. A null text has no words and fails. Documents without a
-    known language are judged but add nothing to the references. If no document has a known
-    language, distances are null and only the count rules decide. Other columns are ignored.
+    known language are judged but add nothing to the references. If no document that passes the
+    count rules has a known language, distances are null and only those rules decide. Other columns
+    are ignored.
     """
     rows = written(measured(docs), "quality-counts")
-    known = references(rows)
+    failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
+    known = references(rows.where(~failed))
 
     def gaps(name: str) -> Column:
         return F.array(*(distance(_shares(name), r) for r in known[name])).cast("array<double>")
 
     limits = F.array(*(F.lit(MAX_WORD_SHARE * uncommon_distance(r)) for r in known["common"])).cast("array<double>")
-    failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
     chars = F.aggregate("classes", F.lit(0), lambda a, x: a + x)
     far = ((chars >= MIN_CHARS) & (F.col("class_distance") > MAX_CLASS_DISTANCE)) | (
         (F.col("n_words") >= MIN_JUDGED_WORDS) & (F.array_min(F.zip_with("word_gaps", limits, lambda gap, limit: gap - limit)) > 0)
@@ -135,5 +147,5 @@ def quality_verdicts(docs: DataFrame) -> DataFrame:
         rows.withColumns({"class_distance": F.array_min(gaps("classes")), "word_gaps": gaps("common")})
         .withColumns({"word_distance": F.array_min("word_gaps"), "base_failed": failed})
         .withColumn("kept", ~F.col("base_failed") & ~F.coalesce(far, F.lit(False)))
-        .drop("lang", "classes", "common", "word_gaps")
+        .drop("lang", "classes", "common", "sample", "word_gaps")
     )

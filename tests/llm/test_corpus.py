@@ -114,6 +114,18 @@ def test_long_texts_without_common_words_are_rejected(spark):
     assert [i for i, r in got.items() if not r["kept"]] == [20]
 
 
+def test_repeated_junk_does_not_become_the_reference(spark):
+    """All texts are made up: prose, copies of one junk text, and near copies of it with one other word."""
+    junk = [f"#{rng.randrange(10**6)}%{rng.randrange(10**6)}" for _ in range(120)]
+    near = [" ".join([*junk[:k], f"@{k}", *junk[k + 1 :]]) for k in range(40)]
+    words = ["river", "stone", "morning", "walks", "field", "bright", "letter", "winter", "garden", "paper", "window"]
+    texts = [made_up_prose(words) for _ in range(40)] + [" ".join(junk)] * 60 + near
+    docs = spark.createDataFrame([(i, t, "en") for i, t in enumerate(texts)], "doc_id long, text string, lang string")
+    got = by_id(quality_rules.quality_verdicts(docs))
+    assert not any(r["base_failed"] for r in got.values())
+    assert {i for i, r in got.items() if r["kept"]} == set(range(40))
+
+
 def test_secrets_are_found_and_masked(docs):
     got = {i: [(s["kind"], s["start"], s["end"]) for s in r["spans"]] for i, r in by_id(secret_scan.find_secrets(docs)).items()}
     at = {t: 3 * i for i, t in enumerate(TEXTS)}
