@@ -1,12 +1,15 @@
 """Secrets in documents, in built-in Spark functions alone.
 
 Three kinds have a known form: assignments (`password = ...`), access keys and long hex strings.
-Beyond these, long tokens that mix letters and digits are tested for randomness. Each token's
-encoding is inferred from its characters (hex, base32, base36 or base64); a chi-squared test of
-uniform use of that alphabet, a runs test and a test of serial correlation then look for order.
+Beyond these, long tokens that mix letters and digits, or both cases of letters, are tested for
+randomness. Each token's encoding is inferred from its characters (hex, base32, base36, base64 or
+letters); a chi-squared test of uniform use of that alphabet, a runs test and a test of serial
+correlation then look for order. Without digits, a token must also use both cases about equally
+often, which long words and names do not.
 Tokens in which they find order are ordinary names; the others are secrets. A Benjamini-Hochberg
 procedure over all tokens of similar length bounds the share of true secrets among those dropped
-as ordinary, so the many short tokens do not set the level for the few long ones.
+as ordinary, so the many short tokens do not set the level for the few long ones, nor words that
+for tokens with digits.
 """
 
 from __future__ import annotations
@@ -30,6 +33,8 @@ ALPHABETS = [
     ("^[A-Z2-7]+$", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"),
     ("^[0-9a-z]+$", "0123456789abcdefghijklmnopqrstuvwxyz"),
     ("^[0-9A-Z]+$", "0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZ"),
+    ("^[A-Za-z]+$", "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz"),
+    ("^[A-Za-z+/_-]+$", "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz+/"),
     ("", "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/"),
 ]
 FALSE_SHARE = 0.05
@@ -89,12 +94,16 @@ def randomness(tokens: DataFrame) -> DataFrame:
     uneven = (F.col("squares") * m / n - n - (m - 1)) / F.sqrt(2 * (m - 1) * (1 - 1 / n))
     spread = F.sqrt(F.greatest((runs - 1) * (runs - 2) / (n - 1), F.lit(1e-6)))
     serial = F.col("lagged") / ((m * m - 1) / 12) / F.sqrt(n - 1)
+    upper, lower = (F.length(F.regexp_replace("value", f"[^{case}]+", "")) for case in ("A-Z", "a-z"))
+    lettered = ~F.col("value").rlike("[0-9]")
     tails = [
         F.when(uneven > 0, _normal_tail(uneven) / 2).otherwise(0.5),
         _normal_tail(F.abs(F.col("changes") + 1 - runs) / spread),
         _normal_tail(F.abs(serial)),
+        F.when(lettered, _normal_tail(F.abs(upper - lower) / F.sqrt(F.greatest(upper + lower, F.lit(1))))).otherwise(1.0),
     ]
-    return rows.withColumn("p_value", F.least(F.lit(1.0), 3 * F.least(*tails))).select(*tokens.columns, "p_value")
+    tests = F.when(lettered, 4).otherwise(3)
+    return rows.withColumn("p_value", F.least(F.lit(1.0), tests * F.least(*tails))).select(*tokens.columns, "p_value")
 
 
 def ordinary_levels(judged: DataFrame) -> DataFrame:
@@ -124,15 +133,15 @@ def find_secrets(docs: DataFrame) -> DataFrame:
         _matches("random", len(KINDS), RANDOM, 0, 20).alias("random"),
     )
     rows = written(rows.select("doc_id", known.alias("known"), "random"), "secret-spans")
-    mixed = F.col("value").rlike("[0-9]") & F.col("value").rlike("[A-Za-z]")
+    digits, upper, lower = (F.col("value").rlike(x) for x in ("[0-9]", "[A-Z]", "[a-z]"))
     tokens = (
         rows.where(F.size("random") > 0)
         .select("doc_id", "known", F.explode("random").alias("span"))
         .where(~F.exists("known", lambda k: (k.start < F.col("span.end")) & (k.end > F.col("span.start"))))
         .select("doc_id", "span", F.col("span.value").alias("value"))
-        .where(mixed)
+        .where((digits & (upper | lower)) | (upper & lower))
     )
-    length_class = sum((F.length("value") > top).cast("int") for top in LENGTHS)
+    length_class = sum((F.length("value") > top).cast("int") for top in LENGTHS) + F.when(digits, 0).otherwise(len(LENGTHS) + 1)
     judged = written(randomness(tokens).withColumn("length_class", length_class), "secret-tokens")
     secret = judged.join(ordinary_levels(judged), "length_class", "left").where("level IS NULL OR p_value > level")
     added = secret.groupBy("doc_id").agg(F.collect_list("span").alias("added"))

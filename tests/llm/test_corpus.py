@@ -5,6 +5,7 @@ import hashlib
 import os
 import random
 import re
+import string
 import zlib
 from collections import Counter
 
@@ -139,6 +140,19 @@ def test_secrets_are_found_and_masked(docs):
     assert masked[at[PROSE]]["text"] == PROSE and masked[0]["text"] is None and masked[0]["key"] == 3
 
 
+def test_random_letters_are_secrets_and_long_words_are_not(spark):
+    """The keys are made up for the test; a few of them may look ordered by chance."""
+    keys = ["".join(rng.choices(string.ascii_letters, k=k)) for k in range(20, 60)]
+    words = [
+        "Donaudampfschifffahrtsgesellschaft", "Geschwindigkeitsbegrenzung", "Anticonstitutionnellement", "Electroencefalografista",
+        "Jean-Baptiste-Emmanuel", "AbstractSingletonProxyFactoryBean", "getElementsByTagNameAndClass", "/Users/Shared/Documents",
+        "counterrevolutionaries", "INTERNATIONALIZATION",
+    ]
+    docs = spark.createDataFrame([(i, f"see {t} here") for i, t in enumerate(keys + words)], "doc_id long, text string")
+    found = {i for i, r in by_id(secret_scan.find_secrets(docs)).items() if r["spans"]}
+    assert len(found) >= 0.9 * len(keys) and max(found) < len(keys)
+
+
 def test_tokens_match_the_tokenizer(docs, spec):
     tokenizer = bpe.Tokenizer.from_str(spec)
     got, plain = by_id(bpe.round_trip(docs, spec)), by_id(bpe.encode(docs, spec))
