@@ -13,6 +13,7 @@ import numpy as np
 import pytest
 import xxhash
 
+import corpus_pipeline
 from barsmith.llm import bpe, classifier, embeddings, packing, quality_rules, secret_scan, sharding, simhash, toxicity, warc
 
 rng = random.Random(5)
@@ -278,3 +279,16 @@ def test_classifiers_separate_held_out_texts(spark):
     assert toxic[600]["score"] < 0.7 and 0 <= good[600]["score"] <= 1
     assert {r["score"] for r in toxicity.toxicity_scores(docs, known.limit(0)).collect()} == {0.0}
     assert {r["score"] for r in classifier.quality_scores(docs, known.limit(0)).collect()} == {0.5}
+
+
+def test_documents_without_id_pass_the_stages(spark, workdir):
+    """Made-up texts, all but the first without doc_id: two clean ones, one of them with an invented key, and a short one."""
+    words = [a + b for a in ("river", "stone", "bri", "morn", "wal", "fie") for b in ("ly", "ing", "ed", "s", "ton", "er", "ness")]
+    texts = [made_up_prose(words), made_up_prose(words), f"{made_up_prose(words)} {ACCESS}", "too short"]
+    rows = [(None if i else 1, t, "en", len(t)) for i, t in enumerate(texts)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, n_chars long")
+    spark.createDataFrame([(1, 1)], "doc_id long, quality int").write.parquet(f"{workdir}/labels.parquet")
+    for _, stage in corpus_pipeline.STAGES[:4]:
+        docs = stage(spark, docs, workdir)
+    got = {(r["doc_id"], r["text"]) for r in docs.collect()}
+    assert got == {(1, texts[0]), (None, texts[1]), (None, texts[2].replace(ACCESS, "[SECRET]"))}
