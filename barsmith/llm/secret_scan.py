@@ -144,7 +144,7 @@ def find_secrets(docs: DataFrame) -> DataFrame:
     length_class = sum((F.length("value") > top).cast("int") for top in LENGTHS) + F.when(digits, 0).otherwise(len(LENGTHS) + 1)
     judged = written(randomness(tokens).withColumn("length_class", length_class), "secret-tokens")
     secret = judged.join(ordinary_levels(judged), "length_class", "left").where("level IS NULL OR p_value > level")
-    added = secret.groupBy("doc_id").agg(F.collect_list("span").alias("added"))
+    added = secret.groupBy("doc_id").agg(F.collect_set("span").alias("added"))
     spans = F.array_sort(F.concat("known", F.coalesce("added", F.array().cast(SPANS))))
     shown = F.transform(spans, lambda s: F.struct(s.start.alias("start"), s.rank.alias("rank"), s.end.alias("end"), s.kind.alias("kind")))
     return rows.join(added, "doc_id", "left").select("doc_id", shown.alias("spans"))
@@ -153,7 +153,7 @@ def find_secrets(docs: DataFrame) -> DataFrame:
 def mask_secrets(docs: DataFrame) -> DataFrame:
     """The documents with every secret replaced by a mask; all columns, and texts without secrets, stay."""
     found = find_secrets(docs.select("doc_id", "text")).where(F.size("spans") > 0)
-    found = found.select(F.col("doc_id").alias("_doc"), F.col("spans").alias("_spans"))
+    found = found.select(F.col("doc_id").alias("_doc"), F.col("spans").alias("_spans")).dropDuplicates(["_doc"])
 
     def step(a: Column, s: Column) -> Column:
         before = F.substring(F.col("text"), a.at + 1, s.start - a.at)

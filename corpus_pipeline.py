@@ -44,10 +44,10 @@ def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps the document with the smallest doc_id of each group."""
+    """Keeps the document with the smallest doc_id of each group, and one row of it if it is repeated."""
     docs = identified(docs)
     groups = simhash.near_duplicates(docs)
-    return named(docs.join(groups.where("doc_id = component_id"), "doc_id", "left_semi"))
+    return named(docs.join(groups.where("doc_id = component_id"), "doc_id", "left_semi").dropDuplicates(["doc_id"]))
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

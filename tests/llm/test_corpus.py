@@ -292,3 +292,12 @@ def test_documents_without_id_pass_the_stages(spark, workdir):
         docs = stage(spark, docs, workdir)
     got = {(r["doc_id"], r["text"]) for r in docs.collect()}
     assert got == {(1, texts[0]), (None, texts[1]), (None, texts[2].replace(ACCESS, "[SECRET]"))}
+
+
+def test_repeated_rows_are_masked_once_and_dropped(spark, workdir):
+    """The key is made up."""
+    text = f"{PROSE} {ACCESS}"
+    docs = spark.createDataFrame([(7, text, len(text))] * 3, "doc_id long, text string, n_chars long")
+    masked = corpus_pipeline.mask_secrets(spark, docs, workdir).collect()
+    assert [r["text"] for r in masked] == [f"{PROSE} [SECRET]"] * 3
+    assert corpus_pipeline.drop_near_duplicates(spark, docs, workdir).count() == 1
