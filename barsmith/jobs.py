@@ -9,8 +9,10 @@ return the table read back, so the landed inputs are never modified.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from barsmith import schema as S
 from barsmith.operators import planning as P
@@ -18,6 +20,7 @@ from barsmith.operators import quality as Q
 from barsmith.plans import ingest as I
 from barsmith.session import checkpoint_root, new_run_dir
 from barsmith.sources import tables as T
+from barsmith.sources.ledger import CoverageLedger
 from barsmith.sources.store import BarStore
 
 FLOOR = S.DEFAULT_FLOOR
@@ -127,14 +130,32 @@ def ingest_market_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def ingest_into(spark: SparkSession, tables_dir: str, store_path: str) -> DataFrame:
+def ingest_into(
+    spark: SparkSession, tables_dir: str, store_path: str, floor: dt.date = FLOOR, end: dt.date | None = None
+) -> DataFrame:
     """One ingest run into the lasting store at ``store_path``, which is created if there is none.
 
+    Loads bars with ``floor <= date < end``; ``end`` is today (UTC) by default, whose bars are not final yet.
+    What the source covers is remembered in a ledger beside the store, so a run plans from new downloads only.
     Returns the run's report; raises an error that names the first failing rule.
     """
+    end = end or dt.datetime.now(dt.timezone.utc).date()
     run = new_run_dir(spark, "ingest-into")
     feed, universe = T.read_bar_feed(spark, tables_dir), T.read_universe(spark, tables_dir)
-    return I.run_ingest(spark, feed, universe, BarStore(spark, store_path), f"{run}/run")
+    ledger = CoverageLedger(spark, f"{store_path.rstrip('/')}.coverage")
+    ledger.update(feed)
+    firsts = ledger.coverage(floor, end)
+    return I.run_ingest(spark, feed, universe, BarStore(spark, store_path), f"{run}/run", floor, end, firsts)
+
+
+def source_coverage_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What the source covered per ticker on every 1 February of 2021 to 2027, from one ledger updated on those days."""
+    ledger, feed = CoverageLedger(spark, f"{new_run_dir(spark, 'coverage')}/ledger"), T.read_bar_feed(spark, tables_dir)
+    runs = []
+    for year in range(FLOOR.year + 1, END.year + 1):
+        ledger.update(feed, dt.datetime(year, 2, 1, tzinfo=dt.timezone.utc))
+        runs.append(ledger.coverage(FLOOR, END).select(F.lit(dt.date(year, 2, 1)).alias("run_date"), "*"))
+    return reduce(DataFrame.unionByName, runs)
 
 
 def ingest_rerun(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -201,25 +222,30 @@ def repartition_stored_by_year(spark: SparkSession, tables_dir: str) -> DataFram
 # --- quote panels ------------------------------------------------------------
 
 
+def _panel_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from barsmith.operators.transform import read_panels
+
+    return read_panels(spark, T.table_path(tables_dir, "quote_panel"))
+
+
 def transform_quote_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from barsmith.operators.transform import transform_quote_panel as run
+    from barsmith.operators.transform import clean_panel_rows
 
-    return run(T.read_quote_panel(spark, tables_dir))
+    return clean_panel_rows(_panel_rows(spark, tables_dir))
 
 
 def panel_batch_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from barsmith.operators.transform import panel_batch_summary as run
+    from barsmith.operators.transform import summarize_panel_rows
 
-    return run(T.read_quote_panel(spark, tables_dir))
+    return summarize_panel_rows(_panel_rows(spark, tables_dir))
 
 
 def load_quote_panels(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from barsmith.plans.panels import PanelLoadFailed
-    from barsmith.plans.panels import load_quote_panels as run
+    from barsmith.plans.panels import PanelLoadFailed, load_panel_rows
 
     store, _ = _store_copy(spark, tables_dir, "panels")
     try:
-        return run(spark, T.read_quote_panel(spark, tables_dir), store)
+        return load_panel_rows(spark, _panel_rows(spark, tables_dir), store)
     except PanelLoadFailed as failed:
         return failed.report
 
@@ -681,9 +707,7 @@ def dq_nonpositive_adj_close(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def wide_to_long(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quote panels in long layout, all-missing rows kept, before any cleaning."""
-    from barsmith.operators.transform import wide_to_long as run
-
-    return run(T.read_quote_panel(spark, tables_dir))
+    return _panel_rows(spark, tables_dir)
 
 
 def drop_incomplete(spark: SparkSession, tables_dir: str) -> DataFrame:

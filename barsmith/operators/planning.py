@@ -135,7 +135,16 @@ def plan_start_dates(
     ``stored`` is None when the target table does not exist; every ticker is
     then ``new``.
     """
-    starts = source_start_dates(feed, universe, floor, end)
+    return plan_from_starts(source_start_dates(feed, universe, floor, end), stored, floor)
+
+
+def known_starts(firsts: DataFrame, universe: DataFrame) -> DataFrame:
+    """The result of :func:`source_start_dates` from (ticker, source_min_date) rows that are already known."""
+    return universe_entries(universe).join(firsts.select("ticker", "source_min_date"), "ticker", "left")
+
+
+def plan_from_starts(starts: DataFrame, stored: DataFrame | None, floor: dt.date = S.DEFAULT_FLOOR) -> DataFrame:
+    """:func:`plan_start_dates` from the first source date of every universe ticker."""
     if stored is None:
         cov = starts.select(
             "ticker",

@@ -1,15 +1,22 @@
 """Wide vendor quote panels to the typed long bar table.
 
 A panel row holds one download's date with a column ``<field>__<suffix>`` per
-field and ticker.  Reshaping builds one struct per ticker from the columns
-already in the input and ``inline``s them: a narrow, per-row operation with no
-shuffle.  (SQL ``UNPIVOT`` would drop all-missing rows by default, which would
-understate the incomplete-row counts.)
+field and ticker.  With thousands of tickers, a plan that names every column takes
+minutes to make.  Landed panels are therefore read as files and reshaped column by column
+in Arrow batches (:func:`read_panels`): the plan is the same for any number of tickers.
+
+A panel that is already a DataFrame is reshaped by :func:`wide_to_long`, which
+``inline``s one struct per ticker.  (SQL ``UNPIVOT`` would drop all-missing rows by
+default, which would understate the incomplete-row counts.)
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barsmith import schema as S
@@ -17,14 +24,19 @@ from barsmith.functions.columns import any_missing
 from barsmith.operators.planning import clean_batch
 
 
+LONG_SCHEMA = "fetch_id bigint, fetched_at timestamp, date date, ticker string, " + ", ".join(f"{f} double" for f in S.PANEL_FIELDS)
+# Long rows that a task reshapes at once, at most.
+BATCH_ROWS = 1 << 16
+
+
+def column_suffixes(columns: list[str]) -> list[str]:
+    """The ticker suffixes that column names hold, each once, in order."""
+    parts = [name.split("__", 1) for name in columns if "__" in name]
+    return list(dict.fromkeys(suffix for field, suffix in parts if field in S.PANEL_FIELDS))
+
+
 def panel_suffixes(panel: DataFrame) -> list[str]:
-    seen: list[str] = []
-    for name in panel.columns:
-        if "__" in name:
-            field, suffix = name.split("__", 1)
-            if field in S.PANEL_FIELDS and suffix not in seen:
-                seen.append(suffix)
-    return seen
+    return column_suffixes(panel.columns)
 
 
 def suffix_ticker(suffix: str) -> str:
@@ -48,14 +60,59 @@ def wide_to_long(panel: DataFrame, keep: list[str] | None = None) -> DataFrame:
     return panel.select(*keep, F.inline(F.array(*structs)))
 
 
-def transform_quote_panel(panel: DataFrame) -> DataFrame:
-    """Reshape, drop incomplete rows, round prices; a kept fractional volume fails the job."""
-    long = wide_to_long(panel, ["fetch_id", "date"])
+def reshaped(panel: pa.Table) -> Iterator[pa.RecordBatch]:
+    """The long rows of a wide table; a field that a ticker lacks is null."""
+    suffixes, fixed = column_suffixes(panel.column_names), {"fetch_id": pa.int64(), "fetched_at": pa.timestamp("us", "UTC"), "date": pa.date32()}
+    for top in range(0, panel.num_rows, BATCH_ROWS):
+        rows = dict(zip(panel.column_names, panel.slice(top, BATCH_ROWS).columns, strict=True))
+        n = len(rows["date"])
+        at_once, missing = max(1, BATCH_ROWS // n), pa.chunked_array([pa.nulls(n, pa.float64())])
+        keys = {name: rows[name].cast(kind).combine_chunks() for name, kind in fixed.items()}
+        for k in range(0, len(suffixes), at_once):
+            some = suffixes[k : k + at_once]
+            columns = {name: pa.concat_arrays([key] * len(some)) for name, key in keys.items()}
+            columns["ticker"] = pa.concat_arrays([pa.repeat(suffix_ticker(s), n) for s in some])
+            for field in S.PANEL_FIELDS:
+                values = [rows.get(f"{field}__{s}", missing) for s in some]
+                columns[field] = pa.concat_arrays([v.cast(pa.float64()).combine_chunks() for v in values])
+            yield pa.RecordBatch.from_pydict(columns)
+
+
+def read_panels(spark: SparkSession, path: str) -> DataFrame:
+    """Long rows of the landed panel files at ``path``: one per panel row and ticker, all-missing ones kept.
+
+    A file holds downloads of one ticker group, so a task can hold it whole; its row groups are
+    reshaped one at a time.  Files may name different tickers.
+    """
+
+    def reshape(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for content in batch.column("content"):
+                file = pq.ParquetFile(pa.BufferReader(content.as_buffer()))
+                for group in range(file.num_row_groups):
+                    yield from reshaped(file.read_row_group(group))
+
+    files = spark.read.format("binaryFile").load(path).where(F.col("path").endswith(".parquet")).select("content")
+    return files.mapInArrow(reshape, LONG_SCHEMA)
+
+
+def clean_panel_rows(long: DataFrame) -> DataFrame:
+    """Long panel rows without the incomplete ones, prices rounded; a kept fractional volume fails the job."""
     return clean_batch(long, extra=["fetch_id"], strict_volume=True)
 
 
+def transform_quote_panel(panel: DataFrame) -> DataFrame:
+    """:func:`clean_panel_rows` of a wide panel that is a DataFrame."""
+    return clean_panel_rows(wide_to_long(panel, ["fetch_id", "date"]))
+
+
 def panel_batch_summary(panel: DataFrame) -> DataFrame:
-    long = wide_to_long(panel, ["fetch_id", "date"])
+    """:func:`summarize_panel_rows` of a wide panel that is a DataFrame."""
+    return summarize_panel_rows(wide_to_long(panel, ["fetch_id", "date"]))
+
+
+def summarize_panel_rows(long: DataFrame) -> DataFrame:
+    """Per download: long rows, incomplete and kept ones, and tickers kept."""
     incomplete = any_missing(long.schema, S.PANEL_FIELDS)
     return long.groupBy("fetch_id").agg(
         F.count(F.lit(1)).alias("long_rows"),

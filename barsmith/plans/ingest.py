@@ -84,15 +84,20 @@ def run_ingest(
     run_dir: str,
     floor: dt.date = S.DEFAULT_FLOOR,
     end: dt.date = S.DEFAULT_END,
+    firsts: DataFrame | None = None,
 ) -> DataFrame:
     """Run the whole incremental ingest; return the per-group report.
 
+    ``firsts`` gives each ticker's first covered source date (ticker, source_min_date) between
+    ``floor`` and ``end``, as a coverage ledger knows it; without it the feed is searched for them.
+
     Raises :class:`IngestFailed` (carrying the report) naming the first failing
     rule when a group fails; groups ordered before it are loaded first.
     """
     checkpoint_root(spark)
     stored = store.read() if store.exists() else None
-    plan = record_plan(spark, P.plan_start_dates(feed, universe, stored, floor, end), f"{run_dir}/plan")
+    starts = P.source_start_dates(feed, universe, floor, end) if firsts is None else P.known_starts(firsts, universe)
+    plan = record_plan(spark, P.plan_from_starts(starts, stored, floor), f"{run_dir}/plan")
     groups = P.extraction_groups(plan).select("start_date", "first_pos", "n_tickers")
 
     batch = extract_clean_batch(feed, plan, end, strict_volume=False).checkpoint(eager=True)

@@ -2,8 +2,8 @@
 
 Plain Parquet has no MERGE, so a merge replaces the years that hold a changed
 key: stored rows of other keys plus the batch rows, all of them or none (see
-``BarStore.replace_years``).  Batch rows that equal the stored ones are left out
-first, so years in which nothing changed are never rewritten.
+``BarStore.replace_years``).  Batch rows whose key has one stored row that equals them are
+left out first, so years in which nothing changed are never rewritten.
 """
 
 from __future__ import annotations
@@ -45,6 +45,8 @@ def merge_bars(spark: SparkSession, batch: DataFrame, store: BarStore) -> MergeC
         raise DuplicateBatchKeys(f"batch repeats key {dup[0]['date']}/{dup[0]['ticker']}; nothing written")
     touched = [r[0] for r in batch.select(F.year("date")).distinct().collect()]
     stored = store.read(with_year=True).where(F.col("year").isin(touched)).drop("year")
+    # A key with several stored rows, equal or not, is replaced by its one batch row.
+    stored = stored.groupBy(*S.KEY).agg(F.count("*").alias("n"), *[F.first(c).alias(c) for c in S.BAR_COLS[2:]]).where("n = 1")
     same = [F.col(f"new.{c}").eqNullSafe(F.col(f"old.{c}")) for c in S.BAR_COLS]
     batch = batch.alias("new").join(stored.alias("old"), same, "left_anti").checkpoint(eager=True)
     years = sorted(r[0] for r in batch.select(F.year("date")).distinct().collect())

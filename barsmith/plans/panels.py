@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from barsmith import schema as S
 from barsmith.operators.planning import clean_batch, new_rows
 from barsmith.operators.quality import ValidationError, failure_message, rule_counts
-from barsmith.operators.transform import panel_tickers, wide_to_long
+from barsmith.operators.transform import wide_to_long
 from barsmith.session import checkpoint_root
 from barsmith.sources.store import BarStore
 
@@ -38,20 +38,25 @@ def earliest_version_per_key(rows: DataFrame) -> DataFrame:
 
 
 def load_quote_panels(spark: SparkSession, panel: DataFrame, store: BarStore) -> DataFrame:
-    """Validate and load every download; return the per-download report or raise.
+    """:func:`load_panel_rows` of a wide panel that is a DataFrame."""
+    return load_panel_rows(spark, wide_to_long(panel), store)
+
+
+def load_panel_rows(spark: SparkSession, long: DataFrame, store: BarStore) -> DataFrame:
+    """Validate and load every download of long panel rows; return the per-download report or raise.
+
+    A download must bring a complete bar of every ticker that its panel names.
 
     Only the position of the first failing download reaches the driver; the
     per-download report is built in Spark, so its size never matters.
     """
     checkpoint_root(spark)
-    tickers = panel_tickers(panel)
-    long = wide_to_long(panel, ["fetch_id", "fetched_at", "date"])
     batch = clean_batch(long, extra=["fetch_id", "fetched_at"]).checkpoint(eager=True)
-    downloads = panel.groupBy("fetch_id").agg(F.max("fetched_at").alias("fetched_at"))
-    expected = downloads.select("fetch_id", F.explode(F.array(*[F.lit(t) for t in tickers])).alias("ticker"))
+    expected = long.groupBy("fetch_id", "ticker").agg(F.max("fetched_at").alias("fetched_at")).checkpoint(eager=True)
+    downloads = expected.groupBy("fetch_id").agg(F.max("fetched_at").alias("fetched_at"))
     verdict = (
         downloads.join(
-            rule_counts(batch.drop("fetched_at"), expected, ["fetch_id"]).select(
+            rule_counts(batch.drop("fetched_at"), expected.drop("fetched_at"), ["fetch_id"]).select(
                 "fetch_id", "rows", "failed_rule", "missing_tickers"
             ),
             "fetch_id",

@@ -31,7 +31,7 @@ def scheduled_run(
     n_left_out = universe_entries(listed).count() - universe_entries(delivered).count()
     failed_rule = None
     try:
-        report = run_ingest(spark, feed, delivered, store, run_dir, end=end)
+        report = run_ingest(spark, feed, delivered, store, run_dir, end=end, firsts=starts.where(F.col("source_min_date") < F.lit(end)))
     except IngestFailed as failed:  # the groups before the failing one are stored; the next run goes on from there
         report, failed_rule = failed.report, failed.rule
     groups, loaded, rows_new = report.agg(

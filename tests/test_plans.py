@@ -10,7 +10,7 @@ PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "
 CORE = [
     "plan_start_dates", "extract_window", "standardize_feed", "new_rows", "validate_bars", "fetch_validation",
     "dq_violation_rows", "restated_bars", "coverage_holes", "daily_returns", "max_drawdown", "rolling_beta",
-    "econ_point_in_time", "portfolio_daily_value", "transform_quote_panel",
+    "econ_point_in_time", "portfolio_daily_value",
 ]
 
 

@@ -67,6 +67,14 @@ def test_merge_replaces_inserts_and_is_idempotent(spark, workdir):
     assert sorted(os.listdir(f"{workdir}/t/year=2019")) == untouched
 
 
+def test_merge_leaves_one_row_where_stored_rows_repeat_a_key(spark, workdir):
+    store = BarStore(spark, f"{workdir}/stored")
+    same, other = bar(D(2024, 1, 2), "AA", 10.0), bar(D(2024, 1, 3), "AA", 11.0)
+    store.create(bars(spark, [same, same, other, bar(D(2024, 1, 3), "AA", 12.0)]))
+    merge_bars(spark, bars(spark, [same, other]), store)
+    assert sorted(tuple(r) for r in store.read().collect()) == [same, other]
+
+
 def test_merge_rejects_repeated_batch_keys(spark, workdir):
     store = BarStore(spark, f"{workdir}/t")
     store.create(bars(spark, [bar(D(2021, 1, 4), "SPY")]))

@@ -1,14 +1,20 @@
 """Wide panels to long bars, cleaning, rounding and whole volumes."""
 
 import datetime as dt
+import math
+import re
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from barsmith.functions.columns import round6
 from barsmith.operators.planning import clean_batch
-from barsmith.operators.transform import panel_batch_summary, transform_quote_panel, wide_to_long
+from barsmith.operators.transform import panel_batch_summary, read_panels, transform_quote_panel, wide_to_long
+from barsmith.schema import PANEL_FIELDS
 from barsmith.sources.tables import panel_schema, read_quote_panel
 
 
@@ -36,6 +42,26 @@ def test_files_with_different_tickers_lose_none(spark, workdir):
     assert sorted((r["fetch_id"], r["ticker"]) for r in long.collect()) == [(1, "AA"), (2, "AA"), (2, "BB")]
 
 
+def test_landed_panels_of_any_width_are_reshaped(spark, workdir):
+    at = dt.datetime(2024, 3, 1, tzinfo=dt.timezone.utc)
+
+    def land(n):
+        """Three days of n tickers; made up for the test."""
+        days = [dt.date(2024, 2, d) for d in (27, 28, 29)]
+        columns = {"fetch_id": [7] * 3, "fetched_at": [at.replace(tzinfo=None)] * 3, "date": days}
+        columns |= {f"{field}__t{i}": [i + 1.0, float("nan"), None] for i in range(n) for field in PANEL_FIELDS}
+        pq.write_table(pa.table(columns), f"{workdir}/{n}.parquet")
+        return read_panels(spark, f"{workdir}/{n}.parquet")
+
+    long = land(5000)
+    sums = long.groupBy("date").agg(F.count("*"), F.count_distinct("ticker"), F.sum("close"), F.count("volume")).orderBy("date").collect()
+    assert [tuple(r)[1:3] for r in sums] == [(5000, 5000)] * 3
+    assert sums[0][3] == 5000 * 5001 / 2 and math.isnan(sums[1][3]) and sums[2][3] is None
+    assert long.where("ticker = 'T41' AND close = 42.0").first()["fetched_at"].replace(tzinfo=dt.timezone.utc) == at
+    plans = [re.sub(r"#\d+|\S*parquet|plan_id=\d+", "", p._jdf.queryExecution().toString()) for p in (land(2), long)]
+    assert len(plans[0]) == len(plans[1])
+
+
 def test_dotted_ticker_survives_reshape(spark):
     rows = [(1, dt.datetime(2020, 2, 1), dt.date(2020, 1, 2), *([10.0] * 5), 5.0)]
     out = wide_to_long(panel(spark, ["brk_b"], rows)).collect()
