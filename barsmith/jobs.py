@@ -18,7 +18,7 @@ from barsmith import schema as S
 from barsmith.operators import planning as P
 from barsmith.operators import quality as Q
 from barsmith.plans import ingest as I
-from barsmith.session import checkpoint_root, new_run_dir
+from barsmith.session import checkpoint_root, counted_checkpoint, new_run_dir
 from barsmith.sources import tables as T
 from barsmith.sources.ledger import CoverageLedger
 from barsmith.sources.store import BarStore
@@ -63,6 +63,13 @@ def extraction_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     return P.extraction_groups(plan_start_dates(spark, tables_dir))
 
 
+def merge_extraction_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The planned start-date groups merged into at most four downloads."""
+    from barsmith.operators.windows import merge_extraction_groups as run
+
+    return run(T.read_bar_feed(spark, tables_dir), plan_start_dates(spark, tables_dir))
+
+
 def extract_window(spark: SparkSession, tables_dir: str) -> DataFrame:
     plan = plan_start_dates(spark, tables_dir)
     return P.extract_window(T.read_bar_feed(spark, tables_dir), plan, END).select(*S.FEED_COLS)
@@ -85,10 +92,8 @@ def new_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def load_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows extracted, rows new to the stored table, stored rows before and after."""
-    checkpoint_root(spark)
-    batch = _clean_extraction(spark, tables_dir).checkpoint(eager=True)
+    batch, n_batch = counted_checkpoint(_clean_extraction(spark, tables_dir))
     stored = T.read_stored_prices(spark, tables_dir)
-    n_batch = batch.count()
     n_new = P.new_rows(batch, stored).count()
     n_stored = stored.count()
     return spark.createDataFrame(
@@ -628,6 +633,14 @@ def stream_ingest_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return store.read()
 
 
+def stream_silent_tickers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from barsmith.streaming.silence import ALARM_SCHEMA, watch, write_alarms
+
+    run = new_run_dir(spark, "stream-silence")
+    write_alarms(watch(_feed_stream(spark, tables_dir), T.read_universe(spark, tables_dir)), f"{run}/out", f"{run}/checkpoint")
+    return spark.read.schema(ALARM_SCHEMA).parquet(f"{run}/out")
+
+
 # --- single rules over the landed feed ---------------------------------------
 # Each returns the rows (or keys, or tickers) that break one rule, with the
 # whole feed as the batch and the distinct universe tickers as expected.

@@ -28,7 +28,7 @@ from pyspark.sql import types as T
 from barsmith import schema as S
 from barsmith.operators import planning as P
 from barsmith.operators.quality import ValidationError, failure_message, rule_counts
-from barsmith.session import checkpoint_root
+from barsmith.session import checkpoint_root, counted_checkpoint
 from barsmith.sources.store import BarStore
 
 log = logging.getLogger(__name__)
@@ -220,11 +220,9 @@ def resume_load(
 
 
 def _append_unseen(spark, feed, plan, store: BarStore, end) -> LoadCounts:
-    batch = extract_clean_batch(feed, plan, end, strict_volume=True).drop("start_date").checkpoint(eager=True)
+    batch, batch_rows = counted_checkpoint(extract_clean_batch(feed, plan, end, strict_volume=True).drop("start_date"))
     lo = plan.agg(F.min("start_date")).first()[0]
-    batch_rows = batch.count()
-    fresh = P.new_rows(batch, store.keys(lo)).checkpoint(eager=True) if store.exists() else batch
-    n_new = fresh.count()
+    fresh, n_new = counted_checkpoint(P.new_rows(batch, store.keys(lo))) if store.exists() else (batch, batch_rows)
     if store.exists():
         if n_new:
             store.append(fresh, n_new)

@@ -13,7 +13,8 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -59,6 +60,14 @@ def checkpoint_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir().rstrip("/")
 
 
+def counted_checkpoint(rows: DataFrame) -> tuple[DataFrame, int]:
+    """The rows, checkpointed, and their number, which is observed during that write instead of by another pass."""
+    checkpoint_root(rows.sparkSession)
+    seen = Observation()
+    kept = rows.observe(seen, F.count(F.lit(1)).alias("n")).checkpoint(eager=True)
+    return kept, seen.get["n"]
+
+
 def new_run_dir(spark: SparkSession, label: str) -> str:
     """A fresh, unique folder name for one run's tables, under the checkpoint root; writers create it."""
     root = checkpoint_root(spark)
