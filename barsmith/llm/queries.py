@@ -12,6 +12,7 @@ from barsmith.llm import (
     bpe,
     classifier,
     embeddings,
+    languages,
     packing,
     quality_rules,
     secret_scan,
@@ -103,3 +104,10 @@ def quality_by_document(spark: SparkSession, folder: str) -> DataFrame:
     """Quality of all documents, held out or not."""
     scores = classifier.quality_scores(_table(spark, folder, "documents"), quality_labels(spark, folder))
     return scores.select("doc_id", (_fold(5) == 0).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def language_by_document(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of all documents; a quarter of them is held out from learning."""
+    docs = _table(spark, folder, "documents")
+    found = languages.languages(docs, docs.where(_fold(4) != 2))
+    return found.select("doc_id", (_fold(4) == 2).alias("held_out"), "lang_pred", "score", "n_spans")
