@@ -11,7 +11,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterator
-from zlib import crc32
+from functools import cache
 
 import numpy as np
 import pandas as pd
@@ -38,19 +38,33 @@ CELLS = 1 << 16
 SWITCH, FOREIGN = 8.0, 50.0
 #: A language uses a script that holds at least this share of its letters.
 USED = 0.02
-#: Words remembered with their scores, at most, and the longest one remembered.
-WORDS, LONGEST = 400_000, 40
+#: Words remembered with their scores, about, and words looked up at once, about.
+WORDS, STEP = 400_000, 100_000
 
 
+@cache
 def script(letter: str) -> str:
     code = ord(letter)
     return next((name for first, last, name in SCRIPTS if first <= code <= last), "other")
 
 
-def sequences(word: str) -> list[int]:
-    """Cells of the sequences of one to four letters in a word, its edges marked."""
-    marked = f"<{word.lower()}>"
-    return [crc32(marked[i : i + n].encode("utf-8", "surrogatepass")) % CELLS for n in (1, 2, 3, 4) for i in range(len(marked) - n + 1)]
+def sequences(words: list[str]) -> tuple[np.ndarray, list[np.ndarray]]:
+    """Cells of the sequences of one to four letters in all words, whose edges are marked.
+
+    Gives the place of each word among the letters of all of them, and for every length the cells of the
+    sequences that start at each letter; one that would leave its word has the cell CELLS.
+    """
+    marked = [f"<{w.lower()}>" for w in words]
+    letters = np.frombuffer("".join(marked).encode("utf-32-le", "surrogatepass"), "<u4")
+    sizes = np.fromiter(map(len, marked), np.int64, len(marked))
+    starts = np.cumsum(sizes) - sizes
+    left = np.repeat(starts + sizes, sizes) - np.arange(len(letters))
+    found, hashed = [], np.zeros(len(letters), np.uint32)
+    for n in range(4):
+        hashed = hashed[: len(letters) - n] * np.uint32(1_000_003) + letters[n:]
+        cells = (hashed * np.uint32(2_654_435_769)) // np.uint32((1 << 32) // CELLS)
+        found.append(np.where(left[: len(hashed)] > n, cells, np.uint32(CELLS)))
+    return starts, found
 
 
 class LanguageModel(dict):
@@ -63,38 +77,45 @@ class LanguageModel(dict):
         cells = np.zeros((len(self.languages), CELLS))
         seen, scripts = counts[counts["kind"] == "cell"], counts[counts["kind"] == "script"]
         cells[seen["lang"].map(self.languages.index).to_numpy(int), seen["item"].astype(int).to_numpy()] = seen["n"]
-        self.odds = np.log((cells + 0.5) / (cells.sum(axis=1, keepdims=True) + 0.5 * CELLS)).T
+        odds = np.log((cells + 0.5) / (cells.sum(axis=1, keepdims=True) + 0.5 * CELLS)).T
+        self.odds = np.vstack([odds, np.zeros(len(self.languages))]).astype(np.float32)
         share = scripts.pivot_table(index="item", columns="lang", values="n", aggfunc="sum", fill_value=0).reindex(columns=self.languages, fill_value=0)
         self.uses = {name: (row > 0).to_numpy() for name, row in share.where(share >= USED * share.sum(), 0).iterrows()}
         self.forget()
 
     def forget(self) -> None:
         self.clear()
-        self.scores = np.zeros((1 << 12, len(self.languages)))
+        self.scores = np.zeros((1 << 12, len(self.languages)), np.float32)
         self.letters = np.zeros(1 << 12, np.int64)
         self.used = 0
 
-    def score(self, word: str) -> np.ndarray:
-        """Log-odds of a word per language, against the best one; sequences overlap, so they count a quarter each."""
-        found = self.odds[sequences(word)].sum(axis=0) / 4
-        uses = self.uses.get(script(word[0]))
-        if uses is not None and uses.any():
-            found = found - np.where(uses, 0, FOREIGN)
-        return found - found.max()
-
-    def __missing__(self, word: str) -> int:
-        row = self.used
-        if row == len(self.scores):
-            self.scores = np.concatenate([self.scores, np.zeros_like(self.scores)])
-            self.letters = np.concatenate([self.letters, np.zeros_like(self.letters)])
-        if any(c.isalpha() for c in word):
-            self.scores[row], self.letters[row] = self.score(word), len(word)
-        else:  # numerals such as fractions are no letters
-            self.scores[row], self.letters[row] = 0, 0
-        self.used += 1
-        if len(word) <= LONGEST:
-            self[word] = row
-        return row
+    def score(self, words: list[str]) -> np.ndarray:
+        """Log-odds of words per language, against the best one; sequences overlap, so they count a quarter each."""
+        starts, found = sequences(words)
+        total = self.odds.take(found[0], axis=0)
+        for cells in found[1:]:
+            total[: len(cells)] += self.odds.take(cells, axis=0)
+        total = np.add.reduceat(total, starts) / 4
+        everywhere = np.ones(len(self.languages), bool)
+        uses = np.array([self.uses.get(script(w[0]), everywhere) for w in words])
+        total -= np.where(uses | ~uses.any(axis=1, keepdims=True), 0, FOREIGN)
+        return total - total.max(axis=1, keepdims=True)
+
+    def rows(self, words: list[str]) -> np.ndarray:
+        """The row of each word in `scores` and `letters`; words not met before are scored together."""
+        new = [w for w in set(words) if w not in self]
+        if new:
+            if self.used + len(new) > len(self.scores):
+                more = max(self.used, len(new))
+                self.scores = np.concatenate([self.scores, np.zeros((more, len(self.languages)), np.float32)])
+                self.letters = np.concatenate([self.letters, np.zeros(more, np.int64)])
+            here = slice(self.used, self.used + len(new))
+            # Numerals such as fractions are no letters.
+            self.letters[here] = [len(w) if w[0].isalpha() or any(map(str.isalpha, w)) else 0 for w in new]
+            self.scores[here] = np.where(self.letters[here, None] > 0, self.score(new), 0)
+            self.update(zip(new, range(here.start, here.stop), strict=True))
+            self.used = here.stop
+        return np.fromiter(map(self.__getitem__, words), np.int64, len(words))
 
 
 def label_words(scores: np.ndarray, lengths: np.ndarray, switch: float = SWITCH) -> np.ndarray:
@@ -103,23 +124,30 @@ def label_words(scores: np.ndarray, lengths: np.ndarray, switch: float = SWITCH)
     All texts take their next word at once, longest text first, so a step is one operation on a shrinking table.
     """
     order = np.argsort(-lengths, kind="stable")
-    starts = (np.cumsum(lengths) - lengths)[order]
+    rank = np.empty_like(order)
+    rank[order] = np.arange(len(order))
     active = np.searchsorted(-lengths[order], -np.arange(lengths.max(initial=0)))
-    came = np.zeros(scores.shape, np.int8 if scores.shape[1] < 128 else np.int32)
-    best = np.zeros((len(lengths), scores.shape[1]))
-    own = np.arange(scores.shape[1])
-    for step, n in enumerate(active):
-        now = best[:n]
-        top = now.argmax(axis=1)
-        moved = now[np.arange(n), top] - switch
-        came[starts[:n] + step] = np.where(now >= moved[:, None], own, top[:, None])
-        best[:n] = np.maximum(now, moved[:, None]) + scores[starts[:n] + step]
-    labels, at = np.zeros(len(scores), np.int64), best.argmax(axis=1)
-    for step in range(len(active) - 1, -1, -1):
-        rows = starts[: active[step]] + step
-        labels[rows] = at[: active[step]]
-        at[: active[step]] = came[rows, labels[rows]]
-    return labels
+    first = np.cumsum(active) - active
+    # The n-th words of all texts lie side by side.
+    step = np.arange(len(scores)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+    place = first[step] + np.repeat(rank, lengths) if len(scores) else step
+    dealt = np.empty_like(scores)
+    dealt[place] = scores
+    best, came = np.zeros((len(lengths), scores.shape[1]), scores.dtype), np.empty(len(scores), np.int32)
+    stayed = np.empty(scores.shape, bool)
+    for start, n in zip(first, active, strict=True):
+        now, here = best[:n], slice(start, start + n)
+        came[here] = now.argmax(axis=1)
+        moved = now.max(axis=1, keepdims=True) - switch
+        np.greater_equal(now, moved, out=stayed[here])
+        np.maximum(now, moved, out=now)
+        now += dealt[here]
+    labels, at = np.empty(len(scores), np.int64), best.argmax(axis=1)
+    for start, n in zip(first[::-1], active[::-1], strict=True):
+        here = slice(start, start + n)
+        labels[here] = at[:n]
+        at[:n] = np.where(stayed[here][np.arange(n), at[:n]], at[:n], came[here])
+    return labels[place]
 
 
 def count_sequences(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -128,12 +156,16 @@ def count_sequences(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         found = []
         for lang, texts in batch.groupby("lang")["text"]:
             words = Counter(w for text in texts for w in WORD.findall(text) if w[0].isalpha())
-            cells, scripts = Counter(), Counter()
+            if not words:
+                continue
+            times, scripts = np.fromiter(words.values(), np.int64, len(words)), Counter()
             for word, n in words.items():
                 scripts[script(word[0])] += n * len(word)
-                for cell in sequences(word):
-                    cells[cell] += n
-            found += [(lang, kind, str(item), n) for kind, counts in (("cell", cells), ("script", scripts)) for item, n in counts.items()]
+            starts, parts = sequences(list(words))
+            own = np.repeat(times, np.diff(starts, append=len(parts[0])))
+            cells = sum(np.bincount(cell, own[: len(cell)], CELLS + 1)[:CELLS] for cell in parts).astype(np.int64)
+            found += [(lang, "cell", str(item), int(cells[item])) for item in np.flatnonzero(cells)]
+            found += [(lang, "script", item, n) for item, n in scripts.items()]
         yield pd.DataFrame(found, columns=["lang", "kind", "item", "n"])
 
 
@@ -155,7 +187,7 @@ def learn(labelled: DataFrame, sample: int = SAMPLE) -> LanguageModel | None:
 def spans(text: str, model: LanguageModel) -> list[tuple[int, int, str]]:
     """First and last place (exclusive) of each stretch of a text in one language, and the language."""
     words = list(WORD.finditer(text))
-    rows = np.array([model[w[0]] for w in words], int)
+    rows = model.rows([w[0] for w in words])
     labels = label_words(model.scores[rows], np.array([len(words)])) if words else []
     found: list[tuple[int, int, str]] = []
     for word, label in zip(words, labels, strict=True):
@@ -183,12 +215,15 @@ def languages(docs: DataFrame, labelled: DataFrame, sample: int = SAMPLE) -> Dat
         for texts in batches:
             if known.used > WORDS:
                 known.forget()
-            rows, lengths = [], np.zeros(len(texts), int)
+            rows, lengths, waiting = [], np.zeros(len(texts), int), []
             for k, text in enumerate(texts):
-                found = list(map(known.__getitem__, WORD.findall(text or "")))
+                found = WORD.findall(text or "")
                 lengths[k] = len(found)
-                rows.append(np.array(found, np.int64))
-            words = np.concatenate(rows) if rows else np.empty(0, np.int64)
+                waiting += found
+                if len(waiting) > STEP:
+                    rows.append(known.rows(waiting))
+                    waiting = []
+            words = np.concatenate([*rows, known.rows(waiting)])
             labels, own = label_words(known.scores[words], lengths), np.repeat(np.arange(len(texts)), lengths)
             letters = np.zeros((len(texts), len(known.languages)))
             np.add.at(letters, (own, labels), known.letters[words])
