@@ -19,6 +19,7 @@ from operator import add
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from tokenizers.models import BPE
 from tokenizers.pre_tokenizers import ByteLevel
@@ -104,7 +105,10 @@ class BoundaryEncoder(dict):
 
 
 def map_ids(docs: DataFrame, spec: str, schema: str, rows: Callable[[int, np.ndarray, BoundaryEncoder], Iterator[tuple]]) -> DataFrame:
-    """Rows that a function makes of each document's id and token ids; the tokenizer file's content is sent along."""
+    """Rows that a function makes of each document's place in its batch and token ids, with doc_id for the place.
+
+    The tokenizer file's content is sent along.
+    """
     # A worker process keeps a broadcast value between tasks, and with it the encoder put there.
     held = docs.sparkSession.sparkContext.broadcast({"spec": spec})
     names = [field.split()[0] for field in schema.split(", ")]
@@ -114,10 +118,12 @@ def map_ids(docs: DataFrame, spec: str, schema: str, rows: Callable[[int, np.nda
         if encoder is None:
             encoder = held.value["encoder"] = BoundaryEncoder(held.value["spec"])
         for batch in batches:
-            made = (r for i, t in zip(batch["doc_id"], batch["text"], strict=True) for r in rows(i, encoder.encode(t), encoder))
-            yield pd.DataFrame(made, columns=names)
+            made = pd.DataFrame((r for i, t in enumerate(batch["text"]) for r in rows(i, encoder.encode(t), encoder)), columns=names)
+            ids = pd.array([None if i is None else int(i) for i in batch["doc_id"]], "Int64")
+            yield made.assign(doc_id=ids[made["doc_id"].to_numpy(int)])
 
-    return docs.select("doc_id", "text").mapInPandas(run, schema)
+    # As text, since pandas turns whole numbers beside nulls into floats, which round large ones.
+    return docs.select(F.col("doc_id").cast("string"), "text").mapInPandas(run, schema)
 
 
 def encode(docs: DataFrame, spec: str) -> DataFrame:

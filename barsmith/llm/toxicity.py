@@ -43,9 +43,11 @@ def segments(scores: list[tuple[int, float]]) -> list[tuple[int, int, float]]:
     """All maximal-scoring segments (first word, last word, score), given the words that score.
 
     `scores` has (place, score) of the words with a score of their own, in order; every other word
-    costs COST. Linear in the number of scoring words but for merges, of which there are no more.
+    costs COST. Linear in the number of scoring words: each segment knows the nearest earlier one that
+    starts lower, so those in between are never looked at again.
     """
     found: list[tuple[int, int, float, float]] = []  # first, last, sum before, sum up to its end
+    lower: list[int] = []
     total, last = 0.0, -1
     for place, score in scores:
         total -= COST * (place - last - 1)
@@ -56,14 +58,15 @@ def segments(scores: list[tuple[int, float]]) -> list[tuple[int, int, float]]:
         k = len(found) - 1
         while k >= 0:
             if found[k][2] >= new[2]:  # starts no lower: look further left
-                k -= 1
+                k = lower[k]
             elif found[k][3] >= new[3]:  # the left one ends higher: they stay apart
                 break
             else:
-                new = (found[k][0], new[1], found[k][2], new[3])
-                del found[k:]
-                k = len(found) - 1
+                new, before = (found[k][0], new[1], found[k][2], new[3]), lower[k]
+                del found[k:], lower[k:]
+                k = before
         found.append(new)
+        lower.append(k)
     return [(first, end, high - low) for first, end, low, high in found]
 
 

@@ -32,12 +32,12 @@ PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
 def opened(uri: str) -> tuple[fs.FileSystem, str]:
-    """The file system and path of a URI, or of a plain local path."""
-    parts = urlparse(uri)
+    """The file system and path of a URI, or of a plain local path; Hadoop's name for S3 folders is known, too."""
+    parts = urlparse(uri.replace("s3a://", "s3://", 1) if uri.startswith("s3a://") else uri)
     return (fs.LocalFileSystem(), parts.path) if parts.scheme in ("", "file") else fs.FileSystem.from_uri(uri)
 
 
-def record(page_id: int, url: str | None, html: str | None, refers_to: int | None, date: str) -> bytes:
+def record(page_id: int | None, url: str | None, html: str | None, refers_to: int | None, date: str) -> bytes:
     """One WARC record; a revisit has the HTTP head but no payload."""
     payload = (html or "").encode()
     digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
@@ -45,7 +45,7 @@ def record(page_id: int, url: str | None, html: str | None, refers_to: int | Non
     block = http + payload if refers_to is None else http
     head = {
         "WARC-Type": "response" if refers_to is None else "revisit",
-        "WARC-Record-ID": f"<urn:page:{page_id}>",
+        "WARC-Record-ID": f"<urn:page:{'' if page_id is None else page_id}>",
         "WARC-Date": date,
         "WARC-Target-URI": quote(url, safe="!#$%&'()*+,/:;=?@[]~") if url else None,
         "WARC-Payload-Digest": f"sha1:{digest}",
@@ -123,7 +123,8 @@ def write_archives(pages: DataFrame, folder: str, revisit_bytes: int = 0, date:
     """Writes one record per page into bundles under a shared folder and returns the index.
 
     Of pages with equal payloads of `revisit_bytes` or more, the one with the largest page_id is the
-    response and the others revisit it. A null html is an empty payload; a null url has no target.
+    response and the others revisit it. A null html is an empty payload; a null url has no target; a page
+    with a null page_id is always a response.
     An empty table writes nothing and gives an empty index. Other columns are ignored.
     """
     html = F.coalesce("html", F.lit(""))
@@ -133,6 +134,8 @@ def write_archives(pages: DataFrame, folder: str, revisit_bytes: int = 0, date:
     copies = written(copies.where("copies > 1").select("digest", "first"), "warc-copies")
     rows = pages.select("page_id", "url", "html", F.when(large, digest).alias("digest")).join(copies, "digest", "left")
     rows = rows.select("page_id", "url", "html", F.when(F.col("first") != F.col("page_id"), F.col("first")).alias("refers_to"))
+    # As text, since pandas turns whole numbers beside nulls into floats, which round large ones.
+    rows = rows.withColumns({c: F.col(c).cast("string") for c in ("page_id", "refers_to")})
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         bundle = None
@@ -141,7 +144,8 @@ def write_archives(pages: DataFrame, folder: str, revisit_bytes: int = 0, date:
             index = []
             for page_id, url, text, refers_to in batch.itertuples(index=False):
                 bundle = bundle or Bundle(folder)
-                bundle.add(page_id, record(page_id, url, text, None if pd.isna(refers_to) else int(refers_to), date))
+                page_id, refers_to = (None if pd.isna(i) else int(i) for i in (page_id, refers_to))
+                bundle.add(page_id, record(page_id, url, text, refers_to, date))
                 if len(bundle.held) >= FRAME_BYTES:
                     index += bundle.close_frame()
                     if bundle.at >= BUNDLE_BYTES:
@@ -149,7 +153,7 @@ def write_archives(pages: DataFrame, folder: str, revisit_bytes: int = 0, date:
                         bundle = None
             if bundle:  # a frame ends with the batch, so that its index rows can be passed on
                 index += bundle.close_frame()
-            yield pd.DataFrame(index, columns=names)
+            yield pd.DataFrame({name: pd.array([row[k] for row in index], "string" if name == "bundle" else "Int64") for k, name in enumerate(names)})
         if bundle:
             bundle.close()
 
@@ -176,7 +180,7 @@ def read_archives(index: DataFrame) -> DataFrame:
                         raise ValueError(f"{head['WARC-Record-ID']} in {bundle} is damaged")
                     refers_to = head.get("WARC-Refers-To")
                     found.append((
-                        int(head["WARC-Record-ID"][page]), int(http["Content-Length"]), digest, head["WARC-Type"],
+                        int(head["WARC-Record-ID"][page]) if head["WARC-Record-ID"][page] else None, int(http["Content-Length"]), digest, head["WARC-Type"],
                         int(refers_to[page]) if refers_to else None,
                     ))
                 yield pd.DataFrame({name: pd.Series(c, dtype=kind) for (name, kind), c in zip(COLUMNS.items(), zip(*found), strict=True)})
@@ -184,7 +188,7 @@ def read_archives(index: DataFrame) -> DataFrame:
     return frames.mapInPandas(read, "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long")
 
 
-COLUMNS = {"page_id": "int64", "payload_bytes": "int64", "payload_digest": "object", "record_type": "object", "refers_to": "Int64"}
+COLUMNS = {"page_id": "Int64", "payload_bytes": "int64", "payload_digest": "object", "record_type": "object", "refers_to": "Int64"}
 
 
 def archive(pages: DataFrame) -> DataFrame:

@@ -207,6 +207,30 @@ def test_shards_are_balanced_and_keep_copies_together(spark, docs):
     assert all(sorted(own) == list(range(len(own))) for _, own in rows.groupby("shard")["slot"])
 
 
+def test_equal_texts_that_fit_stay_in_one_shard(spark):
+    copies = [(i, "the same text, " * 20) for i in range(40)]  # a fifth of the bytes of a shard, a third of its rows
+    others = [(100 + i, f"other {i} " * 100) for i in range(330)]
+    rows = sharding.shard(spark.createDataFrame(copies + others, "doc_id long, text string"), 4).toPandas()
+    assert rows[rows["doc_id"] < 100]["shard"].nunique() == 1
+    sizes = rows.groupby("shard")["size"].sum()
+    assert len(sizes) == 4 and sizes.max() < 1.05 * sizes.mean()
+
+
+def test_large_ids_beside_null_ones_stay_exact(spark, spec, workdir):
+    large = 2**60 + 1
+    docs = spark.createDataFrame([(large, "a b c"), (None, "d e"), (large + 2, None)], "doc_id long, text string").coalesce(1)
+    assert {r["doc_id"] for r in packing.pack_documents(docs, spec).collect()} == {large, None, large + 2}
+    pages = [(large, "http://a.example", "same"), (large + 2, None, "same"), (None, None, "same"), (5, None, None)]
+    table = spark.createDataFrame(pages, "page_id long, url string, html string").coalesce(1)
+    got = {r["page_id"]: r["refers_to"] for r in warc.read_archives(warc.write_archives(table, workdir)).collect()}
+    assert got == {large: large + 2, large + 2: None, None: None, 5: None}
+
+
+def test_segments_take_linear_time():
+    apart = [(400 * k, 3.0) for k in range(300_000)]
+    assert len(toxicity.segments(apart)) == len(apart)
+
+
 def test_embedding_links_match_all_pairs(spark):
     noise = np.random.default_rng(3)
     centres = noise.normal(size=(12, 20))
