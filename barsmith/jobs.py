@@ -772,3 +772,59 @@ def unannounced_splits(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def liquidity_screen(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _returns().liquidity_screen(_clean(spark, tables_dir))
+
+
+def _performance():
+    from barsmith.operators import performance
+
+    return performance
+
+
+def inflation_adjusted_returns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _performance().inflation_adjusted_returns(
+        _clean(spark, tables_dir), T.read_corporate_actions(spark, tables_dir), T.read_econ(spark, tables_dir)
+    )
+
+
+def momentum_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _performance().momentum_backtest(_clean_once(spark, tables_dir), T.read_corporate_actions(spark, tables_dir))
+
+
+def money_weighted_return(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _performance().money_weighted_return(
+        T.read_trades(spark, tables_dir), T.read_portfolios(spark, tables_dir), _clean_once(spark, tables_dir),
+        T.read_corporate_actions(spark, tables_dir),
+    )
+
+
+def load_econ_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Yearly loads of economic releases, up to each 1 January from 2021 to 2028, into a store that starts absent."""
+    from barsmith.plans.econ_store import load_releases
+
+    store, econ = f"{new_run_dir(spark, 'econ')}/releases", T.read_econ(spark, tables_dir)
+    return reduce(DataFrame.unionByName, [load_releases(spark, econ, store, dt.date(year, 1, 1)) for year in range(2021, 2029)])
+
+
+def salvage_failed_downloads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Streams the feed into a copy of the stored table, then saves what is sound of the quarantined downloads."""
+    from barsmith.plans.salvage import salvage_downloads
+    from barsmith.streaming.feed_stream import ingest_feed
+
+    store, run = _store_copy(spark, tables_dir, "salvage")
+    ingest_feed(_feed_stream(spark, tables_dir), store, f"{run}/quarantine", f"{run}/checkpoint")
+    quarantined = spark.read.schema(S.FEED_SCHEMA).parquet(f"{run}/quarantine")
+    return salvage_downloads(spark, quarantined, store, f"{run}/faulty")
+
+
+def refresh_price_mart(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Builds the mart, merges restated and new bars into the stored table, and brings the mart up to date."""
+    from barsmith.operators.returns import clean_bars
+    from barsmith.plans.mart import build_price_mart as build
+    from barsmith.plans.mart import refresh_price_mart as run
+    from barsmith.plans.merge import merge_bars
+
+    store, folder = _store_copy(spark, tables_dir, "refresh-mart")
+    universe = T.read_universe(spark, tables_dir)
+    build(spark, _clean_once(spark, tables_dir), store.read(), universe, f"{folder}/mart")
+    merge_bars(spark, _clean_extraction(spark, tables_dir), store)
+    return run(spark, clean_bars(store.read()), store.read(), universe, f"{folder}/mart")

@@ -221,7 +221,8 @@ def hole_refetch_plan(
 def restated_bars(feed: DataFrame, stored: DataFrame) -> DataFrame:
     """Distinct stored rows whose single complete source version differs."""
     fields = ["open", "high", "low", "close", "adj_close", "volume"]
-    src = P.complete_source_bars(feed).select(
+    # Whole keys are left out, so the latest version of the others stays the same.
+    src = P.complete_source_bars(feed.join(stored.select(*S.KEY).distinct(), S.KEY, "left_semi").select(*S.FEED_COLS)).select(
         "date", "ticker", *[round6(c).alias(c) for c in S.PRICE_COLS], F.col("volume").cast("double").alias("volume")
     ).dropDuplicates()
     single = (

@@ -86,7 +86,8 @@ def holdings_asof(valid: DataFrame, clean: DataFrame, probes: DataFrame) -> Data
     w = Window.partitionBy("portfolio_id", "ticker").orderBy("date", "_probe").rowsBetween(Window.unboundedPreceding, 0)
     held = events.withColumn("position", F.sum("net").over(w)).where("_probe")
     value = F.when(F.col("position") != 0, F.col("position") * F.col("close"))
-    return held.join(closes_on(clean, probes), ["ticker", "date"], "left").select(
+    traded = clean.join(firsts.select("ticker").distinct(), "ticker", "left_semi")
+    return held.join(closes_on(traded, probes), ["ticker", "date"], "left").select(
         "portfolio_id", "ticker", "date", "position", "close", value.alias("value")
     )
 

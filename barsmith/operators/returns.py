@@ -43,7 +43,8 @@ def _by_ticker() -> Window:
     return Window.partitionBy("ticker").orderBy("date")
 
 
-def daily_returns(clean: DataFrame) -> DataFrame:
+def daily_returns(clean: DataFrame, *more: str) -> DataFrame:
+    """Return of each bar since the ticker's one before; ``more`` names further columns to keep."""
     w = _by_ticker()
     prev_adj = F.lag("adj_close").over(w)
     return clean.select(
@@ -52,6 +53,7 @@ def daily_returns(clean: DataFrame) -> DataFrame:
         "adj_close",
         F.lag("date").over(w).alias("prev_date"),
         (F.col("adj_close") / prev_adj - 1).alias("ret"),
+        *more,
     )
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from barsmith.operators.returns import daily_returns
+from barsmith.session import checkpoint_root
 
 
 class MartError(RuntimeError):
@@ -42,8 +43,7 @@ def dim_date(clean: DataFrame) -> DataFrame:
 
 
 def fact_price(clean: DataFrame) -> DataFrame:
-    measures = clean.select("ticker", "date", "close", "volume")
-    return daily_returns(clean).join(measures, ["ticker", "date"]).select(
+    return daily_returns(clean, "close", "volume").select(
         date_key().alias("date_key"), security_key().alias("security_key"), "close", "adj_close", "volume", "ret",
         F.year("date").alias("year"),
     )
@@ -62,6 +62,11 @@ def build_price_mart(spark: SparkSession, clean: DataFrame, stored: DataFrame, u
     dim_security(stored, universe).write.parquet(f"{folder}/dim_security")
     dim_date(clean).write.parquet(f"{folder}/dim_date")
     fact_price(clean).write.partitionBy("year").parquet(f"{folder}/fact_price")
+    return read_price_mart(spark, folder)
+
+
+def read_price_mart(spark: SparkSession, folder: str) -> DataFrame:
+    """The facts of a mart joined to their dimensions, once their keys are checked."""
     securities, dates, facts = (spark.read.parquet(f"{folder}/{name}") for name in ("dim_security", "dim_date", "fact_price"))
     check_keys(facts, securities, "security_key")
     check_keys(facts, dates, "date_key")
@@ -69,3 +74,27 @@ def build_price_mart(spark: SparkSession, clean: DataFrame, stored: DataFrame, u
         "date", "ticker", "date_key", "security_key", "display_name", "asset_class", "currency", "listed", "is_month_end",
         "close", "adj_close", "volume", "ret",
     )
+
+
+def refresh_price_mart(spark: SparkSession, clean: DataFrame, stored: DataFrame, universe: DataFrame, folder: str) -> DataFrame:
+    """Bring the mart at ``folder`` up to date with the stored bars; return every fact that changed, and how.
+
+    Only years with a changed fact are written again, and the small dimensions.  A ticker keeps its key.
+    Keys are checked before anything is replaced.
+    """
+    measures = ["close", "adj_close", "volume", "ret", "is_month_end"]
+    checkpoint_root(spark)
+    securities, dates, facts = (t.checkpoint() for t in (dim_security(stored, universe), dim_date(clean), fact_price(clean)))
+    check_keys(facts, securities, "security_key")
+    check_keys(facts, dates, "date_key")
+    now = facts.join(securities.select("security_key", "ticker"), "security_key").join(F.broadcast(dates.drop("year")), "date_key")
+    old, new = (t.select("date", "ticker", F.struct(*measures).alias(side)) for t, side in ((read_price_mart(spark, folder), "old"), (now, "new")))
+    change = F.when(F.col("old").isNull(), "inserted").when(F.col("new").isNull(), "deleted").otherwise("updated")
+    both = old.join(new, ["date", "ticker"], "full").where(~F.col("old").eqNullSafe(F.col("new")))
+    changed = both.select("date", "ticker", change.alias("change"), "new.*").checkpoint()
+    years = [r[0] for r in changed.select(F.year("date")).distinct().collect()]
+    securities.write.mode("overwrite").parquet(f"{folder}/dim_security")
+    dates.write.mode("overwrite").parquet(f"{folder}/dim_date")
+    again = facts.where(F.col("year").isin(years)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    again.partitionBy("year").parquet(f"{folder}/fact_price")
+    return changed
