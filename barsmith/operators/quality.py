@@ -22,7 +22,7 @@ from barsmith.functions.columns import nan_to_null
 from barsmith.session import checkpoint_root
 
 
-# How many missing tickers an error names.
+# How many missing tickers an error names; it counts the others.
 MISSING_SHOWN = 20
 
 
@@ -93,6 +93,8 @@ def _wide_counts(
         F.count_if(absent).alias("r12"),
         F.slice(F.array_sort(F.collect_list(F.when(absent, F.col("ticker")))), 1, MISSING_SHOWN).alias("missing_tickers"),
     )
+    more = F.array(F.concat(F.lit("and "), (F.col("r12") - MISSING_SHOWN).cast("string"), F.lit(" more")))
+    keys = keys.withColumn("missing_tickers", F.when(F.col("r12") > MISSING_SHOWN, F.concat("missing_tickers", more)).otherwise(F.col("missing_tickers")))
     # Every group has at least one ticker, delivered or expected, except the one of an ungrouped, empty batch.
     wide = (keys if groups is None else groups.join(keys, group_cols, "left")).join(counts, group_cols, "left")
     return wide.na.fill({name: 0 for name in ["rows", "r6", "r12", *preds]})
@@ -105,7 +107,7 @@ def rule_counts(
 
     Columns: the group columns, ``rows``, ``r1`` .. ``r16`` (and ``r0``, the
     fractional-volume count, when the batch carries ``volume_fractional``),
-    ``missing_tickers`` (the first few) and ``failed_rule`` -- the first failing rule's name
+    ``missing_tickers`` (the first few, and how many more there are) and ``failed_rule`` -- the first failing rule's name
     (``volume_not_whole`` first), or NULL when the batch passes.
 
     ``expected`` holds the expected tickers in a ``ticker`` column, plus the

@@ -4,8 +4,8 @@ import datetime as dt
 
 import pytest
 
-from barsmith.operators.quality import ValidationError, rule_report, validate
-from tests.helpers import bar, bars
+from barsmith.operators.quality import ValidationError, rule_counts, rule_report, validate
+from tests.helpers import bar, bars, universe
 
 MON, TUE = dt.date(2023, 5, 8), dt.date(2023, 5, 9)
 
@@ -75,3 +75,9 @@ def test_groups_are_judged_alone(spark):
     expected = spark.createDataFrame([("a", "NORD"), ("b", "NORD"), ("c", "NORD")], "part string, ticker string")
     report = rule_report(spark.createDataFrame(rows, f"part string, {columns}"), expected, ["part"])
     assert {r["part"]: r["rule"] for r in report.where("first_failure").collect()} == {"b": "dq_null_close", "c": "dq_missing_tickers"}
+
+
+def test_missing_tickers_are_named_and_the_others_counted(spark):
+    expected = universe(spark, [f"T{k:03d}" for k in range(33)]).select("ticker")
+    (row,) = rule_counts(bars(spark, [bar(dt.date(2024, 1, 2), "T000")]), expected).collect()
+    assert row["r12"] == 32 and row["missing_tickers"][0] == "T001" and row["missing_tickers"][-1] == "and 12 more" and len(row["missing_tickers"]) == 21
