@@ -1,19 +1,24 @@
 """Secrets in documents, in built-in Spark functions alone.
 
 Three kinds have a known form: assignments (`password = ...`), access keys and long hex strings.
-Beyond these, long tokens that mix letters and digits, or both cases of letters, are tested for
-randomness. Each token's encoding is inferred from its characters (hex, base32, base36, base64 or
-letters); a chi-squared test of uniform use of that alphabet, a runs test and a test of serial
-correlation then look for order. Without digits, a token must also use both cases about equally
-often, which long words and names do not.
-Tokens in which they find order are ordinary names; the others are secrets. A Benjamini-Hochberg
-procedure over all tokens of similar length bounds the share of true secrets among those dropped
-as ordinary, so the many short tokens do not set the level for the few long ones, nor words that
-for tokens with digits.
+Beyond these, long tokens are judged in two steps. First, a battery of tests looks for order. Each
+token's encoding is inferred from its characters (hex, base32, base36, base64 or letters); a
+chi-squared test of uniform use of that alphabet, a runs test and a test of serial correlation
+follow, and for tokens of letters in both cases a test that they use both about equally often. A
+token with order in it is a name.
+
+Short names pass those tests, so the others need evidence as well: how much likelier a random draw
+is than a name to give this token's letter pairs, digits and capitals. One over that ratio bounds the
+chance that a name looks so random. A Benjamini-Hochberg procedure over all tokens of similar length
+then bounds the share of names among the tokens called secrets, so the many short tokens do not set
+the level for the few long ones, nor words that for tokens with digits.
 """
 
 from __future__ import annotations
 
+from collections import Counter
+from math import log
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -37,6 +42,25 @@ ALPHABETS = [
     ("^[A-Za-z+/_-]+$", "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz+/"),
     ("", "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/"),
 ]
+#: Words whose letter pairs stand for those of names: common in English and in code, then German, French, Spanish.
+NAME_WORDS = """
+account action active address after amount array average balance before block border buffer build button cache change
+channel check class client close cluster code column command config content control count create current customer data
+date default delete device document download driver element enable engine error event example export failure field file
+filter folder format function global group handle height image import index input install invoice item key language layer
+length level library limit line list local machine manager market maximum member memory message method mode model module
+name network number object option order output package page parent password path pattern period picture point position
+price process product profile project property query range record region remote report request reset result return
+schedule schema search section security select server service session setting size source space standard state status
+storage stream string style system table target text thread title token type unit update upload user value vector
+version view window worker write the and that with this from have which their would
+nicht werden wurde zeit haben jahr wieder schon gehen dans une nous vous avec tout cette plus los que por con para como
+""".split()
+#: Two neighbouring characters, and how often the second is such a character in names.
+DIGIT_AFTER_LETTER, DIGIT_AFTER_DIGIT, UPPER_AFTER_LOWER, UPPER_AFTER_UPPER = 0.06, 0.7, 0.15, 0.35
+#: Largest p-value of the battery that means order.
+ORDER = 0.001
+#: Largest expected share of names among the tokens called secrets.
 FALSE_SHARE = 0.05
 #: Upper ends of the length classes; longer tokens make a last class.
 LENGTHS = [24, 32, 48, 96]
@@ -95,7 +119,7 @@ def randomness(tokens: DataFrame) -> DataFrame:
     spread = F.sqrt(F.greatest((runs - 1) * (runs - 2) / (n - 1), F.lit(1e-6)))
     serial = F.col("lagged") / ((m * m - 1) / 12) / F.sqrt(n - 1)
     upper, lower = (F.length(F.regexp_replace("value", f"[^{case}]+", "")) for case in ("A-Z", "a-z"))
-    lettered = ~F.col("value").rlike("[0-9]")
+    lettered = ~F.col("value").rlike("[0-9]") & (upper > 0) & (lower > 0)
     tails = [
         F.when(uneven > 0, _normal_tail(uneven) / 2).otherwise(0.5),
         _normal_tail(F.abs(F.col("changes") + 1 - runs) / spread),
@@ -106,17 +130,61 @@ def randomness(tokens: DataFrame) -> DataFrame:
     return rows.withColumn("p_value", F.least(F.lit(1.0), tests * F.least(*tails))).select(*tokens.columns, "p_value")
 
 
-def ordinary_levels(judged: DataFrame) -> DataFrame:
-    """For each length class, the p-value up to which tokens are ordinary (Benjamini-Hochberg).
+def pair_odds(smoothing: float = 8.0) -> list[float]:
+    """For each pair of letters, aa to zz: log of how much likelier the second is in a random draw than in a name."""
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    share = {b: (1 + sum(w.count(b) for w in NAME_WORDS)) / (26 + sum(map(len, NAME_WORDS))) for b in letters}
+    pairs = Counter(pair for w in NAME_WORDS for pair in zip(w, w[1:], strict=False))
+    firsts = Counter(a for w in NAME_WORDS for a in w[:-1])
+    return [
+        log((firsts[a] + smoothing) / (pairs[a, b] + smoothing * share[b]) / 26) for a in letters for b in letters
+    ]
+
+
+def evidence(value: Column) -> Column:
+    """Log of how much likelier a random draw of its alphabet is to give this token than a name is."""
+    odds, codes = F.lit(pair_odds()), F.transform(F.split(F.lower(value), ""), lambda c: F.ascii(c) - 97)
+
+    def pair(c: Column, i: Column, codes: Column) -> Column:
+        before = F.get(codes, i)
+        return F.when(c.between(0, 25) & before.between(0, 25), F.get(odds, 26 * before + c)).otherwise(0.0)
+
+    # The one-element array lets the codes be named, so that they are computed once.
+    spelled = F.get(F.transform(F.array(codes), lambda codes: F.aggregate(
+        F.transform(F.slice(codes, 2, F.size(codes)), lambda c, i: pair(c, i, codes)), F.lit(0.0), lambda a, x: a + x)), F.lit(0))
+    hexadecimal, both = value.rlike("^([0-9a-f]+|[0-9A-F]+)$"), value.rlike("[a-z]") & value.rlike("[A-Z]")
+    digit = F.when(hexadecimal, 10 / 16).when(value.rlike("^[A-Z2-7]+$"), 6 / 32).when(both, 10 / 62).otherwise(10 / 36)
+    digit = F.when(value.rlike("[0-9]"), digit).otherwise(0.0)
+
+    def steps(first: str, second: str, other: str, share: float, drawn: Column) -> Column:
+        """Evidence of all neighbours where the first is given, and the second is of one kind or the other."""
+        yes, no = (F.regexp_count(value, F.lit(f"[{first}](?=[{x}])")) for x in (second, other))
+        return F.when(yes > 0, yes * F.log(drawn / share)).otherwise(0.0) + no * F.log((1 - drawn) / (1 - share))
+
+    half = F.lit(0.5)
+    cases = steps("a-z", "A-Z", "a-z", UPPER_AFTER_LOWER, half) + steps("A-Z", "A-Z", "a-z", UPPER_AFTER_UPPER, half)
+    return (
+        spelled
+        + steps("A-Za-z", "0-9", "A-Za-z", DIGIT_AFTER_LETTER, digit)
+        + steps("0-9", "0-9", "A-Za-z", DIGIT_AFTER_DIGIT, digit)
+        + F.when(both, cases).otherwise(0.0)
+        # A hex digit is one of six letters, not of 26.
+        + F.when(hexadecimal, F.regexp_count(value, F.lit("[A-Za-z](?=[A-Za-z])")) * log(26 / 6)).otherwise(0.0)
+    )
+
+
+def secret_levels(judged: DataFrame) -> DataFrame:
+    """For each length class, the least evidence of a secret (Benjamini-Hochberg), in twentieths of a power of ten.
 
-    Works on counts of p-values in fixed bins, so a class of any size is a few hundred rows.
+    Works on counts of tokens by evidence, so a class of any size is a few hundred rows. A class without
+    secrets has no row.
     """
-    bins = judged.groupBy("length_class", F.floor(-20 * F.log10("p_value")).alias("bin")).agg(F.count("*").alias("rows"))
+    bins = judged.groupBy("length_class", "bin").agg(F.count("*").alias("rows"))
     up_to = F.sum("rows").over(Window.partitionBy("length_class").orderBy(F.desc("bin")))
     every = F.sum("rows").over(Window.partitionBy("length_class"))
     level = F.pow(F.lit(10.0), -F.col("bin") / 20)
-    kept = bins.select("length_class", level.alias("level"), (up_to / every * FALSE_SHARE).alias("allowed"))
-    return kept.where("level <= allowed").groupBy("length_class").agg(F.max("level").alias("level"))
+    kept = bins.select("length_class", "bin", level.alias("level"), (up_to / every * FALSE_SHARE).alias("allowed"))
+    return kept.where("level <= allowed").groupBy("length_class").agg(F.min("bin").alias("least"))
 
 
 def find_secrets(docs: DataFrame) -> DataFrame:
@@ -124,7 +192,7 @@ def find_secrets(docs: DataFrame) -> DataFrame:
 
     A span has start, rank, end (code points, end exclusive) and kind: assign, access, hex or random.
     Spans of different kinds may overlap, but random ones overlap none of the others. A null or
-    empty text has no spans. Other columns are ignored.
+    empty text has no spans. Repeated rows each have their own. Other columns are ignored.
     """
     known = F.array_sort(F.concat(*(F.col(kind) for kind, *_ in KINDS)))
     rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).select(
@@ -132,27 +200,31 @@ def find_secrets(docs: DataFrame) -> DataFrame:
         *(_matches(kind, rank, *rest).alias(kind) for rank, (kind, *rest) in enumerate(KINDS)),
         _matches("random", len(KINDS), RANDOM, 0, 20).alias("random"),
     )
-    rows = written(rows.select("doc_id", known.alias("known"), "random"), "secret-spans")
-    digits, upper, lower = (F.col("value").rlike(x) for x in ("[0-9]", "[A-Z]", "[a-z]"))
+    rows = written(rows.select("doc_id", known.alias("known"), "random", F.monotonically_increasing_id().alias("row")), "secret-spans")
     tokens = (
         rows.where(F.size("random") > 0)
-        .select("doc_id", "known", F.explode("random").alias("span"))
+        .select("row", "known", F.explode("random").alias("span"))
         .where(~F.exists("known", lambda k: (k.start < F.col("span.end")) & (k.end > F.col("span.start"))))
-        .select("doc_id", "span", F.col("span.value").alias("value"))
-        .where((digits & (upper | lower)) | (upper & lower))
+        .select("row", "span", F.col("span.value").alias("value"))
+        .where(F.col("value").rlike("[A-Za-z]"))
     )
+    digits = F.col("value").rlike("[0-9]")
     length_class = sum((F.length("value") > top).cast("int") for top in LENGTHS) + F.when(digits, 0).otherwise(len(LENGTHS) + 1)
-    judged = written(randomness(tokens).withColumn("length_class", length_class), "secret-tokens")
-    secret = judged.join(ordinary_levels(judged), "length_class", "left").where("level IS NULL OR p_value > level")
-    added = secret.groupBy("doc_id").agg(F.collect_set("span").alias("added"))
+    found = F.when(F.col("p_value") > ORDER, F.greatest(evidence(F.col("value")), F.lit(0.0))).otherwise(0.0)
+    judged = randomness(tokens).select("row", "span", length_class.alias("length_class"), F.floor(found * 20 / log(10)).alias("bin"))
+    judged = written(judged, "secret-tokens")
+    secret = judged.join(secret_levels(judged), "length_class").where("bin >= least")
+    added = secret.groupBy("row").agg(F.collect_set("span").alias("added"))
     spans = F.array_sort(F.concat("known", F.coalesce("added", F.array().cast(SPANS))))
     shown = F.transform(spans, lambda s: F.struct(s.start.alias("start"), s.rank.alias("rank"), s.end.alias("end"), s.kind.alias("kind")))
-    return rows.join(added, "doc_id", "left").select("doc_id", shown.alias("spans"))
+    return rows.join(added, "row", "left").select("doc_id", shown.alias("spans"))
 
 
 def mask_secrets(docs: DataFrame) -> DataFrame:
     """The documents with every secret replaced by a mask; all columns, and texts without secrets, stay."""
-    found = find_secrets(docs.select("doc_id", "text")).where(F.size("spans") > 0)
+    # Spans follow from the text, so it identifies them; ids may be null or repeated.
+    key = F.struct(F.xxhash64("text").alias("a"), F.xxhash64(F.lit(1), "text").alias("b"))
+    found = find_secrets(docs.select(key.alias("doc_id"), "text")).where(F.size("spans") > 0)
     found = found.select(F.col("doc_id").alias("_doc"), F.col("spans").alias("_spans")).dropDuplicates(["_doc"])
 
     def step(a: Column, s: Column) -> Column:
@@ -164,5 +236,5 @@ def mask_secrets(docs: DataFrame) -> DataFrame:
     masked = F.aggregate(
         "_spans", zero, step, lambda a: F.concat(F.array_join(a.parts, ""), F.substring(F.col("text"), a.at + 1, F.length("text")))
     )
-    joined = docs.join(found, F.col("doc_id") == F.col("_doc"), "left")
+    joined = docs.join(found, key == F.col("_doc"), "left")
     return joined.withColumn("text", F.when(F.col("_spans").isNull(), F.col("text")).otherwise(masked)).select(*docs.columns)
