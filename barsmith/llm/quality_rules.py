@@ -127,7 +127,8 @@ def quality_verdicts(docs: DataFrame) -> DataFrame:
 
     Columns: doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, base_failed,
     class_distance, word_distance, kept. A null text has no words and fails. Documents without a
-    known language are judged but add nothing to the references. If no document that passes the
+    known language are judged but add nothing to the references; those of a language without a word
+    list are judged by their characters alone. If no document that passes the
     count rules has a known language, distances are null and only those rules decide. Other columns
     are ignored.
     """
@@ -140,8 +141,9 @@ def quality_verdicts(docs: DataFrame) -> DataFrame:
 
     limits = F.array(*(F.lit(MAX_WORD_SHARE * uncommon_distance(r)) for r in known["common"])).cast("array<double>")
     chars = F.aggregate("classes", F.lit(0), lambda a, x: a + x)
+    listed = F.col("lang").isNull() | F.col("lang").isin(*COMMON_WORDS)
     far = ((chars >= MIN_CHARS) & (F.col("class_distance") > MAX_CLASS_DISTANCE)) | (
-        (F.col("n_words") >= MIN_JUDGED_WORDS) & (F.array_min(F.zip_with("word_gaps", limits, lambda gap, limit: gap - limit)) > 0)
+        listed & (F.col("n_words") >= MIN_JUDGED_WORDS) & (F.array_min(F.zip_with("word_gaps", limits, lambda gap, limit: gap - limit)) > 0)
     )
     return (
         rows.withColumns({"class_distance": F.array_min(gaps("classes")), "word_gaps": gaps("common")})

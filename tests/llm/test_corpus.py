@@ -116,6 +116,18 @@ def test_long_texts_without_common_words_are_rejected(spark):
     assert [i for i, r in got.items() if not r["kept"]] == [20]
 
 
+def test_prose_of_unlisted_languages_is_kept(spark):
+    """Made-up sentences of everyday words; only those of a known language can be told from junk."""
+    italian = "il treno parte ogni mattina alle otto dalla stazione vicino al mercato dove mia sorella compra pane fresco e frutta".split()
+    polish = "pociąg odjeżdża codziennie rano ze stacji obok rynku gdzie moja siostra kupuje świeży chleb i owoce na śniadanie".split()
+    rows = [(i, made_up_prose([f"word{chr(97 + k)}" for k in range(26)]), "en") for i in range(5)]
+    for i, (words, lang) in enumerate([(italian, "it"), (polish, "pl"), (italian, None)], len(rows)):
+        rows.append((i, " ".join(rng.choice(words) for _ in range(400)), lang))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    got = by_id(quality_rules.quality_verdicts(docs))
+    assert [got[i]["kept"] for i in range(8)] == [True] * 7 + [False]
+
+
 def test_repeated_junk_does_not_become_the_reference(spark):
     """All texts are made up: prose, copies of one junk text, and near copies of it with one other word."""
     junk = [f"#{rng.randrange(10**6)}%{rng.randrange(10**6)}" for _ in range(120)]
