@@ -3,9 +3,14 @@
 Fingerprints are compared at anchors. The anchors of a 32-bit half are the codewords of a
 covering code: the perfect Golay code on 23 bits (radius 3) times the perfect Hamming code on 7
 bits (radius 1). Two fingerprints at most 3 bits apart differ by at most 1 bit in one half, so
-in that half the nearest anchor of either lies within the covering radius plus 1 of the other.
-Each fingerprint is therefore sent to its nearest anchor as a resident and to every anchor
-within radius plus 1 as a visitor, about 16 rows in all, and compared there.
+in that half the nearest codeword of either lies within the covering radius plus 1 of the other.
+Each fingerprint is therefore sent to its nearest codeword as a resident and to every codeword
+within radius plus 1 as a visitor, and compared there.
+
+There are only 65,536 codewords, too few for billions of fingerprints, so the other half takes part
+too. If one half differs by 1 bit, the other differs by at most 2, and one of its three pieces is
+equal: a codeword and the value of a piece make an anchor. If one half does not differ at all, its
+value is the anchor. That gives over a hundred million anchors, for about 50 rows per fingerprint.
 """
 
 from __future__ import annotations
@@ -16,7 +21,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barsmith.llm.common import WORD, components, written
@@ -24,6 +29,11 @@ from barsmith.llm.common import WORD, components, written
 LOWER = {c: c + 32 for c in range(ord("A"), ord("Z") + 1)}
 #: Generator polynomials of the Golay [23, 12] and Hamming [7, 4] codes.
 GOLAY, HAMMING = (23, 0b101011100011, 3), (7, 0b1011, 1)
+HALF = 0xFFFFFFFF
+#: First bit and number of bits of the pieces of a half.
+PIECES = ((0, 11), (11, 11), (22, 10))
+#: An anchor's number holds a codeword of 30 bits, the value of a piece above it, and its place from this bit on.
+PLACE = 41
 
 
 def fingerprint(text: str | None, shingle: int = 3) -> int:
@@ -81,10 +91,13 @@ def nearest(words: np.ndarray, code: tuple[int, int, int]) -> np.ndarray:
 
 
 def anchors(prints: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For signed 64-bit fingerprints: (row, anchor, resident) of every anchor each one visits."""
+    """For signed 64-bit fingerprints: (row, anchor, resident) of every anchor each one visits.
+
+    Each half has four places: one for each piece of the other half, and one for its own whole value.
+    """
     found = []
-    for half in (0, 1):
-        bits = (prints.view(np.uint64) >> np.uint64(32 * half) & np.uint64(0xFFFFFFFF)).astype(np.int64)
+    halves = [(prints.view(np.uint64) >> np.uint64(32 * half) & np.uint64(HALF)).astype(np.int64) for half in (0, 1)]
+    for half, (bits, other) in enumerate([halves, halves[::-1]]):
         golay, hamming = nearest(bits & 0x7FFFFF, GOLAY), nearest(bits >> 23 & 0x7F, HAMMING)
         every = np.concatenate([golay | hamming[:, :1] << 23, golay[:, :1] | hamming[:, 1:] << 23], axis=1)
         home = every[:, 0].copy()
@@ -92,11 +105,34 @@ def anchors(prints: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         new = np.ones(every.shape, bool)
         new[:, 1:] = every[:, 1:] != every[:, :-1]
         row, column = np.nonzero(new)
-        at = every[row, column]
-        found.append((row, at | half << 40, at == home[row]))
+        codeword = every[row, column]
+        place = half * (len(PIECES) + 1)
+        for k, (first, length) in enumerate(PIECES):
+            piece = other[row] >> first & (1 << length) - 1
+            found.append((row, codeword | piece << 30 | place + k << PLACE, codeword == home[row]))
+        found.append((np.arange(len(bits)), bits | place + len(PIECES) << PLACE, np.ones(len(bits), bool)))
     return tuple(np.concatenate(x) for x in zip(*found, strict=True))
 
 
+def meeting_place(differing: Column) -> Column:
+    """The first place where two fingerprints are sure to meet, given their differing bits.
+
+    Null if they differ by more than one bit in both halves.
+    """
+
+    def within(bits: int) -> Column:
+        return differing.bitwiseAND(F.lit(bits if bits < 1 << 63 else bits - (1 << 64)).cast("long"))
+
+    places = []
+    for half in (0, 1):
+        own, other, place = 32 * half, 32 * (1 - half), half * (len(PIECES) + 1)
+        for k, (first, length) in enumerate(PIECES):
+            same = within((1 << length) - 1 << first + other) == 0
+            places.append(F.when((F.bit_count(within(HALF << own)) <= 1) & same, place + k))
+        places.append(F.when(within(HALF << own) == 0, place + len(PIECES)))
+    return F.coalesce(*places)
+
+
 def _to_anchors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         prints = batch["print"].to_numpy()
@@ -115,15 +151,17 @@ def fingerprints(docs: DataFrame, shingle: int = 3) -> DataFrame:
 
 
 def linked_fingerprints(prints: DataFrame, max_bits: int = 3) -> DataFrame:
-    """Pairs (a, b) of distinct fingerprints that differ in at most `max_bits` bits (3 at most)."""
+    """Pairs (a, b) of distinct fingerprints that differ in at most `max_bits` bits (3 at most), each pair once."""
     if not 0 <= max_bits <= 3:
         raise ValueError("the anchors cover fingerprints that are at most 3 bits apart")
     sent = prints.select("print").distinct().mapInPandas(_to_anchors, "print long, anchor long, resident boolean")
     sent = written(sent, "simhash-anchors")
     residents = sent.where("resident").select(F.col("print").alias("a"), "anchor")
     visitors = sent.select(F.col("print").alias("b"), "anchor")
-    near = (F.col("a") < F.col("b")) & (F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_bits)
-    return residents.join(visitors, (residents.anchor == visitors.anchor) & near).select("a", "b")
+    differing = F.col("a").bitwiseXOR(F.col("b"))
+    near = (F.col("a") < F.col("b")) & (F.bit_count(differing) <= max_bits)
+    here = F.shiftright(residents.anchor, PLACE) == meeting_place(differing)
+    return residents.join(visitors, (residents.anchor == visitors.anchor) & near & here).select("a", "b")
 
 
 def near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 3) -> DataFrame:

@@ -83,6 +83,19 @@ def test_anchors_meet_all_prints_within_three_bits():
         assert {r for r, a in zip(row, at, strict=True) if (r, a) in homes} == set(range(len(base)))
 
 
+def test_linked_prints_are_all_pairs_within_three_bits_once(spark):
+    """Made-up fingerprints: chains of one to five flipped bits from a few starts, 0 and all ones included."""
+    prints = {0, 2**64 - 1, *(rng.getrandbits(64) for _ in range(40))}
+    for start in list(prints):
+        for bits in (1, 1, 2, 2, 3, 3, 3, 4, 5):
+            prints.add(start ^ sum(1 << b for b in rng.sample(range(64), bits)))
+    signed = [p - 2**64 if p >> 63 else p for p in prints]
+    rows = spark.createDataFrame([(p,) for p in signed], "print long")
+    for most in (3, 1):
+        near = sorted((a, b) for a in signed for b in signed if a < b and ((a ^ b) % 2**64).bit_count() <= most)
+        assert sorted((r["a"], r["b"]) for r in simhash.linked_fingerprints(rows, most).collect()) == near
+
+
 def test_quality_counts_and_verdicts(docs):
     got = by_id(quality_rules.quality_verdicts(docs))
     for i, text in enumerate(TEXTS):
