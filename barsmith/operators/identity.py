@@ -107,7 +107,9 @@ def same_security(returns: DataFrame, correlation: float = 0.95, least_common: i
                 planes[block] = np.random.default_rng(int(block)).normal(size=(block_size, hashes * bits))
             codes = (x @ planes[block] > 0).reshape(hashes, bits) @ (1 << np.arange(bits, dtype=np.int64))
             rows.append(pd.DataFrame({"ticker": series["ticker"].iloc[0], "block": int(block), "hash": range(hashes), "code": codes}))
-        return pd.concat(rows) if rows else pd.DataFrame({"ticker": [], "block": [], "hash": [], "code": []})
+        # Typed, since Arrow cannot turn an empty column of numbers into texts.
+        none = pd.DataFrame({"ticker": pd.Series(dtype=str), "block": [], "hash": [], "code": []})
+        return pd.concat(rows) if rows else none
 
     numbered = known.join(F.broadcast(number_dates(known.select("date").distinct())), "date").select("ticker", "idx", "ret")
     codes = numbered.groupBy("ticker").applyInPandas(sketch, "ticker string, block long, hash long, code long").checkpoint()
