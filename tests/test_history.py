@@ -5,6 +5,7 @@ import datetime as dt
 import pytest
 
 from barsmith import schema as S
+from barsmith.operators import versions
 from barsmith.operators.feed_audit import hole_refetch_plan
 from barsmith.operators.macro import macro_correlation
 from barsmith.plans.mart import MartError, build_price_mart, check_keys
@@ -69,3 +70,9 @@ def test_series_without_a_common_month_is_reported_with_none(spark):
     econ = spark.createDataFrame([("OLD", D(1990, 1, 1), D(1990, 2, 1), 1.0, "", "M")], S.ECON_SCHEMA)
     got = macro_correlation(bars(spark, [bar(D(2024, 1, 2), "KOLD")]), econ).collect()
     assert [tuple(r) for r in got] == [("KOLD", "OLD", 0, None)]
+
+
+def test_versions_are_dealt_by_the_number_of_deliveries(spark, monkeypatch):
+    monkeypatch.setattr(versions, "ROWS_PER_TASK", 2)
+    rows = [feed_row(dt.date(2024, 1, 2) + dt.timedelta(days=n), "AA") for n in range(40)]
+    assert versions.deliveries(feed(spark, rows)).rdd.getNumPartitions() == 20
