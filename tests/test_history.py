@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 
 from barsmith import schema as S
-from barsmith.operators import versions
+from barsmith.operators import planning, versions
 from barsmith.operators.feed_audit import hole_refetch_plan
 from barsmith.operators.macro import macro_correlation
 from barsmith.plans.mart import MartError, build_price_mart, check_keys
@@ -76,3 +76,15 @@ def test_versions_are_dealt_by_the_number_of_deliveries(spark, monkeypatch):
     monkeypatch.setattr(versions, "ROWS_PER_TASK", 2)
     rows = [feed_row(dt.date(2024, 1, 2) + dt.timedelta(days=n), "AA") for n in range(40)]
     assert versions.deliveries(feed(spark, rows)).rdd.getNumPartitions() == 20
+
+
+def test_scheduled_runs_look_up_latest_bars_once(spark, workdir, monkeypatch):
+    seen, latest = [], planning.source_bars
+    monkeypatch.setattr(planning, "source_bars", lambda rows: seen.append(rows) or latest(rows))
+    monkeypatch.setattr(planning, "complete_source_keys", lambda rows: seen.append(rows) or latest(rows).where(planning.complete_flag()))
+    rows = [feed_row(dt.date(year, 3, 2), "AA", price, fetch_id=k) for year in (2021, 2022) for k, price in ((1, 5.0), (2, 6.0))]
+    store = BarStore(spark, f"{workdir}/stored")
+    runs = scheduled_loads(spark, feed(spark, rows), universe(spark, ["AA"]), store, f"{workdir}/runs", [dt.date(2022, 1, 1), dt.date(2023, 1, 1)])
+    assert [r["rows_new"] for r in runs.orderBy("end_date").collect()] == [1, 1]
+    assert {r["close"] for r in store.read().collect()} == {6.0}
+    assert len(seen) == 1
