@@ -272,6 +272,30 @@ def test_embedding_links_match_all_pairs(spark):
         assert (got[i]["n_links"], got[i]["component_id"], got[i]["kept"]) == (links, low.get(i, i), low.get(i, i) == i)
 
 
+def test_vectors_are_stored_once_whatever_their_neighbours(spark, monkeypatch):
+    """Several chunks give the links of all pairs, and no table holds a vector more than once."""
+    monkeypatch.setattr(embeddings, "CHUNK", 40)
+    stored, write = {}, embeddings.written
+
+    def counted(rows, label):
+        stored[label] = write(rows, label)
+        return stored[label]
+
+    monkeypatch.setattr(embeddings, "written", counted)
+    noise = np.random.default_rng(4)
+    centres = noise.normal(size=(15, 16))
+    vectors = np.array([c + noise.normal(size=16) * s for c in centres for s in np.linspace(0, 0.5, 12)])
+    got = by_id(embeddings.near_duplicates(spark.createDataFrame(list(enumerate(vectors.tolist())), "vec_id long, embedding array<double>")), "vec_id")
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    close = unit @ unit.T >= 0.95
+    low = smallest_reachable(list(range(len(vectors))), lambda i, j: close[i, j])
+    assert [(got[i]["n_links"], got[i]["component_id"]) for i in range(len(vectors))] == [(close[i].sum() - 1, low.get(i, i)) for i in range(len(vectors))]
+    chunks = stored["vector-chunks"].collect()
+    assert len(chunks) == 5
+    assert sum(len(r["vectors"]) for r in chunks) == vectors.nbytes
+    assert not [label for label, rows in stored.items() if "vector" in rows.columns]
+
+
 def test_archives_read_back_and_store_copies_once(spark, workdir):
     html = ["<p>same</p>", None, "<p>same</p>", "", "<p>é\r\n\r\nWARC/1.1</p>", "<p>same</p>"]
     urls = ["http://a.example/x", None, "http://a.example/\r\nö", "", "u", "v"]
