@@ -1,20 +1,54 @@
-"""Second listings on small histories that are made up for the tests."""
+"""Values, correlations and second listings on small histories that are made up for the tests."""
 
 from __future__ import annotations
 
 import datetime as dt
 
 import numpy as np
+import pytest
 
+from barsmith.operators import portfolio
 from barsmith.operators.identity import same_security
 
 START = dt.date(2024, 1, 1)
+BAR = "ticker string, date date, adj_close double, close double"
+TRADE = "trade_id long, portfolio_id long, ticker string, trade_date date, executed_at timestamp, price double, external_ref string, side string, quantity double"
 
 
 def day(n: int) -> dt.date:
     return START + dt.timedelta(days=n)
 
 
+def trades(spark, rows):
+    return spark.createDataFrame([(k, p, t, day(n), None, 1.0, str(k), side, q) for k, (p, t, n, side, q) in enumerate(rows)], TRADE)
+
+
+@pytest.mark.parametrize("tile", [3, 512])
+def test_correlations_match_pairs_computed_singly(spark, monkeypatch, tile):
+    """Also for tickers without bars, a flat series, one that is flat on the common dates only, and a missing value."""
+    monkeypatch.setattr(portfolio, "TICKERS_PER_TILE", tile)
+    noise = np.random.default_rng(5)
+    series = {t: dict(enumerate(np.exp(noise.normal(size=60).cumsum() / 50))) for t in "ABCDE"}
+    series["flat"] = dict.fromkeys(range(60), 3.0)
+    series["half"] = {n: 2.0 if n < 40 else 2.0 + n for n in range(60)}
+    series["short"] = {n: float(n + 1) ** 0.5 for n in range(35)}
+    series["nan"] = series["A"] | {30: float("nan")}
+    clean = spark.createDataFrame([(t, day(n), float(c), 1.0) for t, of in series.items() for n, c in of.items()], BAR)
+    names = [*series, "none"]
+    got = portfolio.pair_correlation(trades(spark, [(7, t, 0, "BUY", 1.0) for t in names]), clean).collect()
+    returns = {t: {n: of[n] / of[n - 1] - 1 for n in of if n} for t, of in series.items()} | {"none": {}}
+    assert sorted((r["ticker_a"], r["ticker_b"]) for r in got) == sorted((a, b) for a in names for b in names if a < b)
+    for r in got:
+        a, b = returns[r["ticker_a"]], returns[r["ticker_b"]]
+        common = sorted(a.keys() & b.keys())
+        x, y = (np.array([of[n] for n in common]) for of in (a, b))
+        assert r["n"] == len(common)
+        if len(common) < 20 or not np.ptp(x) or not np.ptp(y):
+            assert r["corr"] is None
+        else:
+            assert r["corr"] == pytest.approx(np.corrcoef(x, y)[0, 1], abs=1e-9, nan_ok=True)
+
+
 def test_listing_too_short_to_hash_is_left_alone(spark):
     noise = np.random.default_rng(2).normal(size=400)
     rows = [(t, day(n), float(x)) for t in ("A", "B") for n, x in enumerate(noise)] + [("new", day(n), 0.1 * n) for n in range(5)]
