@@ -23,6 +23,27 @@ def trades(spark, rows):
     return spark.createDataFrame([(k, p, t, day(n), None, 1.0, str(k), side, q) for k, (p, t, n, side, q) in enumerate(rows)], TRADE)
 
 
+def test_values_over_more_dates_than_one_list_holds(spark, monkeypatch):
+    monkeypatch.setattr(portfolio, "DATES_PER_LIST", 4)
+    dates = [n for n in range(30) if n % 7 < 5]
+    closes = {"A": {n: 10.0 + n for n in dates if n != 9}, "B": {n: 100.0 for n in dates if n >= 8}}
+    clean = spark.createDataFrame([(t, day(n), c, c) for t, of in closes.items() for n, c in of.items()], BAR)
+    # Before the first date, at a weekend, twice within it, sold and bought again, before the first close, after the last date.
+    booked = [(1, "A", -5, "BUY", 2.0), (1, "A", 5, "BUY", 1.0), (1, "A", 6, "SELL", 3.0), (1, "A", 16, "BUY", 4.0), (1, "B", 1, "BUY", 1.0), (2, "B", 40, "BUY", 1.0)]
+    probes = spark.createDataFrame([(p, day(n)) for p in (1, 2) for n in dates], "portfolio_id long, date date")
+    got = {(r[0], r[1]): (r[2], r[3]) for r in portfolio.value_on(portfolio.valid_trades(trades(spark, booked)), clean, probes).collect()}
+    assert len(got) == 2 * len(dates)
+    for p in (1, 2):
+        for n in dates:
+            value, priced = 0.0, 0
+            for ticker, of in closes.items():
+                held = sum(q if side == "BUY" else -q for owner, t, at, side, q in booked if (owner, t) == (p, ticker) and at <= n)
+                known = [c for at, c in of.items() if at <= n]
+                if held and known:
+                    value, priced = value + held * known[-1], priced + 1
+            assert got[p, day(n)] == (pytest.approx(value), priced)
+
+
 @pytest.mark.parametrize("tile", [3, 512])
 def test_correlations_match_pairs_computed_singly(spark, monkeypatch, tile):
     """Also for tickers without bars, a flat series, one that is flat on the common dates only, and a missing value."""
