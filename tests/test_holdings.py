@@ -44,6 +44,31 @@ def test_values_over_more_dates_than_one_list_holds(spark, monkeypatch):
             assert got[p, day(n)] == (pytest.approx(value), priced)
 
 
+def bytes_shuffled(plan) -> int:
+    """Uncompressed bytes that all shuffles of an executed plan wrote."""
+    kind = plan.getClass().getSimpleName()
+    if kind == "AdaptiveSparkPlanExec":
+        return bytes_shuffled(plan.executedPlan())
+    if kind.endswith("QueryStageExec"):
+        return bytes_shuffled(plan.plan())
+    own = plan.metrics().apply("dataSize").value() if kind == "ShuffleExchangeExec" else 0
+    return own + sum(bytes_shuffled(plan.children().apply(k)) for k in range(plan.children().size()))
+
+
+def test_closes_are_not_sent_to_every_holder(spark, monkeypatch):
+    monkeypatch.setattr(portfolio, "TICKERS_PER_BLOCK", 40, raising=False)
+    holders, tickers, days = 50, 100, 256
+    date = f"date_add(DATE '{START}', CAST(id % {days} AS int)) AS date"
+    clean = spark.range(tickers * days).selectExpr(f"concat('T', id div {days}) AS ticker", date, "1.0D + id % 7 AS close")
+    probes = spark.range(holders * days).selectExpr(f"id div {days} AS portfolio_id", date)
+    booked = trades(spark, [(p, f"T{t}", 0, "BUY", 1.0 + p) for p in range(holders) for t in range(tickers)])
+    values = portfolio.value_on(portfolio.valid_trades(booked), clean, probes)
+    got = {(r["portfolio_id"], r["date"]): (r["market_value"], r["n_priced"]) for r in values.collect()}
+    total = [sum(1.0 + (t * days + n) % 7 for t in range(tickers)) for n in range(days)]
+    assert got == {(p, day(n)): ((1.0 + p) * total[n], tickers) for p in range(holders) for n in range(days)}
+    assert bytes_shuffled(values._jdf.queryExecution().executedPlan()) < holders * tickers * days * 8
+
+
 @pytest.mark.parametrize("tile", [3, 512])
 def test_correlations_match_pairs_computed_singly(spark, monkeypatch, tile):
     """Also for tickers without bars, a flat series, one that is flat on the common dates only, and a missing value."""
